@@ -16,3 +16,14 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Python tasks (page parsing, Arrow helpers) pickle this package's
+    # functions by value, so executors need no installed copy of it.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -65,3 +65,15 @@ def normalise_name(c: Column | str) -> Column:
     white space collapsed to one space; case kept."""
     t = _nfc(strip_control(c))
     return F.trim(F.regexp_replace(t, r"\s+", " "))
+
+
+def strip_space(c: Column | str) -> Column:
+    """Trim leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
+def parse_page_number(c: Column | str) -> Column:
+    """A page cell as double: its text without surrounding white space when
+    that is a number, else NULL."""
+    t = strip_space(c)
+    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))

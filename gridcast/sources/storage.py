@@ -10,9 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def rebalance(df: DataFrame, by: list[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write, so
+    each partition value is written by few tasks (few, large files). Adaptive
+    execution splits a value too big for one task and merges small ones."""
+    return df.hint("rebalance", *by)
+
+
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None,
           fmt: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back."""
+    if partition_by:
+        df = rebalance(df, partition_by)
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -24,6 +33,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          fmt: str = "parquet") -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for
     (dynamic partition overwrite); other partitions stay untouched."""
-    (df.write.mode("overwrite").format(fmt)
+    (rebalance(df, partition_by).write.mode("overwrite").format(fmt)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))

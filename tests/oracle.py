@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").isoformat() if v.tzinfo else v.isoformat()
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
     try:
         if pd.isna(v):
             return None

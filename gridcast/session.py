@@ -4,8 +4,9 @@ shared folders that jobs write to."""
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.gridcast.output.dir"
 
@@ -54,3 +55,15 @@ def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
         wh = spark.conf.get("spark.sql.warehouse.dir")
         root = wh.rstrip("/") + "/gridcast"
     return root.rstrip("/") + "/" + name
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the cluster's checkpoint folder and
+    return it read back: later passes (iterations, sweeps, scoring) read the
+    stored rows instead of recomputing their lineage, and a lost executor
+    costs a re-read, not a recomputation."""
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark)
+    path = f"{root.rstrip('/')}/gridcast-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -50,9 +50,10 @@ def records_of(rows: DataFrame) -> DataFrame:
     """Data rows (stop rule) as records of cleaned header name -> cell."""
     d = data_rows_of(rows, "stop")
     extra = [c for c in rows.columns if c not in TR_COLUMNS]
+    keys = clean_keys(F.col("page_headers"))
     return d.select("page_id", "row_idx", "tr_idx", *extra,
-                    last_wins_record(clean_keys(F.col("page_headers")), F.col("texts"))
-                    .alias("record"))
+                    last_wins_record(keys, F.col("texts")).alias("record"),
+                    last_wins_record(keys, F.col("links")).alias("links"))
 
 
 def html_table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def clean_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extracted row as a record of header name -> cell (last repeated
     header wins)."""
-    return records_of(_ok_page_rows(spark, data_dir)).drop("tr_idx")
+    return records_of(_ok_page_rows(spark, data_dir)).drop("tr_idx", "links")
 
 
 def drop_blank_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,19 +246,27 @@ def latest_ok_pages(stat_pages: DataFrame, path: str) -> DataFrame:
     return latest_by(p, ["url"], ["fetched_at", "page_id"])
 
 
-def weekly_page_rows(pages: DataFrame) -> DataFrame:
+def weekly_page_rows(pages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Leader-table rows of weekly pages as raw text columns, with category,
-    season and week from each page's own URL."""
-    rec = records_of(page_rows(pages, carry=["url"]))
+    season and week from each page's own URL. ``extra`` may ask for
+    ``player_id`` (from the name cell's profile link), ``url`` and
+    ``fetched_at``."""
+    extra = list(extra or [])
+    carry = ["url"] + (["fetched_at"] if "fetched_at" in extra else [])
+    rec = records_of(page_rows(pages, carry=carry))
     text = {"name", "team", "opp", "score"}
     cols = []
     for header, name in WEEKLY_HEADERS.items():
         v = F.col("record").getItem(header)
         cols.append((strip_control(v) if name in text else v).alias(name))
+    pid = F.regexp_extract(F.col("links").getItem("Name"), r"/players/([0-9]+)", 1)
+    more = {"player_id": F.when(pid != "", pid.cast("long")), "url": F.col("url"),
+            "fetched_at": F.col("fetched_at") if "fetched_at" in extra else F.lit(None)}
     out = rec.select("page_id", "row_idx", category_from_url("url").alias("category"),
                      url_int_param("url", "season").alias("season"),
-                     url_int_param("url", "week").alias("week"), *cols)
-    return out.select(*WEEKLY_PAGE_COLUMNS)
+                     url_int_param("url", "week").alias("week"), *cols,
+                     *[more[e].alias(e) for e in extra])
+    return out.select(*WEEKLY_PAGE_COLUMNS, *extra)
 
 
 def ingest_weekly_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

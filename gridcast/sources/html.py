@@ -27,6 +27,7 @@ TR_SCHEMA = StructType([
     StructField("row_in_table", IntegerType()),  # position among the table's tr
     StructField("tags", ArrayType(StringType())),   # tag of each child element
     StructField("texts", ArrayType(StringType())),  # full text of each child element
+    StructField("links", ArrayType(StringType())),  # first link target inside each child
     StructField("th_before", IntegerType()),     # th inside tr met earlier on the page
     StructField("page_headers", ArrayType(StringType())),  # all th inside tr, in order
     StructField("ragged_at", IntegerType()),     # first tr_idx >= 1 whose width != header count
@@ -53,6 +54,7 @@ class _TableRows(HTMLParser):
         self.tr: dict | None = None       # open row
         self.tr_depth = 0                 # stack depth of the open row
         self.cell: list | None = None     # open child of the row: [tag, parts, depth]
+        self.cell_link: str | None = None
         self.th_parts: list[list[str]] = []   # texts of open th inside a tr
 
     def _close_cell(self) -> None:
@@ -61,6 +63,7 @@ class _TableRows(HTMLParser):
             text = "".join(parts)
             self.tr["tags"].append(tag)
             self.tr["texts"].append(text)
+            self.tr["links"].append(self.cell_link)
             self._finish_th(depth)
             del self.stack[depth:]
             self.cell = None
@@ -84,7 +87,7 @@ class _TableRows(HTMLParser):
             table = self.tables[-1] if self.tables else None
             self.tr = {"table_idx": table[0] if table else -1,
                        "row_in_table": table[1] if table else 0,
-                       "tags": [], "texts": [], "th_before": len(self.headers)}
+                       "tags": [], "texts": [], "links": [], "th_before": len(self.headers)}
             if table:
                 table[1] += 1
             self.tr_depth = len(self.stack)
@@ -94,6 +97,9 @@ class _TableRows(HTMLParser):
         self.stack.append(tag)
         if self.tr is not None and self.cell is None and len(self.stack) == self.tr_depth + 2:
             self.cell = [tag, [], len(self.stack) - 1]
+            self.cell_link = None
+        if tag == "a" and self.cell is not None and self.cell_link is None:
+            self.cell_link = dict(attrs).get("href")
         if tag == "th" and self.tr is not None:
             self.headers.append(None)
             self.th_parts.append([len(self.headers) - 1, [], len(self.stack) - 1])
@@ -158,7 +164,7 @@ def _parse_batches(carry: list[str]):
                 tail = tuple(e.iloc[j] for e in extra)
                 for i, r in enumerate(rows):
                     out.append((int(page_id), i, r["table_idx"], r["row_in_table"], r["tags"],
-                                r["texts"], r["th_before"], headers, ragged) + tail)
+                                r["texts"], r["links"], r["th_before"], headers, ragged) + tail)
             yield pd.DataFrame(out, columns=cols)
 
     return parse

@@ -23,9 +23,18 @@ def url_part(url: Column | str, part: str) -> Column:
     return F.try_parse_url(_col(url), F.lit(part))
 
 
+# The first ``week`` parameter of a URL's query (after '?', before '#').
+QUERY_WEEK = r"^[^?#]*\?(?:[^#]*?&)??week=([^&#]*)"
+
+
 def url_week(url: Column | str) -> Column:
-    """The integer ``week`` parameter of a URL, NULL if absent or not an integer."""
-    w = url_param(url, "week")
+    """The integer ``week`` parameter of a URL, NULL if absent or not an integer.
+
+    Read with one regular expression over the query string: the same value
+    ``try_parse_url(url, 'QUERY', 'week')`` gives for well-formed URLs, at a
+    fraction of the cost of parsing every URL on hot paths."""
+    u = _col(url)
+    w = F.when(u.rlike(QUERY_WEEK), F.regexp_extract(u, QUERY_WEEK, 1))
     return F.when(w.rlike(INTEGER_PATTERN), w.try_cast("int"))
 
 

@@ -38,7 +38,9 @@ def current_weekly_rows(raw: DataFrame) -> DataFrame:
 
     The week comes from the row's own ``source_url`` (the stored week column
     is not trusted); rows without a resolved player are left out. The latest
-    ``loaded_at`` wins, then the greatest ``source_url``, then ``yds`` text."""
+    ``loaded_at`` wins, then the greatest ``source_url``, then ``yds`` text,
+    then the other columns of ``raw`` in order. Project ``raw`` to the
+    columns a job needs first: the pick carries all of them."""
     df = (raw.where(F.col("player_id").isNotNull())
           .withColumn("week", url_week("source_url")))
     return latest_by(df, ["player_id", "season", "week"],

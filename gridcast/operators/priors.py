@@ -32,7 +32,9 @@ def typed_priors(recaps: DataFrame) -> DataFrame:
 
     Keeps the row with the latest ``loaded_at``, then the lowest page, then the
     greatest ``source_url``; ``for_season`` is the season the prior serves."""
-    df = (recaps.where(F.col("player_id").isNotNull())
+    df = (recaps.select("category", "season", "player_id", "page", "source_url", "loaded_at",
+                        "yds_per_game", "td", "ints", "fum", "rate")
+          .where(F.col("player_id").isNotNull())
           .withColumn("category", F.upper(F.trim("category"))))
     cur = latest_by(df, ["category", "season", "player_id"],
                     ["loaded_at", -F.col("page"), "source_url"])

@@ -27,8 +27,11 @@ def score_category(raw: DataFrame, category: str, rule: ScoringRule | None = Non
     Stat cells become doubles (junk becomes NULL); name, team and opponent
     lose control characters; ``ints`` and ``rate`` exist only for passing."""
     rule = rule or DEFAULT_RULES[category]
-    cur = current_weekly_rows(raw)
     has = set(raw.columns)
+    needed = ["player_id", "season", "source_url", "loaded_at", "name", "team", "opp", "yds",
+              "td", "ints", "fum", "rate"]
+    # Only the columns scoring reads reach the scan (and the current-row pick).
+    cur = current_weekly_rows(raw.select(*[c for c in needed if c in has]))
     typed = cur.select(
         F.lit(category).alias("category"), "player_id", "season", "week",
         strip_control("name").alias("name"), strip_control("team").alias("team"),

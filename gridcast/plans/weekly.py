@@ -18,7 +18,7 @@ from gridcast.operators.priors import PRIOR_COLUMNS, recap_ppg
 from gridcast.operators.priors import typed_priors as _typed_priors
 from gridcast.operators.quantiles import exact_quantiles
 from gridcast.operators.scoring import score_category
-from gridcast.session import output_dir
+from gridcast.session import materialize, output_dir
 from gridcast.sources.storage import store
 from gridcast.sources.tables import CATEGORIES, read_table, weekly_table
 
@@ -195,8 +195,8 @@ def drop_low_scorers(spark: SparkSession, data_dir: str, q: float = 0.5,
                      out: str | None = None) -> DataFrame:
     """Flag players whose season total is strictly below the category and
     season median total, and store the kept scored rows per category."""
-    scored = scored_weekly(spark, data_dir)
-    flags = low_scorer_flags(scored, q)
+    scored = materialize(scored_weekly(spark, data_dir))
+    flags = materialize(low_scorer_flags(scored, q))
     dropped = flags.where(~F.col("kept")).select("category", "season", "player_id")
     kept_rows = scored.join(dropped, ["category", "season", "player_id"], "left_anti")
     store(kept_rows, out or output_dir(spark, "scored_weekly_kept"), partition_by=["category"])

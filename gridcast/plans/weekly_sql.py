@@ -15,11 +15,10 @@ def _clean(c: str) -> str:
 # Rows tied on the stated order are told apart by their other columns in
 # table order, greatest first.
 _REST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
-    "name", "team", "opp", "score", "comp", "att", "rec", "yds", "avg", "td", "ints", "sck",
-    "fum", "rate"))
+    "name", "team", "opp", "yds", "td", "ints", "fum", "rate"))
 
 _RECAP_REST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
-    "player", "team", "gp", "yds_per_game", "td", "ints", "fum", "rate"))
+    "yds_per_game", "td", "ints", "fum", "rate"))
 
 _URL_WEEK = ("CASE WHEN regexp_matches(regexp_extract(source_url, '[?&]week=([^&#]*)', 1), "
              "'^[+-]?[0-9]+$') THEN TRY_CAST(regexp_extract(source_url, '[?&]week=([^&#]*)', 1)"

@@ -1,7 +1,8 @@
 """DuckDB statements of what the report jobs return, over the raw tables
 registered as views."""
 
-from gridcast.plans.weekly_sql import PASSING_PANEL_SQL, SCORED_WEEKLY_SQL
+from gridcast.plans.weekly_sql import (PASSING_PANEL_SQL, RECEIVING_PANEL_SQL, RUSHING_PANEL_SQL,
+                                      SCORED_WEEKLY_SQL)
 
 _PANEL_COLUMNS = ["rate", "passing_fantasy_pts", "lag1_fantasy_pts", "lag2_fantasy_pts",
                   "avg_pts_3weeks", "lag1_qbr", "lag2_qbr", "avg_qbr_3weeks", "lag1_yds",
@@ -86,12 +87,7 @@ SELECT season, week, team, allowed_before,
 FROM b WHERE week BETWEEN 1 AND 17
 """
 
-_RECO_PANELS = {"passing": "PASSING", "rushing": "RUSHING", "receiving": "RECEIVING"}
-
-
-def _recommendations_sql() -> str:
-    from gridcast.plans.weekly_sql import RECEIVING_PANEL_SQL, RUSHING_PANEL_SQL
-    return f"""
+WEEKLY_RECOMMENDATIONS_SQL = f"""
 WITH p AS ({PASSING_PANEL_SQL}), r AS ({RUSHING_PANEL_SQL}), c AS ({RECEIVING_PANEL_SQL}),
 u AS (
   SELECT 'passing' AS category, season, week, player_id, avg_pts_3weeks AS form FROM p
@@ -106,9 +102,6 @@ SELECT category, season, week, CAST(rank AS INTEGER) AS rank, player_id, form
 FROM ranked WHERE rank <= 10
 """
 
-
-WEEKLY_RECOMMENDATIONS_SQL = _recommendations_sql()
-
 POINTS_DENSITY_SQL = f"""
 WITH scored AS ({SCORED_WEEKLY_SQL}),
 v AS (SELECT category, points AS v FROM scored WHERE points IS NOT NULL),

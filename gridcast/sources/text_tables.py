@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+# Written and read alike: quoted fields (quotes doubled), values kept exactly
+# as they are, an empty field for NULL.
 CSV_OPTIONS = {
-    "header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "true",
+    "header": "true", "sep": ",", "quote": '"', "escape": '"', "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "quoteAll": "true", "emptyValue": "", "nullValue": None,
 }
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -34,20 +35,11 @@ def as_text(df: DataFrame) -> DataFrame:
 def write_text_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as quoted CSV with a header; ``overwrite`` replaces every
     file under ``path``."""
-    w = as_text(df).write.mode(mode)
-    for k, v in CSV_OPTIONS.items():
-        if v is not None and k not in ("multiLine", "ignoreLeadingWhiteSpace",
-                                       "ignoreTrailingWhiteSpace"):
-            w = w.option(k, v)
-    w.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
-        .csv(path)
+    as_text(df).write.mode(mode).options(**CSV_OPTIONS).option("quoteAll", "true").csv(path)
 
 
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a header-row text table: all columns strings, blanks as ''."""
-    r = spark.read
-    for k, v in CSV_OPTIONS.items():
-        if v is not None and k != "quoteAll":
-            r = r.option(k, v)
-    df = r.option("inferSchema", "false").csv(path)
+    df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+          .option("inferSchema", "false").csv(path))
     return df.na.fill("")

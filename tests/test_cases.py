@@ -121,3 +121,15 @@ def test_last_repeated_header_wins(spark):
                                "k array<string>, v array<string>")
     assert df.select(last_wins_record(F.col("k"), F.col("v"))).first()[0] == {"Yds": "3",
                                                                                "TD": "2"}
+
+
+def test_cleaning_helpers(spark):
+    from gridcast.operators import cleaning
+    # made-up staged cells with a sentinel and junk
+    df = spark.createDataFrame([("1", "na", 3.0), ("x", "7", 6.0)], "a string, lag1_b string, y double")
+    assert cleaning.select_features(df, ["y"]).columns == ["y", "lag1_b"]
+    assert [r.a for r in cleaning.cast_columns(df, {"a": "int"}).collect()] == [1, None]
+    assert [r.lag1_b for r in cleaning.sentinel_to_null(df).collect()] == [None, "7"]
+    assert [r.regime for r in cleaning.regime_split(df, "y").collect()] == ["low", "high"]
+    long = cleaning.preview(df, ["y"], n=1, long=True).collect()
+    assert sorted((r.column, r.value) for r in long) == [("a", "1"), ("lag1_b", "na"), ("y", "3.0")]

@@ -99,3 +99,13 @@ def test_request_checks_flag_each_field(spark):
     assert got[4] == (False, ["url", "week"], None)
     assert got[5] == (True, [], None)
     assert got[6] == (False, ["url", "week"], None)
+
+
+def test_refetch_manifest_lists_only_unfetched_pages(spark, sf01):
+    from gridcast.plans import refresh
+    todo = refresh.refetch_manifest(spark, sf01)
+    rows = todo.collect()
+    assert len({(r.season, r.week, r.category) for r in rows}) == len(rows)
+    ok = {r.url for r in pages.latest_pages(spark, sf01).where("ok").collect()}
+    assert not any(r.url in ok for r in rows)
+    assert {r.reason for r in rows} <= {"never requested", "not fetched"}

@@ -1,11 +1,13 @@
 """Exact and approximate quantiles per group.
 
-Exact quantiles are computed from a value-frequency table: rows are first
-counted per (group, value) with map-side combining, then running counts over
-the distinct values of each group locate the order statistics. The sorted
-window therefore holds one row per distinct value, not per input row, so a
-group with billions of rows but a bounded value domain (points, yards,
-totals) stays small; nothing is collected to the driver.
+Exact quantiles never sort a whole group in one task. A first pass builds a
+mergeable quantile sketch per group (``percentile_approx``, combined
+map-side) and takes, for each wanted level q, a bracket of values whose
+ranks lie safely below and above q·(n-1). A second pass counts exactly the
+rows under each bracket and keeps only the rows inside it (about
+2·margin·n rows, plus ties). Those are counted per distinct value and
+ranked, and the order statistics are read off with the exact offsets, then
+linearly interpolated. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -27,26 +29,73 @@ def value_ranks(df: DataFrame, keys: list[str], value: str) -> DataFrame:
             .withColumn("n", F.sum("c").over(Window.partitionBy(*keys))))
 
 
-def _at(value: str, idx: Column) -> Column:
-    return F.max(F.when((F.col("start") <= idx) & (idx <= F.col("end")), F.col(value)))
-
-
-def exact_quantiles(df: DataFrame, keys: list[str], value: str,
-                    levels: dict[str, float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[str, float],
+                    accuracy: int = 10000, margin: float | None = None) -> DataFrame:
     """Per group: ``n`` and, for each name -> q, the q quantile linearly
-    interpolated between order statistics at position q*(n-1)."""
-    ranks = value_ranks(df, keys, value)
-    aggs = [F.max("n").alias("n")]
-    for name, q in levels.items():
-        pos = F.lit(float(q)) * (F.col("n") - 1)
-        aggs += [_at(value, F.floor(pos)).alias(f"__lo_{name}"),
-                 _at(value, F.ceil(pos)).alias(f"__hi_{name}"),
-                 F.max(pos - F.floor(pos)).alias(f"__f_{name}")]
-    g = ranks.groupBy(*keys).agg(*aggs)
-    out = g.select(*keys, F.col("n").cast("bigint").alias("n"), *[
-        (F.col(f"__lo_{k}") + F.col(f"__f_{k}") * (F.col(f"__hi_{k}") - F.col(f"__lo_{k}")))
-        .alias(k) for k in levels])
-    return out
+    interpolated between order statistics at 0-based position q*(n-1).
+
+    ``accuracy`` sizes the sketch that brackets each order statistic (rank
+    error about n/accuracy); ``margin`` (default 10/accuracy) widens the
+    bracket beyond that error, so the band always holds the wanted ranks."""
+    margin = 10.0 / accuracy if margin is None else margin
+    names = list(levels)
+    v = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+         .select(*keys, F.col(value).cast("double").alias("__v")))
+    # Bracket half-widths: the sketch margin, doubled until it spans [0, 1].
+    # A group takes the narrowest one covering its sketch error plus two
+    # ranks (2/n), so small groups get wide (still small) brackets.
+    ladder = [margin * 2 ** i for i in range(64) if margin * 2 ** (i - 1) < 1.0]
+    probes = sorted({min(max(q + s * d, 0.0), 1.0) for q in levels.values() for d in ladder
+                     for s in (-1, 1)})
+    stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                 F.percentile_approx("__v", probes, accuracy).alias("__b"))
+    need = F.lit(2.0) / F.col("n") + F.lit(margin)
+    bounds = {}
+    for k, q in levels.items():
+        lo, hi = F.lit(float("-inf")), F.lit(float("inf"))
+        for d in reversed(ladder):
+            lo_d = F.lit(float("-inf")) if q - d <= 0 else F.col("__b")[probes.index(q - d)]
+            hi_d = F.lit(float("inf")) if q + d >= 1 else F.col("__b")[probes.index(q + d)]
+            lo = F.when(F.lit(d) >= need, lo_d).otherwise(lo)
+            hi = F.when(F.lit(d) >= need, hi_d).otherwise(hi)
+        bounds[k] = (lo, hi)
+    stats = stats.select(*keys, "n", *[e.alias(f"__{side}_{k}") for k, (lo, hi) in bounds.items()
+                                       for side, e in (("lo", lo), ("hi", hi))])
+    # One row per group: a broadcast once adaptive execution has measured it.
+    joined = v.join(stats, keys)
+    below = joined.groupBy(*keys).agg(*[
+        F.count(F.when(F.col("__v") < F.col(f"__lo_{k}"), 1)).alias(f"__below_{k}")
+        for k in names])
+    # A row joins the band of every level whose bracket holds it.
+    in_band = F.array_compact(F.array(*[
+        F.when((F.col("__v") >= F.col(f"__lo_{k}")) & (F.col("__v") <= F.col(f"__hi_{k}")),
+               F.lit(k)) for k in names]))
+    band = joined.select(*keys, "__v", F.explode(in_band).alias("__level"))
+    ranks = value_ranks(band, keys + ["__level"], "__v")
+    levels_df = stats.select(*keys, "n").join(below, keys)
+    per_level = [levels_df.select(*keys, "n", F.lit(k).alias("__level"),
+                                  F.col(f"__below_{k}").alias("__below"),
+                                  F.lit(float(q)).alias("__q"))
+                 for k, q in levels.items()]
+    targets = per_level[0]
+    for t in per_level[1:]:
+        targets = targets.unionByName(t)
+    pos = F.col("__q") * (F.col("n") - 1)
+    targets = targets.select(*keys, "n", "__level", (F.floor(pos) - F.col("__below")).alias("__i0"),
+                             (F.ceil(pos) - F.col("__below")).alias("__i1"),
+                             (pos - F.floor(pos)).alias("__f"))
+    j = ranks.drop("n").join(targets, keys + ["__level"])
+    picked = j.groupBy(*keys, "__level").agg(
+        F.max("n").alias("n"), F.max("__f").alias("__f"),
+        F.max(F.when((F.col("start") <= F.col("__i0")) & (F.col("__i0") <= F.col("end")),
+                     F.col("__v"))).alias("__lo"),
+        F.max(F.when((F.col("start") <= F.col("__i1")) & (F.col("__i1") <= F.col("end")),
+                     F.col("__v"))).alias("__hi"))
+    value_col = F.col("__lo") + F.col("__f") * (F.col("__hi") - F.col("__lo"))
+    wide = picked.groupBy(*keys).agg(
+        F.max("n").alias("n"),
+        *[F.max(F.when(F.col("__level") == k, value_col)).alias(k) for k in names])
+    return wide.select(*keys, F.col("n").cast("bigint").alias("n"), *names)
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, levels: list[float],

@@ -122,18 +122,23 @@ def validate_weekly_rows(spark: SparkSession, data_dir: str, out: str | None = N
 
 def distinct_weekly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: rows before and after removing whole-row duplicates, and
-    (player, season, URL week) keys that still have several rows."""
+    (player, season, URL week) keys that still have several rows.
+
+    One chain of aggregates: rows are counted per distinct row (map-side
+    combined), then per key; the totals come from the per-key counts."""
     frames = []
     for cat in CATEGORIES:
         raw = weekly_table(spark, data_dir, cat)
-        dedup = raw.dropDuplicates()
-        rep = (dedup.groupBy("player_id", "season", url_week("source_url").alias("w"))
-               .count().where(F.col("count") > 1))
-        frames.append(
-            raw.agg(F.count(F.lit(1)).alias("rows_in")).crossJoin(
-                dedup.agg(F.count(F.lit(1)).alias("rows_out"))).crossJoin(
-                rep.agg(F.count(F.lit(1)).alias("keys_still_repeated")))
-            .select(F.lit(cat).alias("category"), "rows_in", "rows_out", "keys_still_repeated"))
+        per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+        per_key = per_row.groupBy("player_id", "season", url_week("source_url").alias("w")).agg(
+            F.count(F.lit(1)).alias("distinct_rows"), F.sum("copies").alias("rows"))
+        frames.append(per_key.agg(
+            F.sum("rows").alias("rows_in"), F.sum("distinct_rows").alias("rows_out"),
+            F.count(F.when(F.col("distinct_rows") > 1, 1)).alias("keys_still_repeated"))
+            .select(F.lit(cat).alias("category"), *[F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+                                                    .alias(c) for c in
+                                                    ("rows_in", "rows_out",
+                                                     "keys_still_repeated")]))
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -219,15 +224,18 @@ STAGED_TABLES = ("passing_weekly", "rushing_weekly", "receiving_weekly", "season
 
 def load_staged_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each staged table without whole-row duplicates, replacing
-    earlier contents; report rows read and stored per table."""
+    earlier contents; report rows read and rows stored (counted on the
+    stored table) per table."""
     base = out or output_dir(spark, "staged")
     frames = []
     for name in STAGED_TABLES:
         raw = read_table(spark, data_dir, name)
         stored = store(raw.dropDuplicates(), f"{base}/{name}")
-        frames.append(raw.agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(
-            stored.agg(F.count(F.lit(1)).alias("rows_stored"))).select(
-            F.lit(name).alias("table_name"), "rows_read", "rows_stored"))
+        counts = raw.select(F.lit(1).alias("r"), F.lit(0).alias("s")).unionByName(
+            stored.select(F.lit(0).alias("r"), F.lit(1).alias("s")))
+        frames.append(counts.agg(F.sum("r").cast("bigint").alias("rows_read"),
+                                 F.sum("s").cast("bigint").alias("rows_stored"))
+                      .select(F.lit(name).alias("table_name"), "rows_read", "rows_stored"))
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -133,3 +133,19 @@ def test_cleaning_helpers(spark):
     assert [r.regime for r in cleaning.regime_split(df, "y").collect()] == ["low", "high"]
     long = cleaning.preview(df, ["y"], n=1, long=True).collect()
     assert sorted((r.column, r.value) for r in long) == [("a", "1"), ("lag1_b", "na"), ("y", "3.0")]
+
+
+def test_exact_quantiles_on_groups_larger_than_the_sketch(spark):
+    import numpy as np
+    rng = np.random.default_rng(11)
+    a = rng.normal(0, 1, 120000)
+    b = np.round(rng.exponential(3, 50000), 1)  # heavy ties
+    rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("c", 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    levels = {"q01": 0.01, "q25": 0.25, "q50": 0.5, "q90": 0.9, "q999": 0.999, "q1": 1.0}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", levels, accuracy=1000).collect()}
+    for g, xs in (("a", a), ("b", b), ("c", np.array([5.0]))):
+        assert got[g].n == len(xs)
+        for name, q in levels.items():
+            assert math.isclose(getattr(got[g], name), float(np.quantile(xs, q)),
+                                rel_tol=1e-12, abs_tol=1e-12), (g, name)

@@ -32,6 +32,10 @@ class Moments:
         return Moments(self.xtx + other.xtx, self.xty + other.xty, self.yty + other.yty,
                        self.ysum + other.ysum, self.n + other.n)
 
+    def __sub__(self, other: "Moments") -> "Moments":
+        return Moments(self.xtx - other.xtx, self.xty - other.xty, self.yty - other.yty,
+                       self.ysum - other.ysum, self.n - other.n)
+
 
 def _term(t: str) -> Column:
     return F.lit(1.0) if t == "const" else F.col(t)

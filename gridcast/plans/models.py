@@ -105,9 +105,12 @@ def temporal_split(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
 
 
 def split_hash(seed) -> F.Column:
-    """A uniform number in [0, 1) from the row key and the seed only."""
-    h = F.xxhash64(F.col("player_id"), F.col("season"), F.col("week"),
-                   seed if isinstance(seed, F.Column) else F.lit(int(seed)))
+    """A uniform number in [0, 1) from the row key and the seed only. The
+    seed is always hashed as a bigint, so a literal seed and a seed column
+    give the same split."""
+    s = (seed if isinstance(seed, F.Column) else F.lit(int(seed))).cast("long")
+    h = F.xxhash64(F.col("player_id").cast("long"), F.col("season").cast("int"),
+                   F.col("week").cast("int"), s)
     return F.pmod(h, F.lit(1 << 40)).cast("double") / float(1 << 40)
 
 
@@ -200,25 +203,32 @@ def sweep(design: DataFrame, y: str, terms: list[str], alphas=SWEEP_ALPHAS,
           repeats: int = SWEEP_REPEATS, share: float = TEST_SHARE) -> DataFrame:
     """Mean hold-out RMSE and MAE per penalty over ``repeats`` random splits.
 
-    Pass 1: rows are replicated once per repeat (map side) and one grouped
-    aggregate yields train moments for every split. All penalties are then
-    fitted on the driver from those moments. Pass 2: each test row meets its
-    split's coefficients (alphas x repeats rows, broadcast) and errors are
-    averaged per penalty."""
+    Pass 1: each row's membership in the ``repeats`` test sets is a bit mask,
+    and one aggregate yields moments per mask (at most 2^repeats groups, over
+    the rows as they are). The driver adds up the masks outside each split's
+    test set into its train moments and fits all penalties. Pass 2: each test row meets its split's
+    coefficients (alphas x repeats rows, broadcast) and errors are averaged
+    per penalty."""
     spark = design.sparkSession
-    rep = design.withColumn("r", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-    rep = rep.withColumn("test", is_test(F.col("r").cast("long"), share))
-    mom = moments(rep.where(~F.col("test")), y, terms, by=["r"])
+    mask = reduce(lambda acc, r: acc + F.when(is_test(r, share), F.lit(1 << (r - 1)))
+                  .otherwise(F.lit(0)), range(1, repeats + 1), F.lit(0))
+    by_mask = moments(design.withColumn("__mask", mask), y, terms, by=["__mask"])
     rows = []
-    for (r,), m in mom.items():
+    for r in range(1, repeats + 1):
+        # Sums of the masks outside split r's test set: no subtraction, so
+        # no cancellation in ill-conditioned moments.
+        train = reduce(lambda a, b: a + b,
+                       [m for (k,), m in by_mask.items() if not k & (1 << (r - 1))])
         for a in alphas:
-            rows.append((int(r), float(a), [float(b) for b in enet_solve(m, a, L1_WEIGHT)]))
+            rows.append((r, float(a), [float(b) for b in enet_solve(train, a, L1_WEIGHT)]))
     coefs = spark.createDataFrame(rows, "r int, alpha double, beta array<double>")
     pred = reduce(lambda acc, jt: acc + F.col("beta")[jt[0]] *
                   (F.lit(1.0) if jt[1] == "const" else F.col(jt[1])),
                   enumerate(terms), F.lit(0.0))
+    rep = design.withColumn("r", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    rep = rep.where(is_test(F.col("r").cast("long"), share))
     # alphas x repeats rows: a proven, small broadcast.
-    scored = rep.where(F.col("test")).join(F.broadcast(coefs), "r")
+    scored = rep.join(F.broadcast(coefs), "r")
     e = F.col(y) - pred
     per = scored.groupBy("alpha", "r").agg(F.sqrt(F.avg(e * e)).alias("rmse"),
                                            F.avg(F.abs(e)).alias("mae"))

@@ -177,3 +177,31 @@ def test_regression_metrics_formula(spark):
     df = spark.createDataFrame([(3.0,), (-4.0,)], "e double")
     r = df.agg(F.sqrt(F.avg(F.col("e") * F.col("e"))), F.avg(F.abs("e"))).collect()[0]
     assert math.isclose(r[0], 3.535534, rel_tol=1e-6) and r[1] == 3.5
+
+
+def test_penalty_sweep_equals_brute_force(spark, sf001):
+    import pandas as pd
+    d = models._persist(models.passing_design(spark, sf001))
+    got = {r.alpha: r for r in models.sweep(d, "y", models.PASSING_TERMS).collect()}
+    rows = []
+    for r in range(1, 11):
+        m = moments(d.where(~models.is_test(r)), "y", models.PASSING_TERMS)[()]
+        test = d.where(models.is_test(r)).toPandas()
+        x, y = test[models.PASSING_TERMS].to_numpy(), test["y"].to_numpy()
+        for a in models.SWEEP_ALPHAS:
+            e = y - x @ enet_solve(m, a)
+            rows.append((a, np.sqrt(np.mean(e * e)), np.mean(np.abs(e))))
+    want = pd.DataFrame(rows, columns=["alpha", "rmse", "mae"]).groupby("alpha").mean()
+    for a, row in want.iterrows():
+        assert math.isclose(got[a].mean_rmse, row.rmse, rel_tol=1e-9)
+        assert math.isclose(got[a].mean_mae, row.mae, rel_tol=1e-9)
+
+
+def test_sweep_splits_are_random_split(spark, sf001):
+    split = {(r.player_id, r.season, r.week): r.split
+             for r in models.random_split(spark, sf001, seed=4).collect()}
+    d = models.passing_panel(spark, sf001).select(*models.KEYS)
+    flagged = {(r.player_id, r.season, r.week): r.t
+               for r in d.select(*models.KEYS, models.is_test(F.lit(4).cast("int")).alias("t"))
+               .collect()}
+    assert all((split[k] == "test") == flagged[k] for k in split)

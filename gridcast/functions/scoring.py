@@ -31,7 +31,7 @@ PASSING = ScoringRule(weights=(("yds", 0.04), ("td", 4.0), ("ints", -1.0), ("fum
 # at 100 yards or over.
 RUSH_REC = ScoringRule(weights=(("yds", 0.1), ("td", 6.0), ("fum", -1.0)),
                        bonus=3.0, threshold=100.0)
-# The two-term rule of the original notebooks, whose fumble and bonus terms
+# The legacy two-term rule, whose fumble and bonus terms
 # were lost to a line break: 0.1 per yard and 6 per touchdown only.
 RUSH_REC_AS_WRITTEN = ScoringRule(weights=(("yds", 0.1), ("td", 6.0)), bonus=0.0,
                                   threshold=100.0)

@@ -80,7 +80,7 @@ def history_features(df: DataFrame, measures, keys=("player_id", "season"), orde
     A lag or mean that is absent or NULL takes the prior column
     ``prior_prefix + measure.fallback``; true zeros stay unless
     ``zero_lag_missing`` (then a lag of 0 also takes the prior, as the
-    original SQL did). ``descending`` orders weeks latest first, which makes
+    legacy panel did). ``descending`` orders weeks latest first, which makes
     "lags" read later weeks: kept only to reproduce that panel."""
     w = player_window(list(keys), order, descending)
     raw = {}

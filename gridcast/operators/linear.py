@@ -221,7 +221,7 @@ class LogitFit:
     loglik: float
 
 
-def fit_logit(df: DataFrame, label: str, terms: list[str], max_iter: int = 100,
+def fit_logit(df: DataFrame, label: str, terms: list[str], max_iter: int = 50,
               tol: float = 1e-10) -> LogitFit:
     """Unpenalised logistic regression by Newton-Raphson; each iteration is
     one distributed aggregate of X'WX, X'(y - p) and the log-likelihood.
@@ -230,7 +230,6 @@ def fit_logit(df: DataFrame, label: str, terms: list[str], max_iter: int = 100,
     beta = np.zeros(p)
     xs = [F.lit(1.0) if t == "const" else F.col(t) for t in terms]
     prev = None
-    iterations = 0
     cov = np.full((p, p), np.nan)
     for _ in range(max_iter):
         eta = None
@@ -255,7 +254,10 @@ def fit_logit(df: DataFrame, label: str, terms: list[str], max_iter: int = 100,
         hess = _unpack(r["h"].toArray(), p)
         g = r["g"].toArray()
         grad, loglik = g[:p], float(g[p])
-        iterations += 1
+        if loglik > -1e-9:
+            # Every row is fitted perfectly: the classes are separated and
+            # the maximum lies at infinity.
+            return LogitFit(beta, cov, False, loglik)
         try:
             step = np.linalg.solve(hess, grad)
             cov = np.linalg.inv(hess)

@@ -205,7 +205,7 @@ def sweep(design: DataFrame, y: str, terms: list[str], alphas=SWEEP_ALPHAS,
 
     Pass 1: each row's membership in the ``repeats`` test sets is a bit mask,
     and one aggregate yields moments per mask (at most 2^repeats groups, over
-    the rows as they are). The driver adds up the masks outside each split's
+    the rows as they are). Spark's driver adds up the masks outside each split's
     test set into its train moments and fits all penalties. Pass 2: each test row meets its split's
     coefficients (alphas x repeats rows, broadcast) and errors are averaged
     per penalty."""
@@ -331,7 +331,7 @@ def predict_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def back_transformed_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rushing and receiving residuals on the points scale: the exact inverse
-    of log1p and, for comparison, the original notebooks' exp(pred - 1)."""
+    of log1p and, for comparison, the legacy inverse exp(pred - 1)."""
     p = predictions(spark, data_dir).where(F.col("category") != "passing")
     return p.select("category", *KEYS, "points",
                     (F.col("points") - (F.exp("pred") - 1.0)).alias("resid"),

@@ -130,7 +130,7 @@ def receiving_features(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def passing_features_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passing panel as the original SQL computed it: weeks ordered latest
+    """The legacy passing panel, as first specified: weeks ordered latest
     first (so features read later weeks) and a zero lag treated as missing."""
     return passing_panel(spark, data_dir, as_written=True)
 

@@ -11,12 +11,13 @@ from tests.oracle import assert_same, duck
     (pages.latest_pages, pages_sql.LATEST_PAGES_SQL),
 ], ids=["route_by_category", "latest_pages"])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_statement(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert assert_same(job(spark, d), duck(d), sql) > 0
 
 
 def _pages(spark, htmls):
+    # made-up pages at a made-up URL
     return spark.createDataFrame([(i, h, f"https://x.example/weekly?week={i}&season=2020")
                                   for i, h in enumerate(htmls)],
                                  "page_id long, html string, url string")
@@ -60,6 +61,7 @@ def test_pages_without_tables_give_no_rows(spark):
 
 
 def test_weekly_page_rows_map_headers_and_clean_text(spark):
+    # a made-up leader page with padded, escaped and ragged cells
     html = ("<table><tr><th>\n\tName\n</th><th>Team</th><th>Opp</th><th>Score</th>"
             "<th>Att</th><th>Yds</th><th>Avg</th><th>TD</th><th>FUM</th><th>Extra</th></tr>"
             "<tr><td>\n\t<a>Jo &#x27;Q&#x27;</a>\n</td><td>ABC\n</td><td>XYZ</td><td><br></td>"

@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_statement(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     n = assert_same(job(spark, d), duck(d), sql, rel=1e-7, abs_=1e-9)
     assert n > 0

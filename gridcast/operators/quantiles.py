@@ -30,13 +30,22 @@ def value_ranks(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[str, float],
-                    accuracy: int = 10000, margin: float | None = None) -> DataFrame:
+                    accuracy: int = 10000, margin: float | None = None,
+                    method: str = "band") -> DataFrame:
     """Per group: ``n`` and, for each name -> q, the q quantile linearly
     interpolated between order statistics at 0-based position q*(n-1).
 
-    ``accuracy`` sizes the sketch that brackets each order statistic (rank
-    error about n/accuracy); ``margin`` (default 10/accuracy) widens the
-    bracket beyond that error, so the band always holds the wanted ranks."""
+    ``method='band'`` (any data): ``accuracy`` sizes the sketch that
+    brackets each order statistic (rank error about n/accuracy); ``margin``
+    (default 10/accuracy) widens the bracket beyond that error, so the band
+    always holds the wanted ranks. ``method='distinct'``: ranks every
+    distinct value of a group at once; two stages instead of six, and right
+    when the value domain is bounded whatever the row count (fantasy points
+    and their season totals lie on a 0.02 grid over a fixed range)."""
+    if method == "distinct":
+        return distinct_value_quantiles(df, keys, value, levels)
+    if method != "band":
+        raise ValueError("method must be 'band' or 'distinct'")
     margin = 10.0 / accuracy if margin is None else margin
     names = list(levels)
     v = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
@@ -98,6 +107,24 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[str
     return wide.select(*keys, F.col("n").cast("bigint").alias("n"), *names)
 
 
+def distinct_value_quantiles(df: DataFrame, keys: list[str], value: str,
+                             levels: dict[str, float]) -> DataFrame:
+    """Exact interpolated quantiles from the ranks of each group's distinct
+    values (see ``exact_quantiles``)."""
+    ranks = value_ranks(df, keys, value)
+    aggs = [F.max("n").alias("n")]
+    for name, q in levels.items():
+        pos = F.lit(float(q)) * (F.col("n") - 1)
+        for tag, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            aggs.append(F.max(F.when((F.col("start") <= idx) & (idx <= F.col("end")),
+                                     F.col(value))).alias(f"__{tag}_{name}"))
+        aggs.append(F.max(pos - F.floor(pos)).alias(f"__f_{name}"))
+    g = ranks.groupBy(*keys).agg(*aggs)
+    return g.select(*keys, F.col("n").cast("bigint").alias("n"), *[
+        (F.col(f"__lo_{k}") + F.col(f"__f_{k}") * (F.col(f"__hi_{k}") - F.col(f"__lo_{k}")))
+        .alias(k) for k in levels])
+
+
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, levels: list[float],
                      accuracy: int = 10000) -> DataFrame:
     """Per group and level: an input value whose rank is within about

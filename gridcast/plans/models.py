@@ -10,7 +10,7 @@ import math
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import finite_or, log1p_of
@@ -475,3 +475,21 @@ def player_random_intercepts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.select("player_id", "n", "mean_resid", shrink.alias("shrinkage"),
                       (shrink * F.col("mean_resid")).alias("intercept"),
                       F.lit(tau2).alias("tau2"), F.lit(s2).alias("sigma2"))
+
+
+def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnostics of the passing least-squares residuals: mean, skewness,
+    excess kurtosis, the Jarque-Bera statistic with its chi-square(2)
+    p-value, and the Durbin-Watson statistic over each player's consecutive
+    played weeks of a season (differences taken within player and season)."""
+    r = fitted_and_residuals(spark, data_dir)
+    w = Window.partitionBy("player_id", "season").orderBy("week")
+    d = r.withColumn("__de", F.col("resid") - F.lag("resid").over(w))
+    g = d.agg(F.count(F.lit(1)).alias("n"), F.avg("resid").alias("mean_resid"),
+              F.skewness("resid").alias("skew"), F.kurtosis("resid").alias("excess_kurtosis"),
+              F.sum(F.col("__de") * F.col("__de")).alias("__dd"),
+              F.sum(F.col("resid") * F.col("resid")).alias("__ee"))
+    jb = F.col("n") / 6.0 * (F.col("skew") ** 2 + F.col("excess_kurtosis") ** 2 / 4.0)
+    return g.select("n", "mean_resid", "skew", "excess_kurtosis", jb.alias("jarque_bera"),
+                    F.exp(-jb / 2.0).alias("jb_p_value"),
+                    (F.col("__dd") / F.col("__ee")).alias("durbin_watson"))

@@ -29,7 +29,7 @@ def panel_measure_columns(panel: DataFrame) -> list[str]:
 def points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 0.2 quantile of weekly points per category and season."""
     return exact_quantiles(scored_weekly(spark, data_dir), ["category", "season"], "points",
-                           {"p20": 0.2, "median": 0.5})
+                           {"p20": 0.2, "median": 0.5}, method="distinct")
 
 
 def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def points_quintiles(spark: SparkSession, data_dir: str, q: int = 5) -> DataFram
     and season; equal values share a bin."""
     s = scored_weekly(spark, data_dir)
     levels = {f"e{i}": i / q for i in range(1, q)}
-    edges = exact_quantiles(s, ["category", "season"], "points", levels).select(
+    edges = exact_quantiles(s, ["category", "season"], "points", levels,
+                            method="distinct").select(
         "category", "season", F.array(*[F.col(k) for k in levels]).alias("edges"))
     j = s.join(edges, ["category", "season"], "left")
     below = F.size(F.filter(F.coalesce(F.col("edges"), F.array().cast("array<double>")),

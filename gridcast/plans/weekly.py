@@ -184,7 +184,8 @@ def low_scorer_flags(scored: DataFrame, q: float = 0.5) -> DataFrame:
     season; ``kept`` is false only for totals strictly below it."""
     totals = season_totals_of(scored).select("category", "season", "player_id",
                                              F.col("szn_pts_total").alias("season_total"))
-    cut = exact_quantiles(totals, ["category", "season"], "season_total", {"cutoff": q})
+    cut = exact_quantiles(totals, ["category", "season"], "season_total", {"cutoff": q},
+                          method="distinct")
     out = totals.join(cut.select("category", "season", "cutoff"), ["category", "season"], "left")
     kept = F.coalesce(~(F.col("season_total") < F.col("cutoff")), F.lit(True))
     return out.select("category", "season", "player_id", "season_total", "cutoff",

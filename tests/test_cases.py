@@ -149,3 +149,15 @@ def test_exact_quantiles_on_groups_larger_than_the_sketch(spark):
         for name, q in levels.items():
             assert math.isclose(getattr(got[g], name), float(np.quantile(xs, q)),
                                 rel_tol=1e-12, abs_tol=1e-12), (g, name)
+
+
+def test_quantile_methods_agree(spark):
+    import numpy as np
+    rng = np.random.default_rng(12)
+    rows = [(g, float(v)) for g in ("x", "y") for v in np.round(rng.normal(10, 5, 3000), 2)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    levels = {"a": 0.05, "b": 0.2, "c": 0.5, "d": 0.97}
+    band = sorted(tuple(r) for r in exact_quantiles(df, ["g"], "v", levels, accuracy=500).collect())
+    dist = sorted(tuple(r) for r in exact_quantiles(df, ["g"], "v", levels,
+                                                    method="distinct").collect())
+    assert band == dist

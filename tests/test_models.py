@@ -205,3 +205,20 @@ def test_sweep_splits_are_random_split(spark, sf001):
                for r in d.select(*models.KEYS, models.is_test(F.lit(4).cast("int")).alias("t"))
                .collect()}
     assert all((split[k] == "test") == flagged[k] for k in split)
+
+
+def test_residual_diagnostics_match_numpy(spark, sf01):
+    r = models.fitted_and_residuals(spark, sf01).toPandas().sort_values(
+        ["player_id", "season", "week"])
+    e = r["resid"].to_numpy()
+    m = e - e.mean()
+    skew = (m ** 3).mean() / (m ** 2).mean() ** 1.5
+    kurt = (m ** 4).mean() / (m ** 2).mean() ** 2 - 3
+    de = r.groupby(["player_id", "season"])["resid"].diff().dropna().to_numpy()
+    got = models.residual_diagnostics(spark, sf01).first()
+    assert got.n == len(e)
+    assert math.isclose(got.skew, skew, rel_tol=1e-6)
+    assert math.isclose(got.excess_kurtosis, kurt, rel_tol=1e-6)
+    assert math.isclose(got.durbin_watson, (de ** 2).sum() / (e ** 2).sum(), rel_tol=1e-9)
+    jb = len(e) / 6 * (skew ** 2 + kurt ** 2 / 4)
+    assert math.isclose(got.jarque_bera, jb, rel_tol=1e-6)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.quantiles import exact_quantiles
+from gridcast.session import materialize
 
 
 def long_form(df: DataFrame, columns: list[str], name: str = "column",
@@ -21,8 +22,12 @@ def long_form(df: DataFrame, columns: list[str], name: str = "column",
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column over non-null values: count, mean, sample deviation, min,
-    exact interpolated quartiles and max."""
-    lf = long_form(df, columns).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    exact interpolated quartiles and max.
+
+    The long form is stored once (the moments, the quantile sketch and the
+    quantile band each read it), so the input's lineage runs once."""
+    lf = materialize(long_form(df, columns).where(F.col("value").isNotNull()
+                                                  & ~F.isnan("value")))
     mom = lf.groupBy("column").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
@@ -37,8 +42,10 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
 def histograms(df: DataFrame, columns: list[str], bins: int = 20) -> DataFrame:
     """Equal-width histogram of each column between its min and max, one row
     per (column, bin 1..bins) including empty bins; the maximum falls in the
-    last bin and a constant column puts every value in bin 1."""
-    lf = long_form(df, columns).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    last bin and a constant column puts every value in bin 1. The long form
+    is stored once: the edges and the counts both read it."""
+    lf = materialize(long_form(df, columns).where(F.col("value").isNotNull()
+                                                  & ~F.isnan("value")))
     stats = lf.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     # One row per column: bounded by the number of columns profiled.
@@ -72,9 +79,17 @@ def kernel_density(df: DataFrame, keys: list[str], value: str, points: int = 200
     the grid side is ``points`` rows per group and is broadcast. Work is
     grid size x distinct values, linear in the data."""
     v = df.where(F.col(value).isNotNull() & ~F.isnan(value)).select(*keys, F.col(value).alias("v"))
-    freq = v.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
-    stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
-                                 F.min("v").alias("lo"), F.max("v").alias("hi"))
+    # Counted once per distinct value and stored: the statistics and the
+    # kernel sums both read these counts, not the input's lineage.
+    freq = materialize(v.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")))
+    # Weighted moments from the value counts: n, mean and sample deviation.
+    stats = freq.groupBy(*keys).agg(
+        F.sum("c").alias("n"), (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("mu"),
+        F.min("v").alias("lo"), F.max("v").alias("hi"))
+    dev = freq.join(stats.select(*keys, "mu"), keys).groupBy(*keys).agg(
+        F.sum(F.col("c") * (F.col("v") - F.col("mu")) ** 2).alias("ss"))
+    stats = stats.join(dev, keys).withColumn(
+        "s", F.when(F.col("n") >= 2, F.sqrt(F.col("ss") / (F.col("n") - 1))))
     stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(
         "h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     step = (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import finite_or, log1p_of
-from gridcast.operators.linear import (Moments, enet_solve, fit_logit as _fit_logit,
+from gridcast.operators.linear import (enet_solve, fit_logit as _fit_logit,
                                        linear_predictor, moments, ols_solve, xtx_inverse)
 from gridcast.operators.stats import norm_two_sided_p, t_ppf, t_two_sided_p
 from gridcast.plans.weekly import passing_panel, receiving_panel, rushing_panel

@@ -14,8 +14,8 @@ from gridcast.functions.urls import url_week
 from gridcast.session import output_dir
 from gridcast.sources import text_tables
 from gridcast.sources.storage import overwrite_partitions, store
-from gridcast.sources.tables import (CATEGORIES, RAW_TABLES, STAT_COLUMNS, TEXT_COLUMNS,
-                                     all_weekly, read_table, weekly_table)
+from gridcast.sources.tables import (CATEGORIES, RAW_TABLES, TEXT_COLUMNS, all_weekly,
+                                     read_table, weekly_table)
 
 COUNT_COLUMNS = ("comp", "att", "rec", "td", "ints", "sck", "fum")
 TYPED_COLUMNS = ["category", "player_id", "season", "week", "name", "team", "opp", "score",

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators.linear import (enet_objective, enet_solve, fit_logit, moments,

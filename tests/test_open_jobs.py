@@ -3,11 +3,8 @@
 import threading
 import time
 
-from pyspark.sql import functions as F
-
 from gridcast.plans import bayes, refresh
 from gridcast.sources import fetch
-from gridcast.sources.tables import read_table
 
 
 def test_fetch_pages_records_every_request_and_bounds_concurrency(spark):

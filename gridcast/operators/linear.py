@@ -12,10 +12,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass
@@ -216,60 +219,50 @@ def quadratic_form(terms: list[str], a: np.ndarray) -> Column:
 @dataclass
 class LogitFit:
     coef: np.ndarray
-    cov: np.ndarray
+    std_err: np.ndarray
     converged: bool
     loglik: float
 
 
 def fit_logit(df: DataFrame, label: str, terms: list[str], max_iter: int = 50,
-              tol: float = 1e-10) -> LogitFit:
-    """Unpenalised logistic regression by Newton-Raphson; each iteration is
-    one distributed aggregate of X'WX, X'(y - p) and the log-likelihood.
-    ``converged`` is false when the maximum is not finite (separation)."""
+              tol: float = 1e-9) -> LogitFit:
+    """Unpenalised logistic regression by iteratively reweighted least squares
+    (Spark ML's binomial generalised linear model with the logit link). Each
+    iteration is one distributed tree aggregate of X'WX and X'Wz over the rows
+    as they lie; the coefficients travel with the task closures, so no code is
+    generated per iteration. Standard errors are the square roots of the
+    diagonal of the inverse information at the maximum.
+
+    ``converged`` is false when the maximum is not finite (separation): the
+    fitted probabilities reach 0 and 1 (zero deviance), the estimates keep
+    growing until the iterations run out, or the weighted system turns
+    singular."""
     p = len(terms)
-    beta = np.zeros(p)
-    xs = [F.lit(1.0) if t == "const" else F.col(t) for t in terms]
-    prev = None
-    cov = np.full((p, p), np.nan)
-    for _ in range(max_iter):
-        eta = None
-        for b, x in zip(beta, xs):
-            part = F.lit(float(b)) * x
-            eta = part if eta is None else eta + part
-        # Row quantities are computed once, then reused by every product.
-        step_rows = df.select(*[x.alias(f"__x{i}") for i, x in enumerate(xs)],
-                              F.col(label).alias("__y"), eta.alias("__eta"))
-        step_rows = step_rows.withColumn("__p", 1.0 / (1.0 + F.exp(-F.col("__eta"))))
-        step_rows = step_rows.withColumn("__sw", F.sqrt(F.col("__p") * (1.0 - F.col("__p"))))
-        e = F.col("__eta")
-        # log-likelihood with a stable softplus: y*eta - log(1 + e^eta)
-        ll = F.col("__y") * e - F.when(e > 0, e + F.log1p(F.exp(-e))).otherwise(
-            F.log1p(F.exp(e)))
-        xcols = [F.col(f"__x{i}") for i in range(p)]
-        weighted = product_vector([F.col("__sw") * x for x in xcols])
-        rest = array_to_vector(F.array(*([x * (F.col("__y") - F.col("__p")) for x in xcols]
-                                         + [ll])))
-        r = step_rows.agg(Summarizer.sum(weighted).alias("h"), Summarizer.sum(rest).alias("g")
-                          ).collect()[0]
-        hess = _unpack(r["h"].toArray(), p)
-        g = r["g"].toArray()
-        grad, loglik = g[:p], float(g[p])
-        if loglik > -1e-9:
-            # Every row is fitted perfectly: the classes are separated and
-            # the maximum lies at infinity.
-            return LogitFit(beta, cov, False, loglik)
-        try:
-            step = np.linalg.solve(hess, grad)
-            cov = np.linalg.inv(hess)
-        except np.linalg.LinAlgError:
-            return LogitFit(beta, cov, False, loglik)
-        beta = beta + step
-        if not np.all(np.isfinite(beta)) or np.abs(beta).max() > 1e8:
-            return LogitFit(beta, cov, False, loglik)
-        if prev is not None and abs(loglik - prev) < tol * (1 + abs(loglik)) and \
-                np.abs(step).max() < 1e-8 * (1 + np.abs(beta).max()):
-            # A log-likelihood at 0 means the classes are separated: the
-            # maximum lies at infinity and the estimates are not finite.
-            return LogitFit(beta, cov, loglik < -1e-8, loglik)
-        prev = loglik
-    return LogitFit(beta, cov, False, prev if prev is not None else float("nan"))
+    # The constant is fitted as the model's intercept (Spark lists its
+    # standard error last); the other terms are the feature vector.
+    slopes = [t for t in terms if t != "const"]
+    intercept = len(slopes) < p
+    rows = df.select(array_to_vector(F.array(*[F.col(t).cast("double") for t in slopes]))
+                     .alias("__features"), F.col(label).cast("double").alias("__label"))
+    glr = GeneralizedLinearRegression(family="binomial", link="logit", fitIntercept=intercept,
+                                      regParam=0.0, maxIter=max_iter, tol=tol,
+                                      featuresCol="__features", labelCol="__label")
+    failed = LogitFit(np.full(p, np.nan), np.full(p, np.nan), False, float("nan"))
+    try:
+        model = glr.fit(rows)
+        summary = model.summary
+        fitted = dict(zip(slopes, model.coefficients.toArray()))
+        errors = list(summary.coefficientStandardErrors)
+        fitted_se = dict(zip(slopes, errors))
+        if intercept:
+            fitted["const"], fitted_se["const"] = model.intercept, errors[-1]
+        iterations = summary.numIterations
+        # Binary labels: the saturated log-likelihood is 0, so deviance = -2 loglik.
+        loglik = -0.5 * float(summary.deviance)
+    except (Py4JJavaError, PySparkException):
+        return failed
+    coef = np.array([fitted[t] for t in terms], dtype=float)
+    std_err = np.array([fitted_se[t] for t in terms], dtype=float)
+    converged = (iterations < max_iter and loglik < -1e-8 and np.all(np.isfinite(coef))
+                 and np.all(np.isfinite(std_err)) and np.abs(coef).max() < 1e8)
+    return LogitFit(coef, std_err, bool(converged), loglik)

@@ -410,7 +410,7 @@ def logit_rows(spark: SparkSession, d: DataFrame) -> list[tuple]:
     out = []
     for j, term in enumerate(PASSING_TERMS):
         b = float(fit.coef[j])
-        se = math.sqrt(fit.cov[j, j]) if fit.cov[j, j] > 0 else float("nan")
+        se = float(fit.std_err[j]) if fit.std_err[j] > 0 else float("nan")
         z = b / se
         out.append((term, b, se, z, norm_two_sided_p(z)))
     return out

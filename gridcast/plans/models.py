@@ -18,7 +18,7 @@ from gridcast.operators.linear import (enet_solve, fit_logit as _fit_logit,
                                        linear_predictor, moments, ols_solve, xtx_inverse)
 from gridcast.operators.stats import norm_two_sided_p, t_ppf, t_two_sided_p
 from gridcast.plans.weekly import passing_panel, receiving_panel, rushing_panel
-from gridcast.session import materialize, output_dir
+from gridcast.session import materialize, output_dir, run_concurrently
 
 PASSING_FEATURES = ["lag1_fantasy_pts", "lag2_fantasy_pts", "avg_pts_3weeks", "lag1_qbr",
                     "lag2_qbr", "avg_qbr_3weeks", "lag1_yds", "lag2_yds", "avg_yds_3weeks",
@@ -246,30 +246,31 @@ def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------- saved models
 
 def category_designs(spark: SparkSession, data_dir: str) -> dict:
-    """Checkpointed (rows, target, terms) of every category; each is read by
-    several passes (fit, sweep, scoring)."""
-    out = {}
-    for cat in ("passing", "rushing", "receiving"):
+    """Stored (rows, target, terms) of every category; each is read by
+    several passes (fit, sweep, scoring). The three panels are independent,
+    so they are built as concurrent jobs."""
+    def build(cat):
         d, y, terms = category_design(spark, data_dir, cat)
-        out[cat] = (_persist(d), y, terms)
-    return out
+        return _persist(d), y, terms
+    return run_concurrently({cat: (lambda c=cat: build(c))
+                             for cat in ("passing", "rushing", "receiving")})
 
 
 def final_coefficients(spark: SparkSession, data_dir: str, run_sweep: bool = False,
                        designs: dict | None = None) -> dict[str, dict[str, float]]:
     """Final elastic net per category on all its rows, at the chosen penalty;
     with ``run_sweep`` the penalty sweep of each category is run first and
-    stored beside the models."""
+    stored beside the models. Categories are fitted as concurrent jobs."""
     designs = designs or category_designs(spark, data_dir)
-    out = {}
-    for cat, (d, y, terms) in designs.items():
+
+    def fit(cat):
+        d, y, terms = designs[cat]
         if run_sweep:
             res = sweep(d, y, terms).withColumn("model", F.lit(cat))
             res.write.mode("overwrite").parquet(output_dir(spark, f"sweeps/{cat}"))
         m = moments(d, y, terms)[()]
-        out[cat] = dict(zip(terms, (float(b) for b in enet_solve(m, FINAL_ALPHA[cat],
-                                                                    L1_WEIGHT))))
-    return out
+        return dict(zip(terms, (float(b) for b in enet_solve(m, FINAL_ALPHA[cat], L1_WEIGHT))))
+    return run_concurrently({cat: (lambda c=cat: fit(c)) for cat in designs})
 
 
 def coefficient_rows(spark: SparkSession, coefs: dict[str, dict[str, float]]) -> DataFrame:

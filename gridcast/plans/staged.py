@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.text import (INTEGER_PATTERN, NUMBER_PATTERN, normalise_name,
                                      parse_number, parse_whole, strip_control)
 from gridcast.functions.urls import url_week
-from gridcast.session import output_dir
+from gridcast.session import output_dir, run_concurrently
 from gridcast.sources import text_tables
 from gridcast.sources.storage import overwrite_partitions, store
 from gridcast.sources.tables import (CATEGORIES, RAW_TABLES, TEXT_COLUMNS, all_weekly,
@@ -100,18 +100,31 @@ def contract_failures(raw: DataFrame, category: str) -> DataFrame:
 def validate_weekly_rows(spark: SparkSession, data_dir: str, out: str | None = None
                          ) -> DataFrame:
     """Failures per (category, field) against the row contracts, '*' counting
-    rejected rows. Valid rows are written to ``valid/``; rejected rows with
-    their failing fields to ``rejected/``."""
+    rejected rows.
+
+    Each category is checked in one pass over its raw rows and written once
+    under ``<out>/<category>``, partitioned by ``status``: ``status=valid``
+    holds the valid rows, ``status=rejected`` quarantines the rejected rows
+    with the names of their failing fields (``failed``). Readers of either
+    side prune to its folder. The categories are written as concurrent jobs,
+    and the failure counts read only the stored rejected rows."""
     base = out or output_dir(spark, "weekly_validated")
+    schemas = {}
+
+    def check(cat):
+        checked = contract_failures(weekly_table(spark, data_dir, cat), cat)
+        status = F.when(F.size("failed") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
+        checked = checked.withColumn("status", status)
+        checked.write.mode("overwrite").partitionBy("status").parquet(f"{base}/{cat}")
+        schemas[cat] = checked.schema
+    run_concurrently({cat: (lambda c=cat: check(c)) for cat in CATEGORIES})
+
     counts = []
     for cat in CATEGORIES:
-        checked = contract_failures(weekly_table(spark, data_dir, cat), cat)
-        ok = F.size("failed") == 0
-        checked.where(ok).drop("failed").write.mode("overwrite").parquet(f"{base}/valid/{cat}")
-        checked.where(~ok).write.mode("overwrite").parquet(f"{base}/rejected/{cat}")
         spec = ROW_CONTRACTS[cat]
         fields = list(spec["text"]) + list(spec["integer"]) + list(spec["number"])
-        stored = spark.read.parquet(f"{base}/rejected/{cat}")
+        stored = (spark.read.schema(schemas[cat]).parquet(f"{base}/{cat}")
+                  .where(F.col("status") == "rejected"))
         agg = stored.agg(F.count(F.lit(1)).alias("*"), *[
             F.count(F.when(F.array_contains("failed", f), 1)).alias(f) for f in fields])
         counts.append(agg.select(F.lit(cat).alias("category"), F.explode(F.map_from_arrays(

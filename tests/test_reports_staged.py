@@ -30,3 +30,30 @@ def test_matches_duckdb_statement(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     n = assert_same(job(spark, d), duck(d), sql, rel=1e-7, abs_=1e-9)
     assert n > 0
+
+
+def test_validated_rows_are_split_once_and_counted(spark, odd, tmp_dir):
+    """Every raw row is stored exactly once, valid rows name no failing field,
+    rejected rows name at least one, and the counts agree with the stored
+    quarantine."""
+    from pyspark.sql import functions as F
+
+    from gridcast.sources.tables import CATEGORIES, weekly_table
+
+    counts = {(r["category"], r["field"]): r["failures"]
+              for r in staged.validate_weekly_rows(spark, odd, out=tmp_dir).collect()}
+    for cat in CATEGORIES:
+        stored = spark.read.parquet(f"{tmp_dir}/{cat}")
+        assert stored.count() == weekly_table(spark, odd, cat).count()
+        valid = stored.where(F.col("status") == "valid")
+        rejected = stored.where(F.col("status") == "rejected")
+        assert valid.where(F.size("failed") > 0).count() == 0
+        assert rejected.where(F.size("failed") == 0).count() == 0
+        assert counts[(cat, "*")] == rejected.count() > 0
+        per_field = (rejected.select(F.explode("failed").alias("field"))
+                     .groupBy("field").count().collect())
+        for r in per_field:
+            assert counts[(cat, r["field"])] == r["count"]
+        named = {r["field"] for r in per_field}
+        assert all(n == 0 for (c, f), n in counts.items()
+                   if c == cat and f != "*" and f not in named)

@@ -240,12 +240,16 @@ def load_staged_tables(spark: SparkSession, data_dir: str, out: str | None = Non
     earlier contents; report rows read and rows stored (counted on the
     stored table) per table."""
     base = out or output_dir(spark, "staged")
+    # The tables are independent: they are stored as concurrent jobs.
+    stored = run_concurrently({
+        name: (lambda n=name: store(read_table(spark, data_dir, n).dropDuplicates(),
+                                    f"{base}/{n}"))
+        for name in STAGED_TABLES})
     frames = []
     for name in STAGED_TABLES:
         raw = read_table(spark, data_dir, name)
-        stored = store(raw.dropDuplicates(), f"{base}/{name}")
         counts = raw.select(F.lit(1).alias("r"), F.lit(0).alias("s")).unionByName(
-            stored.select(F.lit(0).alias("r"), F.lit(1).alias("s")))
+            stored[name].select(F.lit(0).alias("r"), F.lit(1).alias("s")))
         frames.append(counts.agg(F.sum("r").cast("bigint").alias("rows_read"),
                                  F.sum("s").cast("bigint").alias("rows_stored"))
                       .select(F.lit(name).alias("table_name"), "rows_read", "rows_stored"))

@@ -19,7 +19,6 @@ named like an added one are replaced.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,8 +110,8 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def estimate_votes(patterns: DataFrame, n_rules: int, rounds: int = 30,
-                   tolerance: float = 1e-4) -> list[list[float]]:
+def estimate_votes(patterns: DataFrame, n_rules: int, rounds: int = 12,
+                   tolerance: float = 1e-3) -> list[list[float]]:
     """Expectation-maximisation over vote patterns (``votes``, and ``n``
     documents with them).
 
@@ -131,7 +130,7 @@ def estimate_votes(patterns: DataFrame, n_rules: int, rounds: int = 30,
         for j in range(n_rules)])
     table: list[list[float]] = []
     for _ in range(rounds):
-        counted = (patterns.select("n", kinds.alias("kinds"), F.posexplode("votes").alias("rule", "vote"))
+        counted = (patterns.coalesce(1).select("n", kinds.alias("kinds"), F.posexplode("votes").alias("rule", "vote"))
                    .groupBy("rule", "vote")
                    .agg(*[F.sum(F.col("n") * F.get("kinds", F.lit(c))).alias(f"k{c}")
                           for c in range(n_rules + 1)]).collect())
@@ -155,14 +154,11 @@ def estimate_votes(patterns: DataFrame, n_rules: int, rounds: int = 30,
 
 def kind_shares(table: list[list[float]]) -> Column:
     """Posterior probability of each kind given ``votes``."""
-    width = len(table[0])
-    # One array literal: the code is the same in every round, so it is compiled once.
-    flat = F.array(*[F.lit(x) for row in table for x in row])
-    logs = F.array(*[
-        reduce(lambda a, b: a + b, [F.get(flat, F.get("votes", F.lit(j)) + (c * width + 2 + 3 * j))
-                                    for j in range((width - 1) // 3)], F.get(flat, F.lit(c * width)))
-        for c in range(len(table))])
-    return _let(logs, lambda x: _let(F.transform(x, lambda v: F.exp(v - F.array_max(x))), lambda e:
+    rows = ", ".join(f"array({', '.join(f'{x!r}D' for x in row)})" for row in table)
+    last = (len(table[0]) - 1) // 3 - 1
+    logs = (f"transform(array({rows}), row -> aggregate(sequence(0, {last}), row[0], "
+            "(sum, rule) -> sum + row[2 + 3 * rule + votes[rule]]))")
+    return _let(F.expr(logs), lambda x: _let(F.transform(x, lambda v: F.exp(v - F.array_max(x))), lambda e:
                 F.transform(e, lambda v: v / F.aggregate(e, F.lit(0.0), lambda s, y: s + y))))
 
 

@@ -16,6 +16,7 @@ from gridcast.llm.source_mixing import mix_sources
 from gridcast.llm.token_counts import count_tokens
 from gridcast.llm.token_files import pack_documents
 from gridcast.llm.url_filter import judge_urls, rules_table
+from gridcast.llm.warc_archive import archive_pages
 from gridcast.sources.tables import read_table
 
 END_ID = 2
@@ -46,6 +47,11 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", "n_items", items.alias("items_sha256"), "contaminated", "spans")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as its WARC record has it, found through the capture index."""
+    return archive_pages(read_table(spark, data_dir, "pages"), "page_id")
+
+
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return count_tokens(read_table(spark, data_dir, "documents"), ["doc_id"], tokenizer("byte_bpe_50k.json"))

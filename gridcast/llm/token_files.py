@@ -73,27 +73,51 @@ def unpack(data: bytes, bits: int, n: int) -> np.ndarray:
 class WordIds:
     """Ids of a text from the ids of its words, each encoded once.
 
-    Holds for tokenizers that drop white space and never join over it."""
+    Holds for tokenizers that drop white space and never join over it. Most of the
+    time goes into rare words, so where a tokenizer ignores case and cuts off a
+    full stop or comma, a word takes its ids from its plain form."""
 
     def __init__(self, tokenizer, limit: int = 500_000):
         self.tokenizer, self.limit = tokenizer, limit
+        ids = lambda t: tokenizer.encode(t, add_special_tokens=False).ids
+        self.folds = ids("Word") == ids("word")
+        self.cuts = tuple(c.encode() for c in ".," if ids("word" + c) == ids("word") + ids(c))
         self.clear()
 
     def clear(self) -> None:
         self.code: dict[bytes, int] = {}
         self.flat, self.starts = array("I"), array("q", [0])
 
+    def plain(self, word: bytes) -> bytes:
+        """A form of ``word`` with the same ids, but for a last stop or comma."""
+        if b"<" in word:  # special tokens are told apart by case
+            return word
+        if self.folds:
+            word = word.lower()
+        return word[:-1] if word.endswith(self.cuts) and word[-2:-1].isalpha() else word
+
+    def add(self, word: bytes, ids) -> None:
+        self.code[word] = len(self.code)
+        self.flat.extend(ids)
+        self.starts.append(len(self.flat))
+
+    def of(self, word: bytes):
+        k = self.code[word]
+        return self.flat[self.starts[k]:self.starts[k + 1]]
+
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, each followed by ``end_id``, and their number by text."""
         words = [(t or "").encode("utf-8", "replace").split() for t in texts]
         distinct = set().union(*words)
         if len(self.code) + len(distinct) > self.limit:
             self.clear()
-        new = [w for w in distinct if w not in self.code]
-        for w, e in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.code[w] = len(self.code)
-            self.flat.extend(e.ids)
-            self.starts.append(len(self.flat))
+        new = {w: self.plain(w) for w in distinct if w not in self.code}
+        forms = [w for w in {*new.values(), *self.cuts} if w not in self.code]
+        for w, e in zip(forms, self.tokenizer.encode_batch_fast([w.decode() for w in forms], add_special_tokens=False)):
+            self.add(w, e.ids)
+        for w, form in new.items():
+            if w not in self.code:
+                self.add(w, self.of(form) + (self.of(w[-1:]) if len(form) < len(w) else array("I")))
         # The code past the last word's stands for the end of a text.
         end = len(self.code)
         codes = np.fromiter((c for ws in words for c in (*map(self.code.__getitem__, ws), end)), np.int64)

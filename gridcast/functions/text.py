@@ -13,12 +13,14 @@ from pyspark.sql.types import StringType
 # Characters U+0001 to U+001F, which the page tables leave around cell text.
 CONTROL_CHARS = "[\\x01-\\x1F]"
 
+# The patterns end in \\z because $ would also match before a last line break.
+
 # A decimal number with an optional sign, fraction and exponent; text such as
 # "--", "na", "" or "12 yds" is not a number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An optional sign and decimal digits only ("3.0" and "wk3" are not integers).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import re
+
 import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -259,7 +261,10 @@ def fit_logit(df: DataFrame, label: str, terms: list[str], max_iter: int = 50,
         iterations = summary.numIterations
         # Binary labels: the saturated log-likelihood is 0, so deviance = -2 loglik.
         loglik = -0.5 * float(summary.deviance)
-    except (Py4JJavaError, PySparkException):
+    except (Py4JJavaError, PySparkException) as e:
+        # Only a singular weighted system means separation; any other error is real.
+        if not re.search("singular", f"{e}", re.IGNORECASE):
+            raise
         return failed
     coef = np.array([fitted[t] for t in terms], dtype=float)
     std_err = np.array([fitted_se[t] for t in terms], dtype=float)

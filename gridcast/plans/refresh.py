@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.text import normalise_name, strip_control
+from gridcast.functions.text import normalise_name, strip_control, strip_space
 from gridcast.operators import features as feat
 from gridcast.operators.linear import linear_predictor
 from gridcast.operators.priors import typed_priors
@@ -45,7 +45,7 @@ def page_facts(stat_pages: DataFrame) -> dict[str, DataFrame]:
     for cat in CATEGORIES:
         r = rows.where(F.col("category") == cat)
         out[cat] = r.select("season", F.col("week").cast("string").alias("week"), "name", "team",
-                            "opp", "score", *STAT_COLUMNS[cat], "player_id",
+                            "opp", "score", *[strip_space(c).alias(c) for c in STAT_COLUMNS[cat]], "player_id",
                             F.col("url").alias("source_url"),
                             F.col("fetched_at").alias("loaded_at"))
     return out
@@ -74,12 +74,13 @@ def page_priors(stat_pages: DataFrame, facts: DataFrame) -> DataFrame:
                     F.lit(None).cast("timestamp").alias("loaded_at"))
 
 
-def weekly_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def weekly_refresh(spark: SparkSession, data_dir: str, out: str | None = None,
+                   weeks: int = 18) -> DataFrame:
     """The weekly cycle: the newest fetched pages become staged facts next to
     the stored ones, every category is scored and its panel rebuilt, and each
-    player of the newest season gets a forecast for the week after the
-    player's last played one. Forecasts are written partitioned by season and category,
-    replacing only the partitions this run produced."""
+    player of the newest season gets a forecast for the week after the season's
+    newest (none after the last). Scores, panels and forecasts are stored by
+    season and category, replacing only the partitions that this run produced."""
     pages = read_table(spark, data_dir, "stat_pages")
     fresh = page_facts(pages)
     staged = {c: weekly_table(spark, data_dir, c).unionByName(fresh[c], allowMissingColumns=True)
@@ -94,17 +95,20 @@ def weekly_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -
     spec = {"passing": ("left", feat.PASSING_MEASURES, "passing_fantasy_pts"),
             "rushing": ("inner", feat.RUSH_REC_MEASURES, "rush_fantasy_pts"),
             "receiving": ("inner", feat.RUSH_REC_MEASURES, "rec_fantasy_pts")}
+    base = out or output_dir(spark, "weekly_refresh")
+    newest, played = max((tuple(r) for r in (s.agg(F.max(F.struct("season", "week")).alias("m")).select("m.*").first()
+                                            for s in scored.values()) if r[0] is not None), default=(0, 0))
     forecasts = []
     for cat in CATEGORIES:
         s = scored[cat]
-        newest = s.agg(F.max("season")).collect()[0][0]
-        # One open row per player after the last played week of the season.
+        overwrite_partitions(s.withColumn("category", F.lit(cat)), f"{base}/scores/{cat}", ["season", "category"])
+        # One open row per player for the next week of the season.
         last = s.where(F.col("season") == newest).groupBy("player_id", "season").agg(
             F.max("week").alias("week"), F.max_by("name", "week").alias("name"),
             F.max_by("team", "week").alias("team"))
-        nxt = last.where(F.col("week") < 17).select(
+        nxt = last.where(F.lit(played < weeks)).select(
             F.lit(cat).alias("category"), "player_id", "season",
-            (F.col("week") + 1).alias("week"), "name", "team",
+            F.lit(played + 1).alias("week"), "name", "team",
             *[F.lit(None).cast(t).alias(c) for c, t in
               (("opp", "string"), ("yds", "double"), ("td", "double"), ("ints", "double"),
                ("fum", "double"), ("rate", "double"), ("bonus_flag", "int"),
@@ -112,6 +116,8 @@ def weekly_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -
         rows = s.where(F.col("season") == newest).unionByName(nxt)
         how, measures, target = spec[cat]
         panel = build_panel(rows, prior, cat, how, measures, target)
+        panel = materialize(panel)
+        overwrite_partitions(panel.withColumn("category", F.lit(cat)), f"{base}/panels/{cat}", ["season", "category"])
         panel = panel.join(nxt.select("player_id", "season", "week"),
                            ["player_id", "season", "week"], "left_semi")
         if cat == "passing":
@@ -123,7 +129,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -
         forecasts.append(design.select(F.lit(cat).alias("category"), "player_id", "season",
                                        "week", pred.alias("pred_points")))
     result = reduce(DataFrame.unionByName, forecasts)
-    path = out or output_dir(spark, "forecasts")
+    path = f"{base}/forecasts"
     overwrite_partitions(result, path, ["season", "category"])
     newest_parts = result.select("season", "category").distinct()
     return spark.read.parquet(path).join(newest_parts, ["season", "category"], "left_semi") \

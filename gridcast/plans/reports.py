@@ -112,21 +112,22 @@ def opponent_defense_rank(spark: SparkSession, data_dir: str, weeks: int = 17) -
     s = scored_weekly(spark, data_dir)
     team = F.upper(F.trim(strip_control("opp")))
     s = s.withColumn("team", team).where(F.col("team").isNotNull() & (F.col("team") != ""))
-    weekly = s.groupBy("season", "team", "week").agg(exact_sum("points").alias("allowed"))
+    weekly = s.groupBy("season", "team", "week").agg(
+        F.sum(F.col("points").cast("decimal(28,10)")).alias("allowed"))
     teams = s.select("season", "team").distinct()
     grid = teams.select("season", "team",
                         F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week"))
+    # Totals stay decimal until they are ranked, so that equal ones tie.
     # Weeks outside 1..weeks still count as earlier weeks of later ones.
     all_weeks = grid.join(weekly, ["season", "team", "week"], "full")
     w = Window.partitionBy("season", "team").orderBy("week").rowsBetween(
         Window.unboundedPreceding, -1)
     before = all_weeks.withColumn("allowed_before",
-                                  F.coalesce(F.sum(F.coalesce("allowed", F.lit(0.0))).over(w),
-                                             F.lit(0.0)))
+                                  F.coalesce(F.sum("allowed").over(w), F.lit(0).cast("decimal(38,10)")))
     before = before.where(F.col("week").between(1, weeks))
     r = Window.partitionBy("season", "week").orderBy(F.col("allowed_before").desc())
     return before.select("season", F.col("week").cast("int").alias("week"), "team",
-                         "allowed_before",
+                         F.col("allowed_before").cast("double").alias("allowed_before"),
                          F.dense_rank().over(r).cast("int").alias("defense_rank"))
 
 

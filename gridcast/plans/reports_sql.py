@@ -71,17 +71,17 @@ WITH scored AS ({SCORED_WEEKLY_SQL}),
 s AS (SELECT season, week, points, upper(trim(regexp_replace(opp, '[\\x01-\\x1F]', '', 'g'))) AS team
       FROM scored),
 s2 AS (SELECT * FROM s WHERE team IS NOT NULL AND team <> ''),
-wk AS (SELECT season, team, week, CAST(sum(CAST(points AS DECIMAL(38,10))) AS DOUBLE) AS allowed
+wk AS (SELECT season, team, week, sum(CAST(points AS DECIMAL(28,10))) AS allowed
        FROM s2 GROUP BY season, team, week),
 teams AS (SELECT DISTINCT season, team FROM s2),
 grid AS (SELECT t.season, t.team, CAST(r.w AS INTEGER) AS week FROM teams t, range(1, 18) r(w)),
 allw AS (SELECT coalesce(g.season, wk.season) AS season, coalesce(g.team, wk.team) AS team,
                 coalesce(g.week, wk.week) AS week, wk.allowed
          FROM grid g FULL JOIN wk ON g.season = wk.season AND g.team = wk.team AND g.week = wk.week),
-b AS (SELECT season, team, week, coalesce(sum(coalesce(allowed, 0.0)) OVER (
+b AS (SELECT season, team, week, coalesce(sum(allowed) OVER (
         PARTITION BY season, team ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-        0.0) AS allowed_before FROM allw)
-SELECT season, week, team, allowed_before,
+        0) AS allowed_before FROM allw)
+SELECT season, week, team, CAST(allowed_before AS DOUBLE) AS allowed_before,
        CAST(dense_rank() OVER (PARTITION BY season, week ORDER BY allowed_before DESC) AS INTEGER)
          AS defense_rank
 FROM b WHERE week BETWEEN 1 AND 17

@@ -214,22 +214,23 @@ def repair_weekly_weeks(spark: SparkSession, data_dir: str, out: str | None = No
     plan = repair_plan(all_weekly(spark, data_dir))
     facts = plan.withColumn("week", F.col("week_fixed").cast("string"))
     facts = facts.drop("week_fixed", "repaired")
-    affected = plan.where("repaired").select("season", "category").distinct()
-    to_write = facts.join(affected, ["season", "category"], "left_semi")
-    overwrite_partitions(to_write, path, ["season", "category"])
-    missing = facts.join(spark.read.parquet(path).select("season", "category").distinct()
-                         if _exists(spark, path) else affected.limit(0),
-                         ["season", "category"], "left_anti")
-    overwrite_partitions(missing, path, ["season", "category"])
+    if _has_partitions(spark, path, ["season", "category"]):
+        # Few rows: a season and category each.
+        part = ["season", "category"]
+        stored = spark.read.parquet(path).select(*part).distinct().withColumn("stored", F.lit(True))
+        wanted = plan.groupBy(*part).agg(F.max("repaired").alias("changed")).join(stored, part, "left")
+        facts = facts.join(F.broadcast(wanted.where("changed or stored is null").select(*part)), part, "left_semi")
+    overwrite_partitions(facts, path, ["season", "category"])
     return plan.select("category", "season", "player_id", "source_url", "loaded_at", "week",
                        "week_fixed", "repaired")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _has_partitions(spark: SparkSession, path: str, columns: list[str]) -> bool:
+    """Whether ``path`` holds data, not just a folder that an empty write left."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = jvm.org.apache.hadoop.fs.Path("/".join([path.rstrip("/"), *[f"{c}=*" for c in columns]]))
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    return bool(fs.globStatus(p))
 
 
 STAGED_TABLES = ("passing_weekly", "rushing_weekly", "receiving_weekly", "season_recaps")

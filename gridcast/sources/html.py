@@ -170,20 +170,19 @@ def _parse_batches(carry: list[str]):
     return parse
 
 
-def page_rows(pages: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def page_rows(pages: DataFrame, carry: list[str] | None = None, spread: bool = True) -> DataFrame:
     """One row per ``<tr>`` of every page (columns of ``TR_SCHEMA`` plus the
     ``carry`` columns copied from the page).
 
     ``pages`` needs ``page_id`` and ``html``; rows with NULL html give none.
-    Parsing is Python work, so when the page table arrives in fewer
-    partitions than the cluster has cores (a few large files), pages are first
-    spread over the cores by page id."""
+    Parsing costs far more than moving the pages, which often come in a few large
+    files, so pages are first spread by page id; pass ``spread=False`` for
+    pages that are well spread already."""
     carry = list(carry or [])
     schema = StructType(TR_SCHEMA.fields + [pages.schema[c] for c in carry])
     src = pages.select("page_id", "html", *carry)
-    cores = src.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
-        src = src.repartition(cores, "page_id")
+    if spread:
+        src = src.repartition("page_id")
     return src.mapInPandas(_parse_batches(carry), schema)
 
 

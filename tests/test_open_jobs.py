@@ -38,12 +38,19 @@ def test_fetch_pages_records_every_request_and_bounds_concurrency(spark):
     assert max(peaks) <= 3
 
 
-def test_weekly_refresh_forecasts_the_week_after_the_last_played(spark, sf001):
-    out = refresh.weekly_refresh(spark, sf001)
-    rows = out.collect()
+def test_weekly_refresh_scores_pages_and_forecasts_one_week(spark, sf001, tmp_dir):
+    rows = refresh.weekly_refresh(spark, sf001, out=tmp_dir).collect()
     assert rows and all(r.pred_points is not None for r in rows)
     assert len({(r.category, r.player_id) for r in rows}) == len(rows)
-    assert all(2 <= r.week <= 17 for r in rows)
+    assert len({(r.season, r.week) for r in rows}) == 1
+    # Rows of the newest season come from fetched pages, whose cells have line breaks around them.
+    fresh = spark.read.parquet(f"{tmp_dir}/scores/rushing").where(f"season = {rows[0].season}").collect()
+    assert fresh and max(r.week for r in fresh) == rows[0].week - 1
+    for r in fresh:
+        if None not in (r.yds, r.td, r.fum):
+            bonus = 3 if r.yds >= 300 or r.yds >= 100 else 0
+            assert abs(r.points - (0.1 * r.yds + 6 * r.td - r.fum + bonus)) < 1e-6
+    assert any(r.points for r in fresh)
 
 
 def test_posterior_predict_intervals_are_ordered(spark, sf01):

@@ -52,7 +52,8 @@ def differences(name: list[str], block: list[str]) -> list[str]:
     """Words to take from (-) or add to (+) the block's nearest passage to have ``name``."""
     n = len(name)
     best = min((block[k:k + n] for k in range(max(1, len(block) - n + 1))),
-               key=lambda w: -sum(m.size for m in SequenceMatcher(None, name, w, False).get_matching_blocks()))
+               key=lambda w: (-sum(m.size for m in SequenceMatcher(None, name, w, False).get_matching_blocks()),
+                              w[:1] != name[:1]))
     out: list[str] = []
     for kind, a, b, c, d in SequenceMatcher(None, best, name, False).get_opcodes():
         if kind != "equal":

@@ -24,6 +24,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ class WordIds:
     time goes into rare words, so where a tokenizer ignores case and cuts off a
     full stop or comma, a word takes its ids from its plain form."""
 
-    def __init__(self, tokenizer, limit: int = 500_000):
+    def __init__(self, tokenizer, limit: int = 1_000_000):
         self.tokenizer, self.limit = tokenizer, limit
         ids = lambda t: tokenizer.encode(t, add_special_tokens=False).ids
         self.folds = ids("Word") == ids("word")
@@ -130,6 +131,12 @@ class WordIds:
         return ids, np.diff(stops[last], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """One table for all tasks that a Python worker runs."""
+    return WordIds(load_tokenizer(definition))
+
+
 def write_token_files(docs: DataFrame, key: str, folder: str, tokenizer_file: str, end_id: int,
                       text: str = "text") -> DataFrame:
     """Encode ``docs`` in ascending order of ``key`` into files under ``folder``.
@@ -142,7 +149,7 @@ def write_token_files(docs: DataFrame, key: str, folder: str, tokenizer_file: st
     bits = bits_for(max(load_tokenizer(definition).get_vocab_size(), end_id + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, store, out = WordIds(load_tokenizer(definition)), None, None
+        words, store, out = word_ids(definition), None, None
         rest, tables, n_ids = np.empty(0, np.uint32), [], 0
         for whole in batches:
             for batch in slices(whole, whole.column(1)):

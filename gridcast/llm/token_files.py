@@ -78,7 +78,7 @@ class WordIds:
     time goes into rare words, so where a tokenizer ignores case and cuts off a
     full stop or comma, a word takes its ids from its plain form."""
 
-    def __init__(self, tokenizer, limit: int = 1_000_000):
+    def __init__(self, tokenizer, limit: int = 600_000):
         self.tokenizer, self.limit = tokenizer, limit
         ids = lambda t: tokenizer.encode(t, add_special_tokens=False).ids
         self.folds = ids("Word") == ids("word")

@@ -137,16 +137,15 @@ def weekly_refresh(spark: SparkSession, data_dir: str, out: str | None = None,
 
 
 def refetch_manifest(spark: SparkSession, data_dir: str, weeks: int = 17) -> DataFrame:
-    """Weekly leader pages (first result page) still to fetch for every
-    season the requests cover: each season x week x category page with no
-    successful fetch, and whether it was never requested or requested and
-    not (yet) fetched."""
+    """Weekly leader pages still to fetch for every season the requests cover:
+    the first result page of each season, week and category and all later ones
+    that were requested, if they have no successful fetch, and whether they were
+    never requested or requested and not (yet) fetched."""
     req = request_checks(read_table(spark, data_dir, "page_requests")).where("valid")
     seasons = req.select(F.try_parse_url("url", F.lit("QUERY"), F.lit("season"))
                          .try_cast("int").alias("season")).where("season IS NOT NULL")
-    manifest = fetch.weekly_manifest(seasons, weeks).withColumn(
-        "url", F.concat("url", F.lit("&page=1"))).withColumn(
-        "name", F.concat("name", F.lit("_p1")))
+    manifest = fetch.weekly_manifest(seasons, weeks).withColumn("cat", F.lower("category"))
+    page_key = ["season", "week", "cat", "page"]
 
     def key(df: DataFrame) -> DataFrame:
         u = F.trim("url")
@@ -155,14 +154,17 @@ def refetch_manifest(spark: SparkSession, data_dir: str, weeks: int = 17) -> Dat
             F.try_parse_url(u, F.lit("QUERY"), F.lit("week")).try_cast("int").alias("week"),
             F.lower(F.try_parse_url(u, F.lit("QUERY"), F.lit("showCategory"))).alias("cat"),
             F.coalesce(F.try_parse_url(u, F.lit("QUERY"), F.lit("page")).try_cast("int"),
-                       F.lit(1)).alias("page")).where("page = 1").distinct()
+                       F.lit(1)).alias("page")).distinct()
 
     fetched = key(read_table(spark, data_dir, "stat_pages")
                   .where((F.col("status") == 200) & F.col("html").isNotNull()))
     asked = key(req.select("url")).withColumn("asked", F.lit(True))
-    m = manifest.withColumn("cat", F.lower("category"))
-    todo = m.join(fetched.drop("page"), ["season", "week", "cat"], "left_anti")
-    todo = todo.join(asked.drop("page"), ["season", "week", "cat"], "left")
+    pages = (manifest.select("season", "week", "cat", F.lit(1).alias("page"))
+             .union(asked.select(*page_key)).distinct())
+    todo = (manifest.join(pages, ["season", "week", "cat"])
+            .withColumn("url", F.concat("url", F.lit("&page="), "page"))
+            .withColumn("name", F.concat("name", F.lit("_p"), "page"))
+            .join(fetched, page_key, "left_anti").join(asked, page_key, "left"))
     return todo.select("season", "week", "category", "url", "name",
                        F.when(F.col("asked"), "not fetched").otherwise("never requested")
                        .alias("reason"))

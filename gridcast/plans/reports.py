@@ -85,7 +85,8 @@ def points_quintiles(spark: SparkSession, data_dir: str, q: int = 5) -> DataFram
     edges = exact_quantiles(s, ["category", "season"], "points", levels,
                             method="distinct").select(
         "category", "season", F.array(*[F.col(k) for k in levels]).alias("edges"))
-    j = s.join(edges, ["category", "season"], "left")
+    # One row per category and season, however many rows they have.
+    j = s.join(F.broadcast(edges), ["category", "season"], "left")
     below = F.size(F.filter(F.coalesce(F.col("edges"), F.array().cast("array<double>")),
                             lambda e: e < F.col("points")))
     return j.select("category", "player_id", "season", "week", "points",

@@ -42,7 +42,9 @@ class _TableRows(HTMLParser):
     """Collects every tr with its direct child elements' tags and texts.
 
     Cells and rows left open are closed the way browsers do: a new cell
-    closes the open one, a new row or the end of its table closes the row."""
+    closes the open one, a new row or the end of its table closes the row.
+    A table inside a cell has rows of its own; the outer row waits for its end
+    and keeps the inner text as part of the cell."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -50,20 +52,19 @@ class _TableRows(HTMLParser):
         self.headers: list[str] = []
         self.stack: list[str] = []
         self.table_count = 0
-        self.tables: list[list] = []      # open tables: [index, rows seen]
+        self.tables: list[list] = []      # open tables: [index, rows seen, depth, outer row]
         self.tr: dict | None = None       # open row
         self.tr_depth = 0                 # stack depth of the open row
-        self.cell: list | None = None     # open child of the row: [tag, parts, depth]
-        self.cell_link: str | None = None
+        self.cell: list | None = None     # open child of the row: [tag, parts, depth, link]
         self.th_parts: list[list[str]] = []   # texts of open th inside a tr
 
     def _close_cell(self) -> None:
         if self.cell is not None:
-            tag, parts, depth = self.cell
+            tag, parts, depth, link = self.cell
             text = "".join(parts)
             self.tr["tags"].append(tag)
             self.tr["texts"].append(text)
-            self.tr["links"].append(self.cell_link)
+            self.tr["links"].append(link)
             self._finish_th(depth)
             del self.stack[depth:]
             self.cell = None
@@ -71,23 +72,27 @@ class _TableRows(HTMLParser):
     def _close_tr(self) -> None:
         self._close_cell()
         if self.tr is not None:
-            self.rows.append(self.tr)
             self._finish_th(self.tr_depth)
             del self.stack[self.tr_depth:]
             self.tr = None
 
+    def _close_table(self) -> None:
+        self._close_tr()
+        self.tr, self.tr_depth, self.cell = self.tables.pop()[3]
+
+    def _open_cells(self) -> list[list]:
+        return [c for c in (self.cell, *(t[3][2] for t in self.tables)) if c is not None]
+
     def handle_starttag(self, tag, attrs):
         if tag in VOID_TAGS:
             return
-        if tag == "table":
-            self.tables.append([self.table_count, 0])
-            self.table_count += 1
-        elif tag == "tr":
+        if tag == "tr":
             self._close_tr()
             table = self.tables[-1] if self.tables else None
             self.tr = {"table_idx": table[0] if table else -1,
                        "row_in_table": table[1] if table else 0,
                        "tags": [], "texts": [], "links": [], "th_before": len(self.headers)}
+            self.rows.append(self.tr)
             if table:
                 table[1] += 1
             self.tr_depth = len(self.stack)
@@ -96,19 +101,26 @@ class _TableRows(HTMLParser):
             self._close_cell()
         self.stack.append(tag)
         if self.tr is not None and self.cell is None and len(self.stack) == self.tr_depth + 2:
-            self.cell = [tag, [], len(self.stack) - 1]
-            self.cell_link = None
-        if tag == "a" and self.cell is not None and self.cell_link is None:
-            self.cell_link = dict(attrs).get("href")
+            self.cell = [tag, [], len(self.stack) - 1, None]
+        if tag == "a":
+            for cell in self._open_cells():
+                cell[3] = cell[3] or dict(attrs).get("href")
+        if tag == "table":
+            self.tables.append([self.table_count, 0, len(self.stack) - 1,
+                                (self.tr, self.tr_depth, self.cell)])
+            self.table_count += 1
+            self.tr = self.cell = None
         if tag == "th" and self.tr is not None:
             self.headers.append(None)
             self.th_parts.append([len(self.headers) - 1, [], len(self.stack) - 1])
 
     def handle_endtag(self, tag):
-        if tag in VOID_TAGS or tag not in self.stack:
+        # An end tag closes nothing outside the innermost open table.
+        scope = self.tables[-1][2] if self.tables else 0
+        if tag in VOID_TAGS or tag not in self.stack[scope:]:
             return
-        if tag == "table":
-            self._close_tr()
+        if tag == "table" and self.tables:
+            self._close_table()
         depth = len(self.stack) - 1 - self.stack[::-1].index(tag)
         self._finish_th(depth)
         if self.cell is not None and depth <= self.cell[2]:
@@ -116,8 +128,6 @@ class _TableRows(HTMLParser):
         if self.tr is not None and depth <= self.tr_depth:
             self._close_tr()
         del self.stack[depth:]
-        if tag == "table" and self.tables:
-            self.tables.pop()
 
     def _finish_th(self, depth: int) -> None:
         while self.th_parts and self.th_parts[-1][2] >= depth:
@@ -125,14 +135,16 @@ class _TableRows(HTMLParser):
             self.headers[idx] = "".join(parts)
 
     def handle_data(self, data):
-        if self.cell is not None:
-            self.cell[1].append(data)
+        for cell in self._open_cells():
+            cell[1].append(data)
         for th in self.th_parts:
             th[1].append(data)
 
     def finish(self) -> None:
         self.close()
         self._finish_th(0)
+        while self.tables:
+            self._close_table()
         self._close_tr()
 
 

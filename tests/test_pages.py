@@ -48,6 +48,15 @@ def test_unclosed_cells_and_bare_br_are_handled():
     assert [r["texts"] for r in rows] == [["X", "Y"], ["1", "2"], ["3", "4"]]
 
 
+def test_table_inside_a_cell_leaves_the_outer_row_whole():
+    rows, headers = parse_tr_rows("<table><tr><th>A</th><th>B</th></tr><tr><td>1<table><tr><td><a href='/x'>in</a>"
+                                  "</td></tr></table>!</td><td>2</td></tr><tr><td>3</td><td>4</td></tr></table>")
+    assert headers == ["A", "B"]
+    assert [r["texts"] for r in rows] == [["A", "B"], ["1in!", "2"], ["in"], ["3", "4"]]
+    assert [(r["table_idx"], r["row_in_table"]) for r in rows] == [(0, 0), (0, 1), (1, 0), (0, 2)]
+    assert rows[1]["links"] == ["/x", None]
+
+
 def test_repeated_header_keeps_last_cell(spark):
     html = ("<table><tr><th>Yds</th><th>TD</th><th>Yds</th></tr>"
             "<tr><td>1</td><td>2</td><td>3</td></tr></table>")
@@ -107,7 +116,24 @@ def test_refetch_manifest_lists_only_unfetched_pages(spark, sf01):
     from gridcast.plans import refresh
     todo = refresh.refetch_manifest(spark, sf01)
     rows = todo.collect()
-    assert len({(r.season, r.week, r.category) for r in rows}) == len(rows)
+    assert len({r.url for r in rows}) == len(rows)
+    first = [(r.season, r.week, r.category) for r in rows if r.url.endswith("&page=1")]
+    assert len(set(first)) == len(first)
     ok = {r.url for r in pages.latest_pages(spark, sf01).where("ok").collect()}
     assert not any(r.url in ok for r in rows)
     assert {r.reason for r in rows} <= {"never requested", "not fetched"}
+
+
+def test_refetch_manifest_lists_failed_later_pages(spark, tmp_path):
+    from gridcast.plans import refresh
+    # made-up requests and fetches: page 2 failed, page 3 arrived
+    url = "https://s.example/weekly?week=1&season=2026&showCategory=Passing&page="
+    spark.createDataFrame([(k, f"{url}{k}", "1", "Passing") for k in (1, 2, 3)],
+                          "request_id long, url string, week string, category string"
+                          ).write.parquet(f"{tmp_path}/page_requests.parquet")
+    spark.createDataFrame([(k, f"{url}{k}", 503 if k == 2 else 200, "x") for k in (1, 2, 3)],
+                          "page_id long, url string, status int, html string"
+                          ).write.parquet(f"{tmp_path}/stat_pages.parquet")
+    rows = refresh.refetch_manifest(spark, str(tmp_path), weeks=1).collect()
+    assert sorted((r.category.lower(), r.url[-1], r.reason) for r in rows) == [
+        ("passing", "2", "not fetched"), ("receiving", "1", "never requested"), ("rushing", "1", "never requested")]

@@ -25,6 +25,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -106,22 +107,31 @@ class WordIds:
         k = self.code[word]
         return self.flat[self.starts[k]:self.starts[k + 1]]
 
+    def codes(self, words: list[bytes]) -> np.ndarray:
+        """Places of ``words`` in the table, -1 for those that it lacks."""
+        return np.fromiter(map(self.code.get, words, repeat(-1)), np.int64, len(words))
+
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, each followed by ``end_id``, and their number by text."""
         words = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        distinct = set().union(*words)
+        flat_words = list(chain.from_iterable(words))
+        codes = self.codes(flat_words)
+        unknown = np.flatnonzero(codes < 0).tolist()
+        distinct = {flat_words[i] for i in unknown}
         if len(self.code) + len(distinct) > self.limit:
             self.clear()
-        new = {w: self.plain(w) for w in distinct if w not in self.code}
+            unknown, distinct = range(len(codes)), set(flat_words)
+        new = {w: self.plain(w) for w in distinct}
         forms = [w for w in {*new.values(), *self.cuts} if w not in self.code]
         for w, e in zip(forms, self.tokenizer.encode_batch_fast([w.decode() for w in forms], add_special_tokens=False)):
             self.add(w, e.ids)
         for w, form in new.items():
             if w not in self.code:
                 self.add(w, self.of(form) + (self.of(w[-1:]) if len(form) < len(w) else array("I")))
+        codes[unknown] = self.codes([flat_words[i] for i in unknown])
         # The code past the last word's stands for the end of a text.
         end = len(self.code)
-        codes = np.fromiter((c for ws in words for c in (*map(self.code.__getitem__, ws), end)), np.int64)
+        codes = np.insert(codes, np.cumsum([len(ws) for ws in words], dtype=np.int64), end)
         starts = np.append(np.array(self.starts), len(self.flat) + 1)
         flat = np.append(np.array(self.flat, np.uint32), np.uint32(end_id))
         lengths = np.diff(starts)[codes]

@@ -37,6 +37,7 @@ L1_WEIGHT = 0.5
 SWEEP_REPEATS = 10
 TEST_SHARE = 0.25
 KEYS = ["player_id", "season", "week"]
+PANELS = {"passing": passing_panel, "rushing": rushing_panel, "receiving": receiving_panel}
 
 
 def _persist(df: DataFrame) -> DataFrame:
@@ -87,12 +88,12 @@ def model_design_rows(spark: SparkSession, data_dir: str, clamp: bool = True) ->
         rush_rec_design(spark, data_dir, "receiving", clamp)).select(*DESIGN_ROW_COLUMNS)
 
 
-def category_design(spark: SparkSession, data_dir: str, category: str) -> tuple[DataFrame, str,
-                                                                                   list[str]]:
-    """(rows, target column, terms) of a category's model."""
+def category_design_of(panel: DataFrame, category: str) -> tuple[DataFrame, str, list[str]]:
+    """(rows, target column, terms) of a category's model over its panel."""
     if category == "passing":
-        return passing_design(spark, data_dir), "y", PASSING_TERMS
-    return rush_rec_design(spark, data_dir, category), "log1p_target", RUSH_REC_TERMS
+        return passing_design_of(panel), "y", PASSING_TERMS
+    target = "rush_fantasy_pts" if category == "rushing" else "rec_fantasy_pts"
+    return design_rows_of(panel, category, target), "log1p_target", RUSH_REC_TERMS
 
 
 # ------------------------------------------------------------------- splits
@@ -250,10 +251,10 @@ def category_designs(spark: SparkSession, data_dir: str) -> dict:
     several passes (fit, sweep, scoring). The three panels are independent,
     so they are built as concurrent jobs."""
     def build(cat):
-        d, y, terms = category_design(spark, data_dir, cat)
+        d, y, terms = category_design_of(PANELS[cat](spark, data_dir), cat)
         return _persist(d), y, terms
     return run_concurrently({cat: (lambda c=cat: build(c))
-                             for cat in ("passing", "rushing", "receiving")})
+                             for cat in PANELS})
 
 
 def final_coefficients(spark: SparkSession, data_dir: str, run_sweep: bool = False,
@@ -308,12 +309,28 @@ def save_coefficients(spark: SparkSession, data_dir: str, out: str | None = None
     return load_coefficients_json(spark, path).select("model", "term", "coef")
 
 
-def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_coefficients(spark: SparkSession, path: str) -> dict[str, dict[str, float]]:
+    """Saved models as {model: {term: coef}}: a few dozen numbers."""
+    coefs: dict[str, dict[str, float]] = {}
+    for r in load_coefficients_json(spark, path).collect():
+        coefs.setdefault(r.model, {})[r.term] = r.coef
+    return coefs
+
+
+def predictions(spark: SparkSession, data_dir: str, panels: dict[str, DataFrame] | None = None,
+                saved: str | None = None) -> DataFrame:
     """Design rows of every category with the model's prediction ``pred``
     (log scale for rushing and receiving), the observed points, the modelled
-    target and the prediction on the points scale."""
-    designs = category_designs(spark, data_dir)
-    coefs = final_coefficients(spark, data_dir, designs=designs)
+    target and the prediction on the points scale.
+
+    ``panels`` are stored panels by category to read instead of building them;
+    ``saved`` is a folder of saved models to use instead of fitting them."""
+    if panels:
+        designs = {cat: category_design_of(p, cat) for cat, p in panels.items()}
+    else:
+        designs = category_designs(spark, data_dir)
+    coefs = (saved_coefficients(spark, saved) if saved
+             else final_coefficients(spark, data_dir, designs=designs))
     frames = []
     for cat, (d, y, _) in designs.items():
         pred = linear_predictor(coefs[cat])
@@ -325,9 +342,10 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def predict_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast points of every design row from the category models."""
-    return predictions(spark, data_dir).select("category", *KEYS, "points", "pred_points")
+def predict_next_week(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
+    """Forecast points of every design row from the category models, those in
+    the folder ``saved`` if it is given."""
+    return predictions(spark, data_dir, saved=saved).select("category", *KEYS, "points", "pred_points")
 
 
 def back_transformed_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

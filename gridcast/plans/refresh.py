@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.text import normalise_name, strip_control, strip_space
+from gridcast.functions.urls import url_int_param, url_param, url_part
 from gridcast.operators import features as feat
 from gridcast.operators.linear import linear_predictor
 from gridcast.operators.priors import typed_priors
@@ -18,8 +19,8 @@ from gridcast.plans.pages import (latest_ok_pages, recap_page_rows, request_chec
 from gridcast.plans.weekly import build_panel
 from gridcast.session import materialize, output_dir
 from gridcast.sources import fetch
-from gridcast.sources.storage import overwrite_partitions
-from gridcast.sources.tables import CATEGORIES, STAT_COLUMNS, read_table, weekly_table
+from gridcast.sources.storage import overwrite_partitions, store
+from gridcast.sources.tables import CATEGORIES, STAT_COLUMNS, all_weekly, read_table, weekly_table
 
 
 def fetch_pages(spark: SparkSession, data_dir: str, fetcher=None) -> DataFrame:
@@ -168,3 +169,52 @@ def refetch_manifest(spark: SparkSession, data_dir: str, weeks: int = 17) -> Dat
     return todo.select("season", "week", "category", "url", "name",
                        F.when(F.col("asked"), "not fetched").otherwise("never requested")
                        .alias("reason"))
+
+
+TOTALS_CATEGORIES = ("PASSING", "RUSHING", "RECEIVING")
+
+
+def named_totals_pages(urls: DataFrame, *flags: F.Column) -> DataFrame:
+    """Season, category and page of every ``url`` that names a season-totals
+    page, with further columns."""
+    u = F.trim("url")
+    category = F.upper(url_param(u, "statisticCategory"))
+    named = urls.select(url_int_param(u, "season").alias("season"), category.alias("category"),
+                        url_int_param(u, "page").alias("page"), *flags,
+                        F.lower(url_part(u, "PROTOCOL")).isin("http", "https").alias("_web"),
+                        (F.length(url_part(u, "HOST")) > 0).alias("_host"),
+                        (url_part(u, "PATH") == "/categorystats").alias("_path"))
+    return (named.where(F.col("_web") & F.col("_host") & F.col("_path")
+                        & F.col("category").isin(*TOTALS_CATEGORIES))
+            .dropna(subset=["season", "page"]).drop("_web", "_host", "_path"))
+
+
+def recap_fetch_manifest(spark: SparkSession, data_dir: str, n_pages: int = 3,
+                         out: str | None = None) -> DataFrame:
+    """Season-totals pages that the priors of every known season need, whether
+    each was requested, and whether it is already fetched or loaded. The pages
+    not done are stored as the next crawl's manifest."""
+    yes, no = F.lit(True), F.lit(False)
+    fetches = read_table(spark, data_dir, "stat_pages").select("url", "status", F.col("html").isNotNull().alias("body"))
+    u = F.trim("url")
+    crawled = (fetches.where(url_part(u, "PATH") == "/weekly")
+               .select(url_int_param(u, "season").alias("season")).dropna())
+    seasons = all_weekly(spark, data_dir, ["season"]).select("season").union(crawled).distinct()
+    needed = fetch.paged_manifest(seasons.select((F.col("season") - 1).alias("season")), n_pages,
+                                  TOTALS_CATEGORIES)
+    fetched = F.coalesce((F.col("status") == 200) & F.col("body"), no)
+    # Flags of each page are merged map-side, so repeated URLs cost nothing.
+    seen = reduce(DataFrame.unionByName, [
+        needed.select("season", "category", "page", yes.alias("wanted"), no.alias("requested"), no.alias("done")),
+        named_totals_pages(read_table(spark, data_dir, "page_requests"),
+                           yes.alias("wanted"), yes.alias("requested"), no.alias("done")),
+        named_totals_pages(fetches, yes.alias("wanted"), no.alias("requested"), fetched.alias("done")),
+        named_totals_pages(read_table(spark, data_dir, "season_recaps").select(F.col("source_url").alias("url")),
+                           no.alias("wanted"), no.alias("requested"), yes.alias("done")),
+    ])
+    pages = seen.groupBy("season", "category", "page").agg(
+        *[F.max(c).alias(c) for c in ("wanted", "requested", "done")]).where("wanted")
+    url = F.format_string(fetch.TOTALS_URL, "season", "category", "page")
+    listed = materialize(pages.select("season", "category", "page", url.alias("url"), "requested", "done"))
+    store(listed.where("not done"), out or output_dir(spark, "recap_manifest"))
+    return listed

@@ -92,10 +92,13 @@ def weekly_manifest(seasons: DataFrame, weeks: int = 17,
                                     F.col("category")).alias("name"))
 
 
+TOTALS_URL = ("https://stats.example/categorystats?season=%d&seasonType=REG"
+              "&statisticCategory=%s&page=%d")
+
+
 def paged_manifest(seasons: DataFrame, n_pages: int = 3,
                    categories=("PASSING", "RUSHING", "RECEIVING"),
-                   template: str = "https://stats.example/categorystats?season=%d"
-                                   "&seasonType=REG&statisticCategory=%s&page=%d") -> DataFrame:
+                   template: str = TOTALS_URL) -> DataFrame:
     """One request per season, category and result page 1..n_pages."""
     cats = F.array(*[F.lit(c) for c in categories])
     m = seasons.select("season").distinct().select(

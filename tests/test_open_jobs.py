@@ -72,4 +72,10 @@ def test_posterior_draws_do_not_depend_on_partitioning(spark, sf001):
 def test_student_t_fit_reports_every_term(spark, sf01):
     rows = bayes.fit_student_t(spark, sf01).collect()
     assert [r.term for r in rows] == bayes.STUDENT_T_TERMS
-    assert all(r.ci_low <= r.mode <= r.ci_high and r.sd >= 0 for r in rows)
+    assert all(r.ci_low <= r.mode <= r.ci_high and r.sd >= 0 and r.converged for r in rows)
+
+
+def test_student_t_fit_tells_when_it_stopped_early(spark):
+    df = spark.range(200).selectExpr("double(id % 13) as y", "1.0D as const", "double(id % 7) as x0")
+    fit = bayes.fit_t_regression(df, "y", ["const", "x0"], max_iter=1)
+    assert fit["iterations"] == 1 and not fit["converged"]

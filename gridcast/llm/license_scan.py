@@ -1,19 +1,25 @@
 """Licence statements in documents.
 
-A line that names a licence compresses well when the compressor already knows
-that licence's wording. Each candidate block is compressed alone and with every
-template as a zstandard raw dictionary; templates are ranked by how much they
-shrink it, and the best is confirmed only if the block has the licence's name
-word for word.
-
-Defined cases: a NULL text has no statements; a statement that fits no template
-exactly is reported as ``unknown`` with the nearest licence's differing words;
-repeated rows are judged alike.
+A licence is stated by its name, its usual notice, an SPDX identifier or its whole
+terms. Each of these is a template that is confirmed only where a document has all
+its words in order; every confirmed place is a statement of its own. Terms that
+share passages with a licence's text but differ from it, and other sentences that
+mention a licence, are ``unknown``: they compress well when the compressor already
+knows the nearest licence's wording, so they are compressed alone and with every
+licence as a zstandard raw dictionary, and the one that shrinks them most is
+reported with the words that differ.
+
+Defined cases: a NULL text has no statements; a title or notice just before altered
+terms of the same licence belongs to them and confirms nothing; ``-only``,
+``-or-later``, ``+`` and exceptions of SPDX identifiers are left out of the
+licence's name; repeated rows are judged alike.
 """
 
 from __future__ import annotations
 
+import pkgutil
 import re
+from bisect import bisect_left
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -40,12 +46,69 @@ LICENSES = {
     "CC0-1.0": ["CC0 1.0"],
 }
 FRAMES = ("Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.")
+# Other usual wordings. Words in brackets may be missing.
+NOTICES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License", "Apache License v2.0", "Apache License Version 2"],
+    "MIT": ["Licensed under MIT"],
+    "ISC": ["Licensed under ISC"],
+    "BSD-2-Clause": ["2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "MPL-2.0": ["Mozilla Public License [version] 2.0", "Mozilla Public License v. 2.0", "Mozilla Public License v2.0"],
+    "CC-BY-4.0": ["creativecommons.org/licenses/by/4.0"],
+    "CC-BY-SA-4.0": ["creativecommons.org/licenses/by-sa/4.0"],
+    "CC-BY-NC-4.0": ["creativecommons.org/licenses/by-nc/4.0"],
+    "CC0-1.0": ["creativecommons.org/publicdomain/zero/1.0"],
+}
+for _key, _name, _short, _n in (("GPL-2.0", "General", "GPL", 2), ("GPL-3.0", "General", "GPL", 3),
+                                ("LGPL-3.0", "Lesser General", "LGPL", 3), ("AGPL-3.0", "Affero General", "AGPL", 3)):
+    NOTICES[_key] = [f"{name} {v}" for v in (_n, f"{_n}.0", f"v{_n}", f"v{_n}.0") for name in (
+        f"GNU {_name} Public License [as published by the Free Software Foundation] [either] [version]",
+        f"GNU {_short} [version]", f"{_short} [version]")]
+    NOTICES[_key] += [f"{_short}v{_n}", f"version {_n} of the GNU {_name} Public License"]
+# Licences whose whole text is at hand, as heading, terms and what follows them.
+TEXTS = ("Apache-2.0", "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0",
+         "CC-BY-SA-4.0", "CC0-1.0")
+
+# A document without any of these has no statement; it is not looked at further.
+CUES = ("licen", "released under", "cc by", "cc-by", "ccby", "cc0", "cc 0", "cc-0", "all rights reserved", "gpl",
+        "creativecommons", "redistribut", "permission", "warrant")
 MENTION = re.compile(r"(?i)licen[sc]e|released under|\bCC[ -]?(?:BY|0)\b|all rights reserved")
+WORD = re.compile(r"[A-Za-z0-9]+(?:\.[0-9]+)*")
+SAME = {"https": "http", "licence": "license", "licences": "licenses", "licenced": "licensed"}
+SPLIT = {"noninfringement": "non ?infringement", "sublicense": "sub ?license"}
+LEAD = re.compile(r"(?: this \S+ is)? (?:licensed|released|distributed|available) under(?: the| an?)?$")
+AGAIN = re.compile(r" received a copy of the gnu (?:lesser |affero )?general public license ")
+SENTENCE = re.compile(r"\S.*?(?:[.;!?](?=\s)|$)")
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*((?:\(\s?)*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.I)
+SPDX_ID = re.compile(r"(?i)(?:\b(AND|OR|WITH)[ \t]+)?\(*([\w.+-]+)")
+RUN = 5  # words in a row that mark a passage of a licence's terms
+LEAST_SHARE = 0.2  # of a licence's terms; less is a quotation or a notice
+HELD_CHARS = 32 << 20
+GAP = 40  # words between two passages of the same terms, or between a title and its terms
 FOUND = "array<struct<license:string,nearest:string,reduction:double,differences:array<string>,begin:int,end:int>>"
 
 
 def words(text: str) -> list[str]:
-    return re.findall(r"[a-z0-9]+(?:\.[0-9]+)*", text.lower())
+    found = [w.lower() for w in WORD.findall(text)]
+    return [SAME.get(w, w) for w in found]
+
+
+def pattern(template: str) -> tuple[str, re.Pattern]:
+    """The first words of a template and an expression for all of it, over words
+    with a space around each. ``[...]`` may be missing, ``<...>`` is any name."""
+    parts = re.split(r"(\[[^\]]*\]|<[^>]*>)", template)
+    plain = ["".join(" " + w for w in words(p)) for p in parts]
+    out = ""
+    for p, w in zip(parts, plain):
+        w = re.sub("|".join(SPLIT), lambda m: SPLIT[m[0]], re.escape(w).replace("\\ ", " "))
+        out += r"(?: \S+){1,15}?" if p[:1] == "<" else f"(?:{w})?" if p[:1] == "[" else w
+    return next(w for p, w in zip(parts, plain) if w and p[:1] not in "[<"), re.compile(out + "(?= )")
+
+
+def license_text(key: str) -> tuple[str, str]:
+    """The terms of a licence, and its whole text."""
+    text = pkgutil.get_data("gridcast.llm", f"license_texts/{key}.txt").decode()
+    return text.split("\n=====\n")[1], text
 
 
 def differences(name: list[str], block: list[str]) -> list[str]:
@@ -61,8 +124,17 @@ def differences(name: list[str], block: list[str]) -> list[str]:
     return out
 
 
+def text_differences(terms: list[str], block: list[str]) -> list[str]:
+    """Words to take from (-) or add to (+) ``block`` to have all ``terms``."""
+    out: list[str] = []
+    for kind, a, b, c, d in SequenceMatcher(None, block, terms, len(terms) > 1000).get_opcodes():
+        if kind != "equal":
+            out += [f"-{w}" for w in block[a:b]] + [f"+{w}" for w in terms[c:d]]
+    return out
+
+
 class Matcher:
-    """Ranks licences for a block of text; results for repeated blocks are kept."""
+    """Finds the licence statements of a text; what was measured is kept for repeated ones."""
 
     def __init__(self, licenses: dict[str, list[str]], limit: int = 100_000):
         import zstandard as z
@@ -71,44 +143,147 @@ class Matcher:
         make = lambda **more: z.ZstdCompressor(compression_params=z.ZstdCompressionParameters.from_level(
             plain["level"], **{k: v for k, v in plain.items() if k != "level"}), **more)
         self.alone = make()
-        self.known = [(k, names, make(dict_data=z.ZstdCompressionDict(
-            "\n".join(f.format(n) for n in names for f in FRAMES).encode(), dict_type=z.DICT_TYPE_RAWCONTENT)))
-            for k, names in licenses.items()]
-        self.seen: dict[str, dict] = {}
-        self.limit = limit
-
-    def __call__(self, block: str) -> dict:
-        if block not in self.seen:
-            if len(self.seen) >= self.limit:
+        known = lambda text: make(dict_data=z.ZstdCompressionDict(text.encode(), dict_type=z.DICT_TYPE_RAWCONTENT))
+        self.names = licenses
+        self.short = {k: known("\n".join(f.format(n) for n in names for f in FRAMES)) for k, names in licenses.items()}
+        texts = {k: license_text(k) for k in TEXTS if k in licenses}
+        self.long = {k: known(terms) for k, (terms, _) in texts.items()}
+        self.terms = {k: words(terms) for k, (terms, _) in texts.items()}
+        self.wording = {k: f" {' '.join(words(text))} " for k, (_, text) in texts.items()}
+        self.runs = {" ".join(t[i:i + RUN]) for t in self.terms.values() for i in range(len(t) - RUN + 1)}
+        self.templates = [(k, False, *pattern(n)) for k, names in licenses.items() for n in [*names, *NOTICES.get(k, [])]]
+        self.templates += [(k, True, *pattern(terms)) for k, (terms, _) in texts.items()]
+        self.ids = {k.lower(): k for k in licenses}
+        self.seen: dict[tuple, dict] = {}
+        self.limit, self.held = limit, 0
+
+    def __call__(self, text: str | None) -> list[dict]:
+        low = (text or "").lower()
+        if not any(c in low for c in CUES):
+            return []
+        places, have = [m.span() for m in WORD.finditer(text)], words(text)
+        plain, starts, at = f" {' '.join(have)} ", [], 1
+        for w in have:
+            starts.append(at)
+            at += len(w) + 1
+
+        out, covered = [], []
+        for m in SPDX.finditer(text):
+            covered.append(m.span())
+            for one in SPDX_ID.finditer(text, *m.span(1)):
+                if (one[1] or "").upper() != "WITH":
+                    name = one[2].rstrip(".")
+                    key = self.ids.get(re.sub(r"(?i)(?:-only|-or-later|\+)$", "", name).lower())
+                    out.append(self.judge(name, key) | dict(begin=one.start(2), end=one.start(2) + len(name)))
+        confirmed = self.confirmed(plain, starts)
+        if covered:
+            confirmed = [c for c in confirmed if not any(places[c[0]][0] < e and b < places[c[1] - 1][1] for b, e in covered)]
+
+        for a, b, near in self.altered(have, [c[:2] for c in confirmed if c[3]]):
+            begin, end = places[a][0], places[b - 1][1]
+            found = self.judge(text[begin:end], None, whole=True)
+            if len(near) < LEAST_SHARE * len(self.terms[found["nearest"]]):
+                continue
+            out.append(found | dict(begin=begin, end=end))
+            covered.append((begin, end))
+            # Titles of these terms, and names that are part of their wording, confirm nothing.
+            same = lambda c: c[2] == found["nearest"] and a - GAP <= c[1] and c[0] < b
+            for c in [c for c in confirmed if not c[3] and (same(c) or any(c[0] - RUN < h < c[1] for h in near))]:
+                confirmed.remove(c)
+                covered.append((places[c[0]][0], places[c[1] - 1][1]))
+        for a, b, key, whole in confirmed:
+            begin, end = places[a][0], places[b - 1][1]
+            end += text[end:end + 1] == "."
+            out.append(self.judge(text[begin:end], key, whole) | dict(begin=begin, end=end))
+            covered.append((begin, end))
+
+        stated = {s["license"] for s in out} | {s["nearest"] for s in out if s["end"] - s["begin"] > 500}
+        for begin, end in mentions(text, sorted(covered)):
+            rest = f" {' '.join(words(text[begin:end]))} "
+            if covered and (rest.count(" ") < 4 or AGAIN.search(rest) or any(rest in self.wording.get(k, "") for k in stated)):
+                continue  # goes with a statement that was found
+            out.append(self.judge(text[begin:end], None) | dict(begin=begin, end=end))
+        return sorted(out, key=lambda s: (s["begin"], s["end"]))
+
+    def confirmed(self, plain: str, starts: list[int]) -> list[tuple[int, int, str, bool]]:
+        """First and last word, licence and kind of every template that ``plain`` has
+        in full; of overlapping ones the first, then the longest."""
+        found = []
+        for key, whole, first, full in self.templates:
+            if first in plain:
+                for m in full.finditer(plain):
+                    begin = m.start()
+                    lead = None if whole else LEAD.search(plain[max(0, begin - 60):begin])
+                    begin -= len(lead[0]) if lead else 0
+                    found.append((bisect_left(starts, begin + 1), bisect_left(starts, m.end()), key, whole))
+        kept, last = [], 0
+        for one in sorted(found, key=lambda f: (f[0], -f[1])):
+            if one[0] >= last:
+                kept.append(one)
+                last = one[1]
+        return kept
+
+    def altered(self, have: list[str], exact: list[tuple[int, int]]):
+        """Stretches outside ``exact`` that share many passages with licences' terms,
+        with the places of these passages."""
+        group, least = [], LEAST_SHARE * min(map(len, self.terms.values()), default=0)
+        for i in range(len(have) - RUN + 1):
+            if " ".join(have[i:i + RUN]) in self.runs and not any(a - RUN < i < b for a, b in exact):
+                if group and i - group[-1] > GAP + RUN:
+                    if len(group) >= least:
+                        yield group[0], group[-1] + RUN, group
+                    group = []
+                group.append(i)
+        if group and len(group) >= least:
+            yield group[0], group[-1] + RUN, group
+
+    def judge(self, block: str, key: str | None, whole: bool = False) -> dict:
+        """A statement of ``key``, or an unknown one with the nearest licence."""
+        asked = block, key, whole
+        if asked not in self.seen:
+            found = self.measure(*asked)
+            self.held += len(block) + sum(map(len, found["differences"]))
+            if len(self.seen) >= self.limit or self.held > HELD_CHARS:
                 self.seen.clear()
-            self.seen[block] = self.match(block)
-        return self.seen[block]
+                self.held = 0
+            self.seen[asked] = found
+        return self.seen[asked]
 
-    def match(self, block: str) -> dict:
-        data, have = block.encode("utf-8", "replace"), words(block)
+    def measure(self, block: str, key: str | None, whole: bool) -> dict:
+        data, known = block.encode("utf-8", "replace"), self.long if whole else self.short
         size = len(self.alone.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / size, k, names) for k, names, c in self.known),
-                        key=lambda x: (-x[0], x[1]))
-        nearest = None
-        for reduction, k, names in ranked:
-            off = min((differences(words(n), have) for n in names), key=len)
-            nearest = nearest or dict(license="unknown", nearest=k, reduction=reduction, differences=off)
-            if not off:
-                return dict(license=k, nearest=k, reduction=reduction, differences=[])
-        return nearest
-
-
-def blocks(text: str | None):
-    """Runs of lines that mention a licence, with their place in the text."""
-    if not text or not MENTION.search(text):
-        return
-    begin = end = at = 0
+        reduction = {k: 1 - len(c.compress(data)) / size for k, c in known.items() if key in (None, k)}
+        if key:
+            return dict(license=key, nearest=key, reduction=reduction[key], differences=[])
+        nearest, have = min(reduction, key=lambda k: (-reduction[k], k)), words(block)
+        off = text_differences(self.terms[nearest], have) if whole else min(
+            (differences(words(n), have) for n in self.names[nearest]), key=len)
+        return dict(license="unknown", nearest=nearest, reduction=reduction[nearest], differences=off)
+
+
+def mentions(text: str, covered: list[tuple[int, int]]):
+    """Places outside ``covered`` (in order) where sentences mention a licence. A
+    sentence may run over several lines that all do."""
+    begin = end = at = k = 0
     for line in text.split("\n"):
         if MENTION.search(line):
-            begin, end = (begin if end else at), at + len(line)
-        elif end:
-            yield begin, end
-            end = 0
+            for m in SENTENCE.finditer(line):
+                # What is left of the sentence between covered places.
+                a, stop = at + m.start(), at + m.end()
+                while k < len(covered) and covered[k][1] <= a:
+                    k += 1
+                rest, n = [], k
+                while n < len(covered) and covered[n][0] < stop:
+                    rest.append((a, covered[n][0]))
+                    a = max(a, covered[n][1])
+                    n += 1
+                for a, b in [*rest, (a, stop)]:
+                    a += len(text[a:b]) - len(text[a:b].lstrip())
+                    if a < b and MENTION.search(text, a, b):
+                        if end and (text[end - 1] in ".;!?" or text[end:a].strip() or text.count("\n", end, a) != 1):
+                            yield begin, end
+                            end = 0
+                        begin, end = (begin if end else a), b
         at += len(line) + 1
     if end:
         yield begin, end
@@ -124,8 +299,7 @@ def scan_licenses(docs: DataFrame, keys: list[str], text: str = "text",
         match = Matcher(licenses or LICENSES)
         kind = pa.list_(pa.struct([("license", pa.string()), ("nearest", pa.string()), ("reduction", pa.float64()),
                                    ("differences", pa.list_(pa.string())), ("begin", pa.int32()), ("end", pa.int32())]))
-        return lambda texts: [pa.array([[match(t[a:b]) | dict(begin=a, end=b) for a, b in blocks(t)]
-                                        for t in texts], kind)]
+        return lambda texts: [pa.array([match(t) for t in texts], kind)]
 
     found = map_texts(docs, keys, text, f"statements {FOUND}", prepare)
     sure = F.filter("statements", lambda s: s["license"] != "unknown")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.components import connected_components
 from gridcast.llm.decontamination import find_contamination
 from gridcast.llm.language_id import UNKNOWN, predict_languages
-from gridcast.llm.license_scan import scan_licenses
+from gridcast.llm.license_scan import LICENSES, TEXTS, Matcher, license_text, scan_licenses
 from gridcast.llm.quality_rules import score_quality
 from gridcast.llm.shingle_join import near_duplicates
 from gridcast.llm.source_mixing import mix_sources
@@ -147,6 +147,25 @@ def test_licences_are_confirmed_by_wording(spark):
     assert rows[0][1][s.begin:s.end] == "Licensed under the Apache License, Version 2.0."
 
 
+def test_licences_are_known_by_notice_identifier_and_terms():
+    match = Matcher(LICENSES)
+    found = lambda text: {s["license"] for s in match(text)}
+    gpl = """it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+    apache = license_text("Apache-2.0")[1].rpartition("Licensed under the")
+    assert found(gpl) == {"GPL-3.0"} and found("".join(apache[1:])) == {"Apache-2.0"}
+    assert found("// SPDX-License-Identifier: MIT") == {"MIT"}
+    assert found("SPDX-License-Identifier: (GPL-2.0-or-later WITH Some-exception OR ISC)") == {"GPL-2.0", "ISC"}
+    for key in TEXTS:
+        terms = re.sub(r"[\[\]<>]", "", license_text(key)[0])
+        assert found(terms) == {key}
+        # Made-up terms: the licence's own with a few words put in.
+        half = terms.index(" ", len(terms) // 3)
+        altered = f"{LICENSES[key][0]}\n\nCopyright 2020 Somebody\n\n{terms[:half]} except on Sundays{terms[half:]}"
+        assert found(altered) == {"unknown"}
+        assert {"-except", "-on", "-sundays"} <= set(match(altered)[0]["differences"])
+
+
 def test_languages_of_held_out_documents(spark):
     samples = {"en": "the house and that which was there with thing", "de": "der und die nicht eine schule auch für zwischen",
                "fr": "les dans une être avec pour quelle où français"}

@@ -147,6 +147,17 @@ def test_licences_are_confirmed_by_wording(spark):
     assert rows[0][1][s.begin:s.end] == "Licensed under the Apache License, Version 2.0."
 
 
+def test_every_licence_of_a_passage_is_found(spark):
+    mit, apache = "Licensed under the MIT License", "Licensed under the Apache License, Version 2.0."
+    rows = [(1, f"{mit} or the Apache License, Version 2.0."), (2, f"{mit}.\n{apache}"), (3, f"Some words. {mit}. Others follow. {apache} End."),
+            (4, f"{mit}.\nLicensed under the Apache License, Version 1.1.")]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()}
+    places = {i: [t[s.begin:s.end] for s in got[i].statements] for i, t in rows}
+    assert [got[i].licenses for i in range(1, 5)] == [["Apache-2.0", "MIT"]] * 3 + [["MIT"]]
+    assert places[1] == [mit, "Apache License, Version 2.0."] and places[2] == places[3] == [f"{mit}.", apache]
+    assert [s.license for s in got[4].statements] == ["MIT", "unknown"] and places[4][1].endswith("1.1.")
+
+
 def test_licences_are_known_by_notice_identifier_and_terms():
     match = Matcher(LICENSES)
     found = lambda text: {s["license"] for s in match(text)}

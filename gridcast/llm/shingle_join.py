@@ -235,9 +235,8 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", size: int = 5
         pairs = similar_parts(pairs.distinct(), classes, percent)
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         if not pairs.head(1):
-            discard(pairs)
-            if components is not None or k == rounds - 1:
-                break
+            discard(pairs)  # later rounds compare other members
+            continue
         found_now = verify(pairs, docs, size, percent)
         tried = pairs if tried is None else tried.union(pairs)
         links = found_now if links is None else links.union(found_now)

@@ -203,6 +203,19 @@ def test_near_duplicates_equal_brute_force(docs, texts):
         assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_when_a_round_finds_no_pair(spark):
+    # The longest texts, first and last in every shingle's group, hide the link between 1 and 2.
+    base = prose(0, 24)
+    hidden = [base + prose(1, 7), base, base[:-1] + ["changed"], base + prose(2, 7)]
+    other = prose(50, 40)
+    groups = lambda rows: {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string"), "doc_id", n_frequent=0).collect()}
+    assert groups([]) == {}
+    assert groups([prose(k, 30) for k in (60, 61, 62)]) == {0: 0, 1: 1, 2: 2}
+    assert groups(hidden) == {0: 0, 1: 1, 2: 1, 3: 3}
+    assert groups([*hidden, other, other[:-1] + ["changed"]]) == {0: 0, 1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (1, 0)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

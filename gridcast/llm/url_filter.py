@@ -4,8 +4,9 @@ Rules give a host (with all its subdomains) and the start of a path; the longest
 that fits decides. For other pages the link graph decides per host: trust
 spreads along links from hosts that rules mostly allow (personalised PageRank),
 distrust spreads against the links from hosts that rules mostly block, because a
-host that links to bad ones is suspect, and hosts with more distrust than trust
-are blocked.
+host that links to bad ones is suspect. Hosts with more distrust than trust are
+blocked if enough of their links to other hosts lead to bad ones, directly or over
+further hosts; a few bad links among many do not block a host.
 
 Everything is DataFrame expressions. Links are summed up by pair of hosts before
 the first iteration, so that their number follows the web's hosts, not its pages.
@@ -90,10 +91,12 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: in
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, keys: list[str], url: str = "url", html: str = "html",
-               damping: float = 0.85, rounds: int = 20, min_distrust: float = 0.5) -> DataFrame:
+               damping: float = 0.85, rounds: int = 20, min_distrust: float = 0.5,
+               min_bad_links: float = 0.1) -> DataFrame:
     """``keys`` of every page with ``host``, ``path``, ``rule``, ``verdict``
     (``allow`` or ``block``) and its host's ``trust`` and ``distrust``. Without a
-    rule, a host is blocked whose distrust is more than ``min_distrust`` of both."""
+    rule, a host is blocked whose distrust is more than ``min_distrust`` of both, and
+    that leads to bad hosts as much as if ``min_bad_links`` of its links went to one."""
     parsed = pages.select(*keys, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     hosts = materialize(parsed.filter("host <> ''").groupBy("host").agg(F.count("*").alias("n")))
     by_host = materialize(rules_by_host(hosts, rules))
@@ -111,12 +114,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keys: list[str], url: str = "
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "n"))
     out = both.groupBy("kind", "source").agg(F.sum("n").alias("all"))
     parts = materialize(both.join(out, ["kind", "source"]).select("kind", "source", "target", (F.col("n") / F.col("all")).alias("part")))
-    scores = spread(parts, seeds, damping, rounds)
+    # The same distrust, but a host takes it on by the share of its own links that lead there.
+    away = links.filter("source <> target")
+    leads = away.join(away.groupBy("source").agg(F.sum("n").alias("all")), "source").select(
+        F.lit("exposure").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), (F.col("n") / F.col("all")).alias("part"))
+    bad = seeds.filter("kind = 'distrust'")
+    n_bad = bad.agg(F.sum("seed")).first()[0] or 0.0
+    scores = spread(parts.unionByName(leads), seeds.unionByName(bad.withColumn("kind", F.lit("exposure"))), damping, rounds)
     discard(links, parts, hosts)
     standing = scores.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k)
-                                            for k in ("trust", "distrust")])
+                                            for k in ("trust", "distrust", "exposure")])
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
-    by_links = F.when(distrust > min_distrust * (trust + distrust), "block").otherwise("allow")
+    # One step to a bad host has a weight of damping * (1 - damping).
+    exposed = F.col("exposure") * n_bad >= min_bad_links * damping * (1 - damping)
+    by_links = F.when((distrust > min_distrust * (trust + distrust)) & exposed, "block").otherwise("allow")
     return judged.join(standing, "host", "left").select(
         *keys, "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce(F.col("fit.verdict"), by_links).alias("verdict"), trust.alias("trust"), distrust.alias("distrust"))

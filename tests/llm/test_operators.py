@@ -233,3 +233,13 @@ def test_rules_and_links_judge_urls(spark):
         ("sub.bad.example", "/a", "bad.example/", "block"), ("bad.example", "/ok/x", "bad.example/ok/", "allow"),
         ("", "", None, "allow"), ("", "", None, "allow"), ("farm.test", "/", None, "block"), ("nice.test", "", None, "allow"),
         ("good.example", "/", "good.example/", "allow"), ("alone.test", "/", None, "allow")]
+
+
+def test_one_bad_link_among_many_blocks_no_host(spark):
+    link = lambda host, n=1: f'<a href="https://{host}/">go</a>' * n
+    pages = [(1, "http://bad.example/", None), (2, "http://clean.test/", link("bad.example") + link("other.test", 99)),
+             (3, "http://fan.test/", link("clean.test", 5)), (4, "http://farm.test/", link("bad.example", 3) + link("other.test", 2)),
+             (5, "http://other.test/", None)]
+    rules = rules_table(spark, ["bad.example/"], [])
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules, ["page_id"]).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "allow"}

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from gridcast.llm.decontamination import find_contamination
 from gridcast.llm.language_id import predict_languages
 from gridcast.llm.license_scan import scan_licenses
+from gridcast.llm.middle_fill import rearranged, round_trip
+from gridcast.llm.piece_codec import encode_pieces
 from gridcast.llm.quality_rules import score_quality
 from gridcast.llm.shingle_join import near_duplicates
 from gridcast.llm.source_mixing import mix_sources
@@ -82,3 +84,21 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as packed token files, described as read back."""
     return pack_documents(read_table(spark, data_dir, "documents"), "doc_id", tokenizer("word_bpe_49k.json"), END_ID)
+
+
+def middle_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, or left plain, and
+    restored again. A document's id decides its cuts and form."""
+    seed = F.sha2(F.concat(F.lit("42:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+    dice = F.struct(*[F.conv(F.substring(seed, 1 + 8 * k, 8), 16, 10).cast("long").alias(name)
+                      for k, name in enumerate(("first", "second", "form", "order"))])
+    pieces = rearranged(read_table(spark, data_dir, "documents"), ["doc_id"], dice)
+    return round_trip(pieces).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                                     "restored_sha256", "text_sha256")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and what they decode to, as digests."""
+    coded = encode_pieces(read_table(spark, data_dir, "documents"), ["doc_id"], tokenizer("piece_bpe_32k.model"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

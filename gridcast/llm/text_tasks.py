@@ -31,6 +31,17 @@ def map_texts(docs: DataFrame, keys: list[str], text: str, added: str,
     """``keys`` of every row with the columns ``added`` (DDL), which a function
     of a list of texts returns. ``prepare`` makes that function once in each
     task. A NULL text is passed as None. Rows stay where they lie: no shuffle."""
+    def from_arrow():
+        of = prepare()
+        return lambda texts: of(texts.to_pylist())
+
+    return map_arrow_texts(docs, keys, text, added, from_arrow)
+
+
+def map_arrow_texts(docs: DataFrame, keys: list[str], text: str, added: str,
+                    prepare: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+    """As ``map_texts``, for a function of an Arrow array of texts or of structs
+    that have the text as their first field."""
     narrow = docs.select(*keys, F.col(text).alias("_text"))
     new = _parse_datatype_string(added)
     schema = StructType([*narrow.schema.fields[:-1], *new.fields])
@@ -39,8 +50,9 @@ def map_texts(docs: DataFrame, keys: list[str], text: str, added: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = prepare()
         for whole in batches:
-            for batch in slices(whole, whole.column(whole.num_columns - 1)):
+            texts = whole.column(whole.num_columns - 1)
+            for batch in slices(whole, texts.flatten()[0] if pa.types.is_struct(texts.type) else texts):
                 *kept, texts = batch.columns
-                yield pa.RecordBatch.from_arrays([*kept, *of(texts.to_pylist())], names)
+                yield pa.RecordBatch.from_arrays([*kept, *of(texts)], names)
 
     return narrow.mapInArrow(run, schema)

@@ -15,6 +15,7 @@ from gridcast.llm.piece_codec import encode_pieces
 from gridcast.llm.quality_rules import score_quality
 from gridcast.llm.shingle_join import near_duplicates
 from gridcast.llm.source_mixing import mix_sources
+from gridcast.llm.token_alignment import align_tokens, score_links
 from gridcast.llm.token_counts import count_tokens
 from gridcast.llm.token_files import pack_documents
 from gridcast.llm.url_filter import judge_urls, rules_table
@@ -102,3 +103,13 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = encode_pieces(read_table(spark, data_dir, "documents"), ["doc_id"], tokenizer("piece_bpe_32k.model"))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of two tokenizers with the same text in every document, and how common
+    these pairs are in the corpus."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), ["doc_id"], tokenizer("byte_bpe_50k.json"),
+                           tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")

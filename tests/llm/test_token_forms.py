@@ -4,6 +4,7 @@ small made-up rows with NULLs, empty, long and repeated texts, marks and odd sig
 import hashlib
 import os
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.middle_fill import PIECE_UNITS, joined, rearranged, restored, round_trip
 from gridcast.llm.piece_codec import encode_pieces
+from gridcast.llm.token_alignment import align_tokens, score_links
 
 SCHEMA = "doc_id long, text string, n long, document string"
 TEXTS = [None, "", " ", "one", "  two words\n", "a <P> mark", "é　ü x\x00y", "▁ sign▁s", "漢字 かな \U0001f600", "a    b  \t c",
@@ -62,3 +64,45 @@ def test_piece_ids_equal_the_library(docs):
         ids = model.encode(text, add_bos=True, add_eos=True)
         assert np.frombuffer(r["ids"], "<u4").tolist() == ids and r.decoded == model.decode(ids)
     assert encode_pieces(docs.limit(0), ["doc_id"], file).count() == 0
+
+
+def test_alignment_equals_brute_force(docs):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    one, other = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
+    one.encode_special_tokens = True
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    signs = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in visible)}
+
+    def tokens(text):
+        a = [(i, bytes(signs[c] for c in one.id_to_token(i))) for i in one.encode(" " + text, add_special_tokens=False).ids]
+        b = [(i, bytes([int(p[3:5], 16)]) if other.is_byte(i) else p.replace("▁", " ").encode())
+             for i, p in ((i, other.id_to_piece(i)) for i in other.encode(text))]
+        same = text and b"".join(t for _, t in a) == b"".join(t for _, t in b) == b" " + text.encode()
+        return (a, b) if same else ([], [])
+
+    rows = [(r.doc_id, r.text or "") for r in docs.collect()]
+    links, written = [], []
+    for _, text in rows:
+        sides = tokens(text)
+        ends = [np.cumsum([len(t) for _, t in s]).tolist() for s in sides]
+        cuts = sorted(set(ends[0]) & set(ends[1]))
+        groups, after = [[[], []] for _ in cuts], {cut: n for n, cut in enumerate(cuts, 1)}
+        for side in (0, 1):
+            n = 0
+            for (i, _), end in zip(sides[side], ends[side]):
+                groups[n][side].append(i)
+                n = after.get(end, n)
+        links.append(Counter((a, b) for x, y in groups for a in x for b in y))
+        written.append((len(sides[0]), len(sides[1]), len(groups), ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)))
+    held = Counter(p for of in links for p in of)
+    best = defaultdict(int)
+    for (a, _), n in held.items():
+        best[a] = max(best[a], n)
+    want = [(k, *w[:3], sum(of.values()), w[3], sum(n for p, n in of.items() if held[p] == best[p[0]]),
+             sum(n * held[p] for p, n in of.items())) for (k, _), of, w in zip(rows, links, written)]
+    got = score_links(align_tokens(docs, ["doc_id"], *files)).drop("n_overlaps").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    assert score_links(align_tokens(docs.limit(0), ["doc_id"], *files)).count() == 0

@@ -22,10 +22,8 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +35,8 @@ from pyspark.sql.types import StructField, StructType
 from gridcast.llm.shared_files import file_system
 from gridcast.llm.text_tasks import slices
 from gridcast.llm.token_counts import load_tokenizer
-from gridcast.session import materialize, scratch_path
+from gridcast.llm.word_table import WordTable
+from gridcast.session import scratch_path
 
 MAGIC = b"PACKIDS1"
 BLOCK_IDS = 1 << 17
@@ -72,88 +71,73 @@ def unpack(data: bytes, bits: int, n: int) -> np.ndarray:
     return out.reshape(-1)[:n]
 
 
-class WordIds:
-    """Ids of a text from the ids of its words, each encoded once.
-
-    Holds for tokenizers that drop white space and never join over it. Most of the
-    time goes into rare words, so where a tokenizer ignores case and cuts off a
-    full stop or comma, a word takes its ids from its plain form."""
-
-    def __init__(self, tokenizer, limit: int = 600_000):
-        self.tokenizer, self.limit = tokenizer, limit
-        ids = lambda t: tokenizer.encode(t, add_special_tokens=False).ids
-        self.folds = ids("Word") == ids("word")
-        self.cuts = tuple(c.encode() for c in ".," if ids("word" + c) == ids("word") + ids(c))
-        self.clear()
-
-    def clear(self) -> None:
-        self.code: dict[bytes, int] = {}
-        self.flat, self.starts = array("I"), array("q", [0])
-
-    def plain(self, word: bytes) -> bytes:
-        """A form of ``word`` with the same ids, but for a last stop or comma."""
-        if b"<" in word:  # special tokens are told apart by case
-            return word
-        if self.folds:
-            word = word.lower()
-        return word[:-1] if word.endswith(self.cuts) and word[-2:-1].isalpha() else word
-
-    def add(self, word: bytes, ids) -> None:
-        self.code[word] = len(self.code)
-        self.flat.extend(ids)
-        self.starts.append(len(self.flat))
-
-    def of(self, word: bytes):
-        k = self.code[word]
-        return self.flat[self.starts[k]:self.starts[k + 1]]
-
-    def codes(self, words: list[bytes]) -> np.ndarray:
-        """Places of ``words`` in the table, -1 for those that it lacks."""
-        return np.fromiter(map(self.code.get, words, repeat(-1)), np.int64, len(words))
-
-    def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts``, each followed by ``end_id``, and their number by text."""
-        words = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        flat_words = list(chain.from_iterable(words))
-        codes = self.codes(flat_words)
-        unknown = np.flatnonzero(codes < 0).tolist()
-        distinct = {flat_words[i] for i in unknown}
-        if len(self.code) + len(distinct) > self.limit:
-            self.clear()
-            unknown, distinct = range(len(codes)), set(flat_words)
-        new = {w: self.plain(w) for w in distinct}
-        forms = [w for w in {*new.values(), *self.cuts} if w not in self.code]
-        for w, e in zip(forms, self.tokenizer.encode_batch_fast([w.decode() for w in forms], add_special_tokens=False)):
-            self.add(w, e.ids)
-        for w, form in new.items():
-            if w not in self.code:
-                self.add(w, self.of(form) + (self.of(w[-1:]) if len(form) < len(w) else array("I")))
-        codes[unknown] = self.codes([flat_words[i] for i in unknown])
-        # The code past the last word's stands for the end of a text.
-        end = len(self.code)
-        codes = np.insert(codes, np.cumsum([len(ws) for ws in words], dtype=np.int64), end)
-        starts = np.append(np.array(self.starts), len(self.flat) + 1)
-        flat = np.append(np.array(self.flat, np.uint32), np.uint32(end_id))
-        lengths = np.diff(starts)[codes]
-        stops = np.cumsum(lengths)
-        ids = flat[np.arange(stops[-1] if len(stops) else 0) + np.repeat(starts[codes] - stops + lengths, lengths)]
-        last = np.flatnonzero(codes == end)
-        return ids, np.diff(stops[last], prepend=0)
+# A sign that texts hardly have, and that no token joins to another over a space.
+BETWEEN = "\x01"
+WORDS_AT_ONCE = 200
+
+
+class BulkEncoder:
+    """Ids of many words at a time, for tokenizers that drop white space, never join
+    over it and mark the tokens that end a word.
+
+    Words of plain letters follow each other, as each has one such token. Others may
+    have several, so that a sign with one id stands between them."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = load_tokenizer(definition)
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for entry, i in self.tokenizer.get_vocab().items() if entry.endswith(suffix)]] = True
+        self.between = self.ids(BETWEEN)[0]
+
+    def ids(self, word: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
+
+    def joined(self, words: list[str], sign: str) -> list[bytes]:
+        parts = [words[k:k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
+        out = []
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast([sign.join(p) for p in parts], add_special_tokens=False)):
+            flat = np.array(found.ids, np.uint32)
+            if sign == " ":
+                stops = np.flatnonzero(self.ends[flat]) + 1
+                starts = np.append(0, stops[:-1])
+            else:
+                at = np.flatnonzero(flat == self.between)
+                starts, stops = np.append(0, at + 1), np.append(at, len(flat))
+            data = flat.tobytes()
+            if len(stops) == len(part):
+                out += [data[a:b] for a, b in zip((4 * starts).tolist(), (4 * stops).tolist())]
+            else:  # a word has the sign itself
+                out += [self.ids(w).tobytes() for w in part]
+        return out
+
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        plain = [w.strip().isalpha() for w in words]
+        texts = [w.decode("utf-8", "replace") for w in words]
+        letters = iter(self.joined([t for t, p in zip(texts, plain) if p], " "))
+        others = iter(self.joined([t for t, p in zip(texts, plain) if not p], f" {BETWEEN} "))
+        return [next(letters if p else others) for p in plain]
 
 
 @lru_cache(maxsize=1)
-def word_ids(definition: str) -> WordIds:
+def word_ids(definition: str) -> WordTable:
     """One table for all tasks that a Python worker runs."""
-    return WordIds(load_tokenizer(definition))
+    return WordTable(BulkEncoder(definition))
+
+
+def ended_ids(words: WordTable, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``texts``, each followed by ``end_id``, and their number by text."""
+    ids, counts = words.ids(texts, b" \t\n\v\f\r")
+    return np.insert(ids, np.cumsum(counts), np.uint32(end_id)), counts + 1
 
 
 def write_token_files(docs: DataFrame, key: str, folder: str, tokenizer_file: str, end_id: int,
                       text: str = "text") -> DataFrame:
     """Encode ``docs`` in ascending order of ``key`` into files under ``folder``.
 
-    Returns the manifest: ``part`` (files in order), ``path``, ``n_docs`` and
-    ``n_ids``. A task that runs again writes a new file; only the files in the
-    manifest count."""
+    Returns the manifest, which is stored beside the files as ``manifest``: ``part``
+    (files in order), ``path``, ``n_docs`` and ``n_ids``. A task that runs again writes a
+    new file; only the files in the manifest count."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     bits = bits_for(max(load_tokenizer(definition).get_vocab_size(), end_id + 1))
@@ -168,7 +152,7 @@ def write_token_files(docs: DataFrame, key: str, folder: str, tokenizer_file: st
                     store.create_dir(root, recursive=True)
                     path = f"{root}/{uuid.uuid4().hex}.ids"
                     out = store.open_output_stream(path)
-                ids, counts = words.encode(batch.column(1).to_pylist(), end_id)
+                ids, counts = ended_ids(words, batch.column(1), end_id)
                 tables.append(pa.table({"key": batch.column(0), "n_tokens": pa.array(counts, pa.int64())}))
                 n_ids += len(ids)
                 rest = np.concatenate((rest, ids))
@@ -193,7 +177,8 @@ def write_token_files(docs: DataFrame, key: str, folder: str, tokenizer_file: st
     ordered = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
                .repartitionByRange(F.col("key"), F.xxhash64("text"))
                .sortWithinPartitions(F.col("key"), F.xxhash64("text")))
-    return materialize(ordered.mapInArrow(run, "part long, path string, n_docs long, n_ids long"))
+    ordered.mapInArrow(run, "part long, path string, n_docs long, n_ids long").write.parquet(f"{folder}/manifest")
+    return docs.sparkSession.read.parquet(f"{folder}/manifest")
 
 
 def read_footer(source) -> tuple[pa.Table, dict]:
@@ -257,8 +242,8 @@ def read_token_files(manifest: DataFrame, folder: str, key: StructField,
 def pack_documents(docs: DataFrame, key: str, tokenizer_file: str, end_id: int, text: str = "text",
                    folder: str | None = None) -> DataFrame:
     """Write ``docs`` as token files, then read the files back: one row for each
-    document, as ``read_token_files`` gives it. Without ``folder`` the files are
-    kept in shared scratch storage until the process ends."""
+    document, as ``read_token_files`` gives it. ``folder`` must be new; without it the
+    files are kept in shared scratch storage until the process ends."""
     folder = folder or scratch_path(docs.sparkSession, "tokens")
     manifest = write_token_files(docs, key, folder, tokenizer_file, end_id, text)
     return read_token_files(manifest, folder, docs.schema[key])

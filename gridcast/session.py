@@ -101,6 +101,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def scratch_folders() -> set[str]:
+    """Tables and folders of this process that nobody discarded yet."""
+    return set(_scratch)
+
+
 def discard(*stored: DataFrame | str) -> None:
     """Remove tables or folders made by ``materialize`` or ``scratch_path`` in
     this process; anything else is left alone."""

@@ -11,8 +11,8 @@ word has one last piece, and the whole encoding follows from these alone:
 3. The ids are read backwards, from the last piece of the whole word.
 
 Whether two pieces are compatible is tested once and remembered. A sign without a
-piece becomes the ids of its bytes and joins nothing. Words are encoded once per
-table (``word_table``), since no piece has a space after its first other sign.
+piece becomes the ids of its bytes and joins nothing. Texts are cut where no piece has
+the signs on both sides, and each distinct word is encoded once per table (``word_table``).
 
 Defined cases: a NULL or empty text has the begin and end id alone; texts of any
 length are encoded whole; repeated rows are encoded alike; an empty table gives an
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridcast.llm.text_tasks import map_arrow_texts
-from gridcast.llm.word_table import SPACE_SIGN, WordTable
+from gridcast.llm.word_table import SPACE_SIGN, WordTable, add_neighbours, between_neighbours
 
 SPACE = SPACE_SIGN.decode()
 
@@ -105,8 +105,14 @@ def load_codec(definition: bytes):
 
     model = SentencePieceProcessor(model_proto=definition)
     encoder = PrefixEncoder(model)
+    joined = np.zeros((256, 256), bool)
+    for piece in encoder.id:
+        add_neighbours(joined, piece.encode())
+        add_neighbours(joined, piece.replace(SPACE, " ").encode())
+    # A text may have the sign for a space beside a space.
+    joined[0x20, SPACE_SIGN[0]] = joined[SPACE_SIGN[-1], 0x20] = True
     return model, WordTable(lambda words: [
-        encoder.encode(w.decode("utf-8", "replace").replace(" ", SPACE)).tobytes() for w in words])
+        encoder.encode(w.decode("utf-8", "replace").replace(" ", SPACE)).tobytes() for w in words], between_neighbours(joined))
 
 
 def encode_pieces(docs: DataFrame, keys: list[str], model_file: str, text: str = "text") -> DataFrame:
@@ -124,7 +130,7 @@ def encode_pieces(docs: DataFrame, keys: list[str], model_file: str, text: str =
         def run(texts: pa.Array) -> list[pa.Array]:
             given = texts.fill_null("")
             spaced = pa.array([" " + t if t else "" for t in given.to_pylist()], pa.string())
-            flat, counts = words.ids(spaced, b" ")
+            flat, counts = words.ids(spaced)
             stops = np.cumsum(counts)
             edges = np.stack([stops - counts, stops], 1).ravel()
             flat = np.insert(flat, edges, np.tile(np.array([model.bos_id(), model.eos_id()], np.uint32), len(counts)))

@@ -39,9 +39,9 @@ def map_texts(docs: DataFrame, keys: list[str], text: str, added: str,
 
 
 def map_arrow_texts(docs: DataFrame, keys: list[str], text: str, added: str,
-                    prepare: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+                    prepare: Callable[[], Callable[[pa.Array], list[pa.Array]]], size: int = SLICE_BYTES) -> DataFrame:
     """As ``map_texts``, for a function of an Arrow array of texts or of structs
-    that have the text as their first field."""
+    that have the text as their first field, about ``size`` bytes of text at a time."""
     narrow = docs.select(*keys, F.col(text).alias("_text"))
     new = _parse_datatype_string(added)
     schema = StructType([*narrow.schema.fields[:-1], *new.fields])
@@ -51,7 +51,7 @@ def map_arrow_texts(docs: DataFrame, keys: list[str], text: str, added: str,
         of = prepare()
         for whole in batches:
             texts = whole.column(whole.num_columns - 1)
-            for batch in slices(whole, texts.flatten()[0] if pa.types.is_struct(texts.type) else texts):
+            for batch in slices(whole, texts.flatten()[0] if pa.types.is_struct(texts.type) else texts, size):
                 *kept, texts = batch.columns
                 yield pa.RecordBatch.from_arrays([*kept, *of(texts)], names)
 

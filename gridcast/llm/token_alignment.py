@@ -19,7 +19,9 @@ empty table; columns besides ``keys`` and ``text`` are left out, whatever their
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.text_tasks import map_arrow_texts
-from gridcast.llm.word_table import SPACE_SIGN
+from gridcast.llm.word_table import SPACE_SIGN, WordTable, byte_set, spread
 from gridcast.session import materialize
 
 # How byte-level BPE cuts text before it merges.
@@ -58,8 +60,8 @@ class ByteLevelSide:
         for entry, i in ranks.items():
             self.bytes[i] = entry
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [self.encoding.encode_to_numpy(" " + t, disallowed_special=()) for t in texts]
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [self.encoding.encode_ordinary(" " + t) for t in texts]
 
 
 class PieceSide:
@@ -72,13 +74,57 @@ class PieceSide:
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.encode().replace(SPACE_SIGN, b" ")
                       for i, p in ((i, self.model.id_to_piece(i)) for i in range(self.model.get_piece_size()))]
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.uint32) for ids in self.model.encode(texts, num_threads=1)]
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
+
+
+def spaced_words(raw: np.ndarray) -> np.ndarray:
+    """Starts of words at single spaces, over which neither side joins text: not after
+    another space or its SentencePiece sign, nor before white space or signs that may be."""
+    open_ended = byte_set(b" \t\n\v\f\r\xc2\xe1\xe2\xe3")
+    start = raw == 0x20
+    start[1:] &= (raw[:-1] != 0x20) & (raw[:-1] != SPACE_SIGN[-1])
+    start[:-1] &= ~open_ended[raw[1:]]
+    return start
 
 
 @lru_cache(maxsize=1)
-def load_sides(byte_level: str, pieces: bytes) -> tuple[ByteLevelSide, PieceSide]:
-    return ByteLevelSide(byte_level), PieceSide(pieces)
+def load_sides(byte_level: str, pieces: bytes) -> tuple[list, WordTable]:
+    """Both sides, and a table of words with the number of side a's ids, these, and side
+    b's. A word that a side changes has none."""
+    sides = [ByteLevelSide(byte_level), PieceSide(pieces)]
+
+    def same(words: list[bytes], ids: list[list[list[int]]]) -> bool:
+        text = b"".join(words)
+        return all(b"".join(map(side.bytes.__getitem__, chain.from_iterable(x))) == text for side, x in zip(sides, ids))
+
+    def encode(words: list[bytes]) -> list[bytes]:
+        texts = [w[1:].decode() for w in words]  # both sides put the space back
+        a, b = ids = [side.ids(texts) for side in sides]
+        if not same(words, ids):
+            for k, word in enumerate(words):
+                if not same([word], [a[k:k + 1], b[k:k + 1]]):
+                    a[k] = b[k] = []
+        return [array("I", [len(x), *x, *y]).tobytes() for x, y in zip(a, b)]
+
+    return sides, WordTable(encode, spaced_words, limit=150_000)
+
+
+def encode_both(table: WordTable, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each side all ids of ``texts`` and the number of the text that each is from.
+    Texts with a word that a side changes have none."""
+    flat, sizes, codes, n_words = table.entries(pa.array([" " + t if t else "" for t in texts], pa.string()))
+    text = np.repeat(np.arange(len(texts)), n_words)
+    changed = np.zeros(len(texts), bool)
+    changed[text[sizes[codes] == 1]] = True
+    codes, text = codes[~changed[text]], text[~changed[text]]
+    first = np.cumsum(sizes) - sizes
+    n_a = flat[first].astype(np.int64)
+    place, last_a = np.arange(len(flat)) - np.repeat(first, sizes), np.repeat(n_a, sizes)
+    out = []
+    for chosen, n in (((place > 0) & (place <= last_a), n_a), (place > last_a, sizes - 1 - n_a)):
+        out.append((spread(flat[chosen], n, codes)[0].astype(np.int64), np.repeat(text, n[codes])))
+    return out
 
 
 def covering(starts: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -91,9 +137,8 @@ def covering(starts: np.ndarray, others: np.ndarray) -> np.ndarray:
 class Aligned:
     """The tokens ``a`` and ``b`` of some documents, with document and group of each."""
 
-    def __init__(self, sides, ids: list[list[np.ndarray]]):
-        self.ids = [np.concatenate([*side, np.empty(0, np.uint32)]).astype(np.int64) for side in ids]
-        self.document = [np.repeat(np.arange(len(side)), [len(x) for x in side]) for side in ids]
+    def __init__(self, sides: list, encoded: list[tuple[np.ndarray, np.ndarray]]):
+        self.ids, self.document = zip(*encoded)
         sizes = [np.array([len(e) for e in side.bytes])[x] for side, x in zip(sides, self.ids)]
         # Bytes are counted on from document to document, which keys them by document.
         starts = [np.cumsum(s) - s for s in sizes]
@@ -148,16 +193,10 @@ def align_tokens(docs: DataFrame, keys: list[str], byte_level_file: str, piece_f
         definitions = f.read(), g.read()
 
     def prepare():
-        sides = load_sides(*definitions)
+        sides, table = load_sides(*definitions)
 
         def run(texts: pa.Array) -> list[pa.Array]:
-            given = [t or "" for t in texts.to_pylist()]
-            ids = [side.ids(given) for side in sides]
-            for k, t in enumerate(given):
-                raw = b" " + t.encode()
-                if not t or any(b"".join(map(side.bytes.__getitem__, x[k].tolist())) != raw for side, x in zip(sides, ids)):
-                    ids[0][k] = ids[1][k] = np.empty(0, np.uint32)
-            n, found = len(given), Aligned(sides, ids)
+            n, found = len(texts), Aligned(sides, encode_both(table, texts.to_pylist()))
             count = lambda documents, weights=None: pa.array(np.bincount(documents, weights, n).astype(np.int64))
             document, a, b, times = found.links()
             pairs = pa.StructArray.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(times)], ["a", "b", "times"])
@@ -170,7 +209,7 @@ def align_tokens(docs: DataFrame, keys: list[str], byte_level_file: str, piece_f
 
     added = ("n_a long, n_b long, n_groups long, n_links long, n_overlaps long, groups string, "
              "pairs array<struct<a:int,b:int,times:long>>")
-    return map_arrow_texts(docs, keys, text, added, prepare)
+    return map_arrow_texts(docs, keys, text, added, prepare, size=1 << 20)
 
 
 def score_links(aligned: DataFrame) -> DataFrame:

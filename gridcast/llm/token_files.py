@@ -35,7 +35,7 @@ from pyspark.sql.types import StructField, StructType
 from gridcast.llm.shared_files import file_system
 from gridcast.llm.text_tasks import slices
 from gridcast.llm.token_counts import load_tokenizer
-from gridcast.llm.word_table import WordTable
+from gridcast.llm.word_table import WordTable, add_neighbours, between_neighbours, byte_set
 from gridcast.session import scratch_path
 
 MAGIC = b"PACKIDS1"
@@ -74,18 +74,36 @@ def unpack(data: bytes, bits: int, n: int) -> np.ndarray:
 # A sign that texts hardly have, and that no token joins to another over a space.
 BETWEEN = "\x01"
 WORDS_AT_ONCE = 200
+WHITE = b" \t\n\v\f\r"
+
+
+def word_neighbours(special: list[str]) -> np.ndarray:
+    """Bytes that may stand in one token, for tokenizers that drop white space and cut
+    text into runs of letters, digits and runs of other signs, but keep ``'s`` and the like
+    together. Signs beyond ASCII may join any but white space."""
+    code = np.arange(256)
+    white, digit, high = byte_set(WHITE), byte_set(b"0123456789"), code >= 128
+    letter = byte_set(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    sign = ~(white | digit | high | letter)
+    joined = np.zeros((256, 256), bool)
+    for first, second in ((letter, letter), (sign, sign), (byte_set(b"'"), letter), (high, ~white), (~white, high), (white, code >= 0)):
+        joined |= first[:, None] & second
+    for token in special:
+        add_neighbours(joined, token.encode())
+    return joined
 
 
 class BulkEncoder:
-    """Ids of many words at a time, for tokenizers that drop white space, never join
-    over it and mark the tokens that end a word.
+    """Ids of many words at a time, for tokenizers as in ``word_neighbours`` that mark
+    the tokens that end a word.
 
     Words of plain letters follow each other, as each has one such token. Others may
     have several, so that a sign with one id stands between them."""
 
     def __init__(self, definition: str):
-        self.tokenizer = load_tokenizer(definition)
-        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        self.tokenizer, model = load_tokenizer(definition), json.loads(definition)
+        suffix = model["model"]["end_of_word_suffix"]
+        self.special = [t["content"] for t in model.get("added_tokens", [])]
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for entry, i in self.tokenizer.get_vocab().items() if entry.endswith(suffix)]] = True
         self.between = self.ids(BETWEEN)[0]
@@ -122,12 +140,13 @@ class BulkEncoder:
 @lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordTable:
     """One table for all tasks that a Python worker runs."""
-    return WordTable(BulkEncoder(definition))
+    encoder = BulkEncoder(definition)
+    return WordTable(encoder, between_neighbours(word_neighbours(encoder.special)))
 
 
 def ended_ids(words: WordTable, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """All ids of ``texts``, each followed by ``end_id``, and their number by text."""
-    ids, counts = words.ids(texts, b" \t\n\v\f\r")
+    ids, counts = words.ids(texts)
     return np.insert(ids, np.cumsum(counts), np.uint32(end_id)), counts + 1
 
 

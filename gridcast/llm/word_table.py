@@ -18,37 +18,53 @@ def byte_set(signs: bytes) -> np.ndarray:
     return found
 
 
-def cut_words(texts: pa.Array, white: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all ``texts`` in order, and how many each text has.
+def add_neighbours(joined: np.ndarray, entry: bytes) -> None:
+    """Let a table of byte pairs (256 x 256) know the neighbours in a vocabulary's entry."""
+    codes = np.frombuffer(entry, np.uint8)
+    joined[codes[:-1], codes[1:]] = True
 
-    A word starts at a sign of ``white`` that follows another sign, so that it
-    holds the white space before it. NULL counts as empty."""
+
+def between_neighbours(joined: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Starts of words in bytes of text: signs that no token holds together with the one
+    before. ``joined`` tells for the last byte of a sign and the first of the next whether
+    any token may have both."""
+    # Bytes 0x80 to 0xBF go on with a sign.
+    apart = (~joined & ((np.arange(256) & 0xC0) != 0x80)).ravel()
+    return lambda raw: np.append(False, apart[raw[:-1].astype(np.uint16) << 8 | raw[1:]])
+
+
+def cut_words(texts: pa.Array, starts: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all ``texts`` in order, and how many each text has. ``starts`` marks
+    the bytes at which words start; so does every text. NULL counts as empty."""
     texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_binary()), pa.array([b""], pa.large_binary())])
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[:len(texts)]
     raw = np.frombuffer(data, np.uint8)[:ends[-1]] if data else np.empty(0, np.uint8)
-    is_white = byte_set(white)[raw]
-    cuts = np.flatnonzero(is_white[1:] & ~is_white[:-1]) + 1
-    sign = np.frombuffer(SPACE_SIGN, np.uint8)
-    after_sign = (cuts >= 3) & (raw[cuts - 1] == sign[2])
-    after_sign[after_sign] = (raw[cuts[after_sign] - 2] == sign[1]) & (raw[cuts[after_sign] - 3] == sign[0])
-    start = np.zeros(len(raw) + 1, bool)
-    start[cuts[~after_sign]] = True
+    start = np.append(starts(raw), True) if len(raw) else np.ones(1, bool)
     start[ends] = True
     edges = np.flatnonzero(start)
     words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), data])
     return words.dictionary_encode(), np.diff(np.searchsorted(edges, ends))
 
 
+def spread(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``flat``, of ``sizes`` each, in the order of ``codes``, and where each ends."""
+    lengths = sizes[codes]
+    stops = np.cumsum(lengths)
+    first = (np.cumsum(sizes) - sizes)[codes] - stops + lengths
+    return flat[np.repeat(first, lengths) + np.arange(stops[-1] if len(stops) else 0)], stops
+
+
 class WordTable:
     """Ids by word for a function that encodes a list of new words, each as the
-    bytes of unsigned 32-bit integers.
+    bytes of unsigned 32-bit integers. Texts are cut where ``starts`` says (``cut_words``).
 
     Holds at most twice ``limit`` words: when as many have come in, those that
     were not met again since the last time go."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 500_000):
-        self.encode, self.limit = encode, limit
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], starts: Callable[[np.ndarray], np.ndarray],
+                 limit: int = 500_000):
+        self.encode, self.starts, self.limit = encode, starts, limit
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -66,16 +82,16 @@ class WordTable:
             known.update(zip(new, self.encode(new)))
         return list(itemgetter(*words)(known)) if len(words) > 1 else [known[words[0]]]
 
-    def ids(self, texts: pa.Array, white: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` one after another, and their number by text."""
-        words, n_words = cut_words(texts, white)
+    def entries(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """What the table has for the distinct words of ``texts``, one after another, with the
+        length of each, the distinct word that stands at each place, and the words by text."""
+        words, n_words = cut_words(texts, self.starts)
         found = self.look_up(words.dictionary.to_pylist())
-        flat = np.frombuffer(b"".join(found), np.uint32)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        codes = words.indices.to_numpy()
-        lengths = sizes[codes]
-        stops = np.cumsum(lengths)
-        first = (np.cumsum(sizes) - sizes)[codes] - stops + lengths
-        ids = flat[np.repeat(first, lengths) + np.arange(len(flat) and stops[-1] if len(stops) else 0)]
-        text_stops = np.append(0, stops)[np.cumsum(n_words)]
-        return ids, np.diff(text_stops, prepend=0)
+        return np.frombuffer(b"".join(found), np.uint32), sizes, words.indices.to_numpy(), n_words
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` one after another, and their number by text."""
+        *known, n_words = self.entries(texts)
+        ids, stops = spread(*known)
+        return ids, np.diff(np.append(0, stops)[np.cumsum(n_words)], prepend=0)

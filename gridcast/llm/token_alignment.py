@@ -7,8 +7,7 @@ a group begins: the smallest runs of tokens that have the same text.
 
 All tokens of a group are linked across the sides. ``score_links`` counts in how many
 documents of the corpus each pair of ids is linked and rates the links of every
-document by these counts. The pairs of a document are stored once; the counts join to
-them as Spark sees fit for their size, by a broadcast or by a shuffle on both ids.
+document by these counts.
 
 Defined cases: a text that is NULL or empty, or that either side changes (one with the
 sign that SentencePiece writes for a space), has no tokens; repeated rows are rated
@@ -19,20 +18,21 @@ empty table; columns besides ``keys`` and ``text`` are left out, whatever their
 from __future__ import annotations
 
 import json
-from array import array
+import re
+import sys
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.text_tasks import map_arrow_texts
 from gridcast.llm.word_table import SPACE_SIGN, WordTable, byte_set, spread
 from gridcast.session import materialize
 
+WORDS_AT_ONCE = 500
 # How byte-level BPE cuts text before it merges.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -60,8 +60,8 @@ class ByteLevelSide:
         for entry, i in ranks.items():
             self.bytes[i] = entry
 
-    def ids(self, texts: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + t) for t in texts]
+    def ids(self, text: str) -> list[int]:
+        return self.encoding.encode_ordinary(" " + text)
 
 
 class PieceSide:
@@ -74,8 +74,8 @@ class PieceSide:
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.encode().replace(SPACE_SIGN, b" ")
                       for i, p in ((i, self.model.id_to_piece(i)) for i in range(self.model.get_piece_size()))]
 
-    def ids(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def ids(self, text: str) -> list[int]:
+        return self.model.encode(text)
 
 
 def spaced_words(raw: np.ndarray) -> np.ndarray:
@@ -88,26 +88,38 @@ def spaced_words(raw: np.ndarray) -> np.ndarray:
     return start
 
 
+def encode_words(sides: list, words: list[bytes]) -> list[bytes]:
+    """For each word the number of side a's ids, these, and side b's. Words that can
+    follow each other are encoded as one text; one that a side changes has no ids."""
+    text = b"".join(words)
+    stops, found = np.cumsum([len(w) for w in words]), []
+    for side in sides:
+        ids = side.ids(text[1:].decode())  # both sides put the space back
+        parts = list(map(side.bytes.__getitem__, ids))
+        if b"".join(parts) != text:
+            return [bytes(4)] if len(words) == 1 else [encode_words(sides, [w])[0] for w in words]
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        found.append((np.array(ids, np.uint32).tobytes(), [0, *(4 * np.searchsorted(ends, stops) + 4).tolist()]))
+    (a, at), (b, bt) = found
+    return [((j - i) // 4).to_bytes(4, sys.byteorder) + a[i:j] + b[k:m] for i, j, k, m in zip(at, at[1:], bt, bt[1:])]
+
+
 @lru_cache(maxsize=1)
 def load_sides(byte_level: str, pieces: bytes) -> tuple[list, WordTable]:
-    """Both sides, and a table of words with the number of side a's ids, these, and side
-    b's. A word that a side changes has none."""
+    """Both sides and a table of the words that they have encoded."""
     sides = [ByteLevelSide(byte_level), PieceSide(pieces)]
-
-    def same(words: list[bytes], ids: list[list[list[int]]]) -> bool:
-        text = b"".join(words)
-        return all(b"".join(map(side.bytes.__getitem__, chain.from_iterable(x))) == text for side, x in zip(sides, ids))
+    # Such words change where they stand beside others.
+    alone = re.compile(rb" (?:[ \t-\r\xc2\xe1-\xe3]|$)|.* $|.*" + SPACE_SIGN, re.DOTALL).match
 
     def encode(words: list[bytes]) -> list[bytes]:
-        texts = [w[1:].decode() for w in words]  # both sides put the space back
-        a, b = ids = [side.ids(texts) for side in sides]
-        if not same(words, ids):
-            for k, word in enumerate(words):
-                if not same([word], [a[k:k + 1], b[k:k + 1]]):
-                    a[k] = b[k] = []
-        return [array("I", [len(x), *x, *y]).tobytes() for x, y in zip(a, b)]
+        out = {w: encode_words(sides, [w])[0] for w in words if alone(w)}
+        others = [w for w in words if w not in out]
+        for k in range(0, len(others), WORDS_AT_ONCE):
+            part = others[k:k + WORDS_AT_ONCE]
+            out.update(zip(part, encode_words(sides, part)))
+        return [out[w] for w in words]
 
-    return sides, WordTable(encode, spaced_words, limit=150_000)
+    return sides, WordTable(encode, spaced_words, limit=200_000)
 
 
 def encode_both(table: WordTable, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -212,16 +224,32 @@ def align_tokens(docs: DataFrame, keys: list[str], byte_level_file: str, piece_f
     return map_arrow_texts(docs, keys, text, added, prepare, size=1 << 20)
 
 
-def score_links(aligned: DataFrame) -> DataFrame:
+def score_links(aligned: DataFrame, table_pairs: int = 500_000) -> DataFrame:
     """``aligned`` documents, without their ``pairs``, with ``n_best`` (links whose pair is in as
     many documents as any pair of its side-a id) and ``count_sum`` (over all links, the
-    number of documents that hold the pair)."""
+    number of documents that hold the pair).
+
+    The counts of the most frequent pairs, ``table_pairs`` at most, are broadcast; other
+    pairs in more than one document meet theirs in a shuffle."""
     # A stored row keeps its number, whichever executor reads it again.
     stored = materialize(aligned.withColumn("_row", F.monotonically_increasing_id()))
     pairs = stored.select("_row", F.inline("pairs"))
-    counts = pairs.groupBy("a", "b").agg(F.count("*").alias("documents"))
-    rated = materialize(counts.withColumn("best", F.col("documents") == F.max("documents").over(Window.partitionBy("a"))))
-    scores = pairs.join(rated, ["a", "b"]).groupBy("_row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
+    counts = materialize(pairs.groupBy("a", "b").agg(F.count("*").alias("documents")))
+    most = counts.groupBy("a").agg(F.max("documents").alias("most"))  # a row for each id at most
+    by_size = counts.groupBy(F.floor(F.log2("documents")).alias("power")).agg(F.count("*").alias("n")).collect()
+    least, n = 1 << 62, 0
+    for r in sorted(by_size, reverse=True):
+        n += r["n"]
+        if n > table_pairs:
+            break
+        least = 1 << r["power"]
+    counted = pairs.join(F.broadcast(counts.filter(F.col("documents") >= least)), ["a", "b"], "left")
+    if least > 2:
+        rest = counted.filter("documents is null").drop("documents").join(
+            counts.filter(F.col("documents").between(2, least - 1)), ["a", "b"], "left")
+        counted = counted.filter("documents is not null").unionByName(rest)
+    rated = counted.fillna(1, ["documents"]).join(F.broadcast(most), "a")
+    scores = rated.groupBy("_row").agg(
+        F.sum(F.when(F.col("documents") == F.col("most"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("documents")).alias("count_sum"))
     return stored.drop("pairs").join(scores, "_row", "left").drop("_row").fillna(0, ["n_best", "count_sum"])

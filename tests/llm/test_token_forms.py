@@ -103,6 +103,7 @@ def test_alignment_equals_brute_force(docs):
         best[a] = max(best[a], n)
     want = [(k, *w[:3], sum(of.values()), w[3], sum(n for p, n in of.items() if held[p] == best[p[0]]),
              sum(n * held[p] for p, n in of.items())) for (k, _), of, w in zip(rows, links, written)]
-    got = score_links(align_tokens(docs, ["doc_id"], *files)).drop("n_overlaps").collect()
-    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    for table_pairs in (500_000, 100, 0):
+        got = score_links(align_tokens(docs, ["doc_id"], *files), table_pairs).drop("n_overlaps").collect()
+        assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
     assert score_links(align_tokens(docs.limit(0), ["doc_id"], *files)).count() == 0

@@ -79,3 +79,8 @@ def parse_page_number(c: Column | str) -> Column:
     that is a number, else NULL."""
     t = strip_space(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+
+
+def team_code(c: Column | str) -> Column:
+    """A team for comparison: control characters removed, trimmed, upper case."""
+    return F.upper(F.trim(strip_control(c)))

@@ -21,15 +21,17 @@ def score_rows(typed: DataFrame, rule: ScoringRule) -> DataFrame:
     })
 
 
-def score_category(raw: DataFrame, category: str, rule: ScoringRule | None = None) -> DataFrame:
+def score_category(raw: DataFrame, category: str, rule: ScoringRule | None = None,
+                   also: tuple[str, ...] = ()) -> DataFrame:
     """Current rows of one weekly table, cast and scored.
 
     Stat cells become doubles (junk becomes NULL); name, team and opponent
-    lose control characters; ``ints`` and ``rate`` exist only for passing."""
+    lose control characters; ``ints`` and ``rate`` exist only for passing. ``also`` names
+    further stat cells to keep."""
     rule = rule or DEFAULT_RULES[category]
     has = set(raw.columns)
     needed = ["player_id", "season", "source_url", "loaded_at", "name", "team", "opp", "yds",
-              "td", "ints", "fum", "rate"]
+              "td", "ints", "fum", "rate", *also]
     # Only the columns scoring reads reach the scan (and the current-row pick).
     cur = current_weekly_rows(raw.select(*[c for c in needed if c in has]))
     typed = cur.select(
@@ -37,6 +39,6 @@ def score_category(raw: DataFrame, category: str, rule: ScoringRule | None = Non
         strip_control("name").alias("name"), strip_control("team").alias("team"),
         strip_control("opp").alias("opp"),
         *[(parse_number(c) if c in has else F.lit(None).cast("double")).alias(c)
-          for c in ("yds", "td", "ints", "fum", "rate")],
+          for c in ("yds", "td", "ints", "fum", "rate", *also)],
     )
-    return score_rows(typed, rule).select(*SCORED_COLUMNS)
+    return score_rows(typed, rule).select(*SCORED_COLUMNS, *also)

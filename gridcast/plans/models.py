@@ -471,29 +471,29 @@ def two_part_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                           (1.0 - F.col("p_high")) * F.col("low"))
 
 
-def player_random_intercepts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrunken per-player intercepts on top of the passing least-squares fit.
+def shrunken_intercepts(residuals: DataFrame, by: str) -> DataFrame:
+    """Per-player intercepts from ``resid`` for each value of ``by``.
 
     Each player's mean residual is pulled toward 0 by n / (n + s²/τ²), where
     s² is the residual variance within players and τ² the variance of true
     player effects, estimated by the method of moments from the spread of
     player means (both from grouped aggregates)."""
-    r = fitted_and_residuals(spark, data_dir)
-    per = r.groupBy("player_id").agg(F.count(F.lit(1)).alias("n"),
-                                     F.avg("resid").alias("mean_resid"),
-                                     F.var_samp("resid").alias("var_within"))
-    tot = per.agg(
-        (F.sum(F.col("var_within") * (F.col("n") - 1)) /
-         F.sum(F.when(F.col("n") > 1, F.col("n") - 1))).alias("s2"),
-        F.var_samp("mean_resid").alias("var_means"),
-        F.avg(1.0 / F.col("n")).alias("inv_n")).collect()[0]
-    s2 = float(tot["s2"] or 0.0)
-    tau2 = max(float(tot["var_means"] or 0.0) - s2 * float(tot["inv_n"] or 0.0), 0.0)
-    ratio = s2 / tau2 if tau2 > 0 else float("inf")
-    shrink = F.col("n") / (F.col("n") + F.lit(ratio)) if tau2 > 0 else F.lit(0.0)
-    return per.select("player_id", "n", "mean_resid", shrink.alias("shrinkage"),
-                      (shrink * F.col("mean_resid")).alias("intercept"),
-                      F.lit(tau2).alias("tau2"), F.lit(s2).alias("sigma2"))
+    per = residuals.groupBy(by, "player_id").agg(F.count(F.lit(1)).alias("n"), F.avg("resid").alias("mean_resid"),
+                                                 F.var_samp("resid").alias("var_within"))
+    total = per.groupBy(by).agg(
+        F.coalesce(F.sum(F.col("var_within") * (F.col("n") - 1)) / F.sum(F.when(F.col("n") > 1, F.col("n") - 1)),
+                   F.lit(0.0)).alias("sigma2"),
+        F.coalesce(F.var_samp("mean_resid"), F.lit(0.0)).alias("var_means"), F.avg(1.0 / F.col("n")).alias("inv_n"))
+    total = total.select(by, "sigma2", F.greatest(F.col("var_means") - F.col("sigma2") * F.col("inv_n"), F.lit(0.0)).alias("tau2"))
+    shrink = F.when(F.col("tau2") > 0, F.col("n") / (F.col("n") + F.col("sigma2") / F.col("tau2"))).otherwise(0.0)
+    return (per.join(total, by).withColumn("shrinkage", shrink)
+            .withColumn("intercept", F.col("shrinkage") * F.col("mean_resid")))
+
+
+def player_random_intercepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrunken per-player intercepts on top of the passing least-squares fit."""
+    r = fitted_and_residuals(spark, data_dir).withColumn("model", F.lit("ols"))
+    return shrunken_intercepts(r, "model").select("player_id", "n", "mean_resid", "shrinkage", "intercept", "tau2", "sigma2")
 
 
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,12 @@ from gridcast.operators.current import latest_by
 from gridcast.operators.priors import recap_ppg
 from gridcast.operators.records import clean_keys, drop_blank_keys, last_wins_record
 from gridcast.session import output_dir
-from gridcast.sources.html import TR_SCHEMA, ok_pages, page_rows
-
-TR_COLUMNS = set(TR_SCHEMA.fieldNames())
+from gridcast.sources.html import TR_SCHEMA, ok_pages
+from gridcast.sources.parsed_pages import latest_page_rows, parsed_page_rows
 from gridcast.sources.storage import store
 from gridcast.sources.tables import CATEGORIES, read_table
 
-
-def _ok_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_rows(ok_pages(read_table(spark, data_dir, "stat_pages")))
+TR_COLUMNS = set(TR_SCHEMA.fieldNames())
 
 
 # ------------------------------------------------------------ extraction
@@ -58,37 +55,37 @@ def records_of(rows: DataFrame) -> DataFrame:
 
 def html_table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table header cell on each successfully fetched page."""
-    return headers_of(_ok_page_rows(spark, data_dir))
+    return headers_of(parsed_page_rows(spark, data_dir))
 
 
 def html_table_rows(spark: SparkSession, data_dir: str, on_ragged: str = "stop") -> DataFrame:
     """Data rows of each page's leader table as cell texts, stopping at the
     first ragged row (``on_ragged='keep'`` keeps all rows)."""
-    d = data_rows_of(_ok_page_rows(spark, data_dir), on_ragged)
+    d = data_rows_of(parsed_page_rows(spark, data_dir), on_ragged)
     return d.select("page_id", "row_idx", F.col("texts").alias("cells"))
 
 
 def clean_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header names with control characters 1-31 deleted; spaces kept."""
-    h = headers_of(_ok_page_rows(spark, data_dir))
+    h = headers_of(parsed_page_rows(spark, data_dir))
     return h.select("page_id", "pos", strip_control("header").alias("header_clean"))
 
 
 def cells_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extracted row as a record of header name -> cell (last repeated
     header wins)."""
-    return records_of(_ok_page_rows(spark, data_dir)).drop("tr_idx", "links")
+    return records_of(parsed_page_rows(spark, data_dir)).drop("tr_idx", "links")
 
 
 def drop_blank_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records without the spacer column whose header is empty."""
-    r = records_of(_ok_page_rows(spark, data_dir))
+    r = records_of(parsed_page_rows(spark, data_dir))
     return r.select("page_id", "row_idx", drop_blank_keys(F.col("record")).alias("record"))
 
 
 def row_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table rows per page by cell count, with the page's header count."""
-    rows = _ok_page_rows(spark, data_dir)
+    rows = parsed_page_rows(spark, data_dir)
     return rows.groupBy("page_id", F.size("tags").cast("int").alias("width")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.size("page_headers")).cast("int").alias("header_width"))
@@ -107,18 +104,19 @@ def _rk_pages(rows: DataFrame) -> DataFrame:
 def drop_repeated_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of older-layout tables without the header rows repeated inside
     them (rank cell reading 'Rk')."""
-    rows = _ok_page_rows(spark, data_dir)
+    rows = parsed_page_rows(spark, data_dir)
     d = data_rows_of(rows, "keep").join(_rk_pages(rows), "page_id")
     cell = F.try_element_at(F.col("texts"), F.col("rk_pos") + 1)
     keep = cell.isNull() | (strip_control(cell) != "Rk")
     return d.where(keep).select("page_id", "row_idx", F.col("texts").alias("cells"))
 
 
-def html_table_offset_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Older-layout season pages: the first table's second row is the header
-    (it starts with 'Rk'); repeated header rows and the blank spacer column
-    are dropped; each record maps header -> trimmed cell."""
-    rows = _ok_page_rows(spark, data_dir).where(F.col("table_idx") == 0)
+def offset_header_records(rows: DataFrame) -> DataFrame:
+    """Records of older-layout season pages among parsed ``rows``, numbered by page, with
+    the page's ``url``: the first table's second row is the header (it starts with 'Rk');
+    repeated header rows and the blank spacer column are dropped; each record maps
+    header -> trimmed cell."""
+    rows = rows.where(F.col("table_idx") == 0)
     first_tag = F.try_element_at(F.col("tags"), F.lit(1))
     first_text = F.try_element_at(F.col("texts"), F.lit(1))
     head = rows.where((F.col("row_in_table") == 1) & (first_tag == "th")
@@ -131,7 +129,12 @@ def html_table_offset_header(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = F.map_filter(rec, lambda k, v: k != "")
     w = Window.partitionBy("page_id").orderBy("tr_idx")
     return data.select("page_id", (F.row_number().over(w) - 1).cast("int").alias("row_idx"),
-                       rec.alias("record"))
+                       rec.alias("record"), "url")
+
+
+def html_table_offset_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older-layout season pages as records of header and trimmed cell."""
+    return offset_header_records(parsed_page_rows(spark, data_dir)).drop("url")
 
 
 # ------------------------------------------------------------------ URLs
@@ -241,19 +244,18 @@ WEEKLY_PAGE_COLUMNS = ["page_id", "row_idx", "category", "season", "week", "name
 
 
 def latest_ok_pages(stat_pages: DataFrame, path: str) -> DataFrame:
-    """Successful fetches of URLs with the given path, latest per URL."""
-    p = ok_pages(stat_pages).where(url_part("url", "PATH") == path)
-    return latest_by(p, ["url"], ["fetched_at", "page_id"])
+    """``page_id`` and ``url`` of successful fetches of URLs with the given path, latest
+    per URL. Page bodies stay where they are."""
+    p = ok_pages(stat_pages).where(url_part("url", "PATH") == path).select("url", "fetched_at", "page_id")
+    return latest_by(p, ["url"], ["fetched_at", "page_id"]).select("page_id", "url")
 
 
-def weekly_page_rows(pages: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Leader-table rows of weekly pages as raw text columns, with category,
-    season and week from each page's own URL. ``extra`` may ask for
-    ``player_id`` (from the name cell's profile link), ``url`` and
-    ``fetched_at``."""
+def weekly_page_rows(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Leader-table records of weekly pages' parsed ``rows`` (with ``url``) as raw text
+    columns, with category, season and week from each page's own URL. ``extra`` may ask
+    for ``player_id`` (from the name cell's profile link), ``url`` and ``fetched_at``."""
     extra = list(extra or [])
-    carry = ["url"] + (["fetched_at"] if "fetched_at" in extra else [])
-    rec = records_of(page_rows(pages, carry=carry))
+    rec = records_of(rows)
     text = {"name", "team", "opp", "score"}
     cols = []
     for header, name in WEEKLY_HEADERS.items():
@@ -274,11 +276,10 @@ def ingest_weekly_pages(spark: SparkSession, data_dir: str, out: str | None = No
     text rows per category; rows are stored partitioned by season and
     category, and pages that yield no rows are listed beside them."""
     pages = latest_ok_pages(read_table(spark, data_dir, "stat_pages"), "/weekly")
-    rows = weekly_page_rows(pages)
+    rows = weekly_page_rows(latest_page_rows(spark, data_dir, pages))
     base = out or output_dir(spark, "weekly_pages")
     stored = store(rows, base + "/rows", partition_by=["season", "category"])
-    empty = pages.select("page_id", "url").join(rows.select("page_id").distinct(), "page_id",
-                                                 "left_anti")
+    empty = pages.join(stored.select("page_id").distinct(), "page_id", "left_anti")
     store(empty, base + "/empty_pages")
     return stored.select(*WEEKLY_PAGE_COLUMNS)
 
@@ -287,14 +288,14 @@ RECAP_PAGE_COLUMNS = ["page_id", "row_idx", "category", "season", "player", "tea
                       "yds_per_game", "td", "ints", "fum", "rate", "ppg"]
 
 
-def recap_page_rows(pages: DataFrame) -> DataFrame:
-    """Season-totals rows with typed numbers and points per game."""
-    rec = records_of(page_rows(pages, carry=["url"]))
+def recap_page_rows(records: DataFrame) -> DataFrame:
+    """Season-totals ``records`` (with ``page_id``, ``row_idx`` and ``url``) with typed numbers
+    and points per game."""
     cat = F.upper(url_param("url", "statisticCategory"))
     r = F.col("record")
     is_pass = F.col("category") == "PASSING"
     null = F.lit(None).cast("double")
-    out = rec.select(
+    out = records.select(
         "page_id", "row_idx", cat.alias("category"),
         url_int_param("url", "season").alias("season"),
         strip_control(r.getItem("Player")).alias("player"),
@@ -319,7 +320,7 @@ def ingest_recap_pages(spark: SparkSession, data_dir: str, out: str | None = Non
     result pages of a category) into prior-season rows with points per game,
     stored as one table per category."""
     pages = latest_ok_pages(read_table(spark, data_dir, "stat_pages"), "/categorystats")
-    rows = recap_page_rows(pages)
+    rows = recap_page_rows(records_of(latest_page_rows(spark, data_dir, pages)))
     stored = store(rows, out or output_dir(spark, "recap_pages"), partition_by=["category"])
     return stored.select(*RECAP_PAGE_COLUMNS)
 
@@ -336,7 +337,7 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append per-category page batches into one table by column name; a
     column a batch lacks is NULL and duplicates are kept."""
     pages = latest_ok_pages(read_table(spark, data_dir, "stat_pages"), "/weekly")
-    rows = weekly_page_rows(pages)
+    rows = weekly_page_rows(latest_page_rows(spark, data_dir, pages))
     batches = [rows.where(F.col("category") == c).select(*BATCH_COLUMNS[c]) for c in CATEGORIES]
     u = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
     return u.select("page_id", "row_idx", "category", "name", "yds", "rate", "rec", "avg")

@@ -7,18 +7,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.text import normalise_name, strip_control, strip_space
+from gridcast.functions.text import strip_space
 from gridcast.functions.urls import url_int_param, url_param, url_part
 from gridcast.operators import features as feat
 from gridcast.operators.linear import linear_predictor
 from gridcast.operators.priors import typed_priors
 from gridcast.operators.scoring import score_category
 from gridcast.plans import models
-from gridcast.plans.pages import (latest_ok_pages, recap_page_rows, request_checks,
-                                  weekly_page_rows)
+from gridcast.plans.page_priors import priors_of, resolved_totals
+from gridcast.plans.pages import latest_ok_pages, request_checks, weekly_page_rows
 from gridcast.plans.weekly import build_panel
-from gridcast.session import materialize, output_dir
+from gridcast.session import materialize, output_dir, run_concurrently
 from gridcast.sources import fetch
+from gridcast.sources.files import path_exists, source_tag
+from gridcast.sources.parsed_pages import latest_page_rows
 from gridcast.sources.storage import overwrite_partitions, store
 from gridcast.sources.tables import CATEGORIES, STAT_COLUMNS, all_weekly, read_table, weekly_table
 
@@ -37,11 +39,11 @@ def fetch_pages(spark: SparkSession, data_dir: str, fetcher=None) -> DataFrame:
 
 # ------------------------------------------------------------ weekly cycle
 
-def page_facts(stat_pages: DataFrame) -> dict[str, DataFrame]:
+def page_facts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Newest weekly pages as staged rows per category (the shape of the
     weekly tables), loaded at their fetch time."""
-    rows = weekly_page_rows(latest_ok_pages(stat_pages, "/weekly"),
-                            extra=["player_id", "url", "fetched_at"])
+    latest = latest_ok_pages(read_table(spark, data_dir, "stat_pages"), "/weekly")
+    rows = weekly_page_rows(latest_page_rows(spark, data_dir, latest), extra=["player_id", "url", "fetched_at"])
     out = {}
     for cat in CATEGORIES:
         r = rows.where(F.col("category") == cat)
@@ -52,89 +54,70 @@ def page_facts(stat_pages: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def page_priors(stat_pages: DataFrame, facts: DataFrame) -> DataFrame:
-    """Season-totals pages as recap rows, resolved to players by name and
-    team among the weekly rows of the same season; names shared by several
-    players on a team stay unresolved."""
-    recap = recap_page_rows(latest_ok_pages(stat_pages, "/categorystats"))
-    ids = (facts.where(F.col("player_id").isNotNull())
-           .select("season", normalise_name("name").alias("nkey"),
-                   F.upper(F.trim(strip_control("team"))).alias("tkey"), "player_id")
-           .distinct())
-    unique = ids.groupBy("season", "nkey", "tkey").agg(
-        F.count(F.lit(1)).alias("c"), F.max("player_id").alias("player_id")).where("c = 1")
-    r = recap.select("*", normalise_name("player").alias("nkey"),
-                     F.upper(F.trim(strip_control("team"))).alias("tkey"))
-    j = r.join(unique.drop("c"), ["season", "nkey", "tkey"], "left")
-    return j.select("season", "category", F.col("row_idx").alias("page"), "player", "team",
-                    F.lit(None).cast("string").alias("gp"),
-                    *[F.col(c).cast("string").alias(o) for c, o in
-                      (("yds_per_game", "yds_per_game"), ("td", "td"), ("ints", "ints"),
-                       ("fum", "fum"), ("rate", "rate"))],
-                    "player_id", F.lit("page").alias("source_url"),
-                    F.lit(None).cast("timestamp").alias("loaded_at"))
+def known_priors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed priors of the stored recaps and, for players without one, of fetched pages."""
+    stored = typed_priors(read_table(spark, data_dir, "season_recaps"))
+    fetched = priors_of(resolved_totals(spark, data_dir))
+    return stored.unionByName(fetched.join(stored, ["category", "season", "player_id"], "left_anti"))
+
+
+def current_models(spark: SparkSession, data_dir: str, path: str, retrain: bool) -> dict[str, dict[str, float]]:
+    """The category models saved at ``path``, trained first if there are none."""
+    if retrain or not path_exists(spark, path):
+        coefs = models.coefficient_rows(spark, models.final_coefficients(spark, data_dir))
+        models.save_coefficients_json(coefs, path)
+    return models.saved_coefficients(spark, path)
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str, out: str | None = None,
-                   weeks: int = 18) -> DataFrame:
+                   weeks: int = 18, retrain: bool = False) -> DataFrame:
     """The weekly cycle: the newest fetched pages become staged facts next to
-    the stored ones, every category is scored and its panel rebuilt, and each
-    player of the newest season gets a forecast for the week after the season's
-    newest (none after the last). Scores, panels and forecasts are stored by
-    season and category, replacing only the partitions that this run produced."""
-    pages = read_table(spark, data_dir, "stat_pages")
-    fresh = page_facts(pages)
-    staged = {c: weekly_table(spark, data_dir, c).unionByName(fresh[c], allowMissingColumns=True)
-              for c in CATEGORIES}
-    scored = {c: materialize(score_category(staged[c], c)) for c in CATEGORIES}
-    all_facts = reduce(DataFrame.unionByName, [staged[c].select("season", "name", "team",
-                                                                "player_id") for c in CATEGORIES])
-    recaps = read_table(spark, data_dir, "season_recaps").unionByName(
-        page_priors(pages, all_facts), allowMissingColumns=True)
-    prior = materialize(typed_priors(recaps))
-    coefs = models.final_coefficients(spark, data_dir)
+    the stored ones, their seasons are scored again and the newest season's panels
+    rebuilt, and each player of that season gets a forecast for the week after its
+    newest (none after the last). Scores, panels and forecasts are stored by season and
+    category. Seasons without new pages are neither read nor written.
+
+    Forecasts come from the models saved beside the results; ``retrain`` fits them anew."""
+    base = out or output_dir(spark, f"weekly_refresh/{source_tag(data_dir)}")
+    fresh = page_facts(spark, data_dir)
+    # A handful of numbers: the seasons that pages were fetched for.
+    touched = sorted({r.season for f in fresh.values() for r in f.select("season").distinct().collect() if r.season is not None})
+    schema = "category string, player_id long, season int, week int, pred_points double"
+    if not touched:
+        return spark.createDataFrame([], schema)
+    in_touched = F.col("season").isin(touched)
+    scored = run_concurrently({c: (lambda c=c: materialize(score_category(
+        weekly_table(spark, data_dir, c).where(in_touched).unionByName(fresh[c], allowMissingColumns=True), c)))
+        for c in CATEGORIES})
+    prior = materialize(known_priors(spark, data_dir).where(F.col("for_season").isin(touched)))
+    coefs = current_models(spark, data_dir, f"{base}/models", retrain)
     spec = {"passing": ("left", feat.PASSING_MEASURES, "passing_fantasy_pts"),
             "rushing": ("inner", feat.RUSH_REC_MEASURES, "rush_fantasy_pts"),
             "receiving": ("inner", feat.RUSH_REC_MEASURES, "rec_fantasy_pts")}
-    base = out or output_dir(spark, "weekly_refresh")
     newest, played = max((tuple(r) for r in (s.agg(F.max(F.struct("season", "week")).alias("m")).select("m.*").first()
                                             for s in scored.values()) if r[0] is not None), default=(0, 0))
-    forecasts = []
-    for cat in CATEGORIES:
+
+    def forecast(cat: str) -> DataFrame:
         s = scored[cat]
         overwrite_partitions(s.withColumn("category", F.lit(cat)), f"{base}/scores/{cat}", ["season", "category"])
         # One open row per player for the next week of the season.
         last = s.where(F.col("season") == newest).groupBy("player_id", "season").agg(
-            F.max("week").alias("week"), F.max_by("name", "week").alias("name"),
-            F.max_by("team", "week").alias("team"))
-        nxt = last.where(F.lit(played < weeks)).select(
-            F.lit(cat).alias("category"), "player_id", "season",
-            F.lit(played + 1).alias("week"), "name", "team",
-            *[F.lit(None).cast(t).alias(c) for c, t in
-              (("opp", "string"), ("yds", "double"), ("td", "double"), ("ints", "double"),
-               ("fum", "double"), ("rate", "double"), ("bonus_flag", "int"),
-               ("points", "double"))])
-        rows = s.where(F.col("season") == newest).unionByName(nxt)
+            F.max_by("name", "week").alias("name"), F.max_by("team", "week").alias("team"))
+        nxt = last.where(F.lit(played < weeks)).withColumns({"category": F.lit(cat), "week": F.lit(played + 1)})
+        rows = s.where(F.col("season") == newest).unionByName(nxt, allowMissingColumns=True)
         how, measures, target = spec[cat]
-        panel = build_panel(rows, prior, cat, how, measures, target)
-        panel = materialize(panel)
+        panel = materialize(build_panel(rows, prior, cat, how, measures, target))
         overwrite_partitions(panel.withColumn("category", F.lit(cat)), f"{base}/panels/{cat}", ["season", "category"])
-        panel = panel.join(nxt.select("player_id", "season", "week"),
-                           ["player_id", "season", "week"], "left_semi")
-        if cat == "passing":
-            design = models.passing_design_of(panel.withColumn(target, F.lit(0.0)))
-            pred = linear_predictor(coefs[cat])
-        else:
-            design = models.design_rows_of(panel.withColumn(target, F.lit(0.0)), cat, target)
-            pred = F.exp(linear_predictor(coefs[cat])) - 1.0
-        forecasts.append(design.select(F.lit(cat).alias("category"), "player_id", "season",
-                                       "week", pred.alias("pred_points")))
-    result = reduce(DataFrame.unionByName, forecasts)
-    path = f"{base}/forecasts"
-    overwrite_partitions(result, path, ["season", "category"])
-    newest_parts = result.select("season", "category").distinct()
-    return spark.read.parquet(path).join(newest_parts, ["season", "category"], "left_semi") \
-        .select("category", "player_id", "season", "week", "pred_points")
+        open_rows = panel.where(F.col("week") == played + 1).withColumn(target, F.lit(0.0))
+        design, _, _ = models.category_design_of(open_rows, cat)
+        pred = linear_predictor(coefs[cat])
+        return design.select(F.lit(cat).alias("category"), "player_id", "season", "week",
+                             (pred if cat == "passing" else F.exp(pred) - 1.0).alias("pred_points"))
+
+    forecasts = run_concurrently({c: (lambda c=c: forecast(c)) for c in CATEGORIES})
+    result = materialize(reduce(DataFrame.unionByName, forecasts.values()))
+    overwrite_partitions(result, f"{base}/forecasts", ["season", "category"])
+    return result.select("category", "player_id", "season", "week", "pred_points")
 
 
 def refetch_manifest(spark: SparkSession, data_dir: str, weeks: int = 17) -> DataFrame:

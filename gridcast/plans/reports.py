@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import exact_sum
-from gridcast.functions.text import parse_number, strip_control
+from gridcast.functions.text import parse_number, team_code
 from gridcast.operators import profiles
 from gridcast.operators.quantiles import approx_quantiles, exact_quantiles
 from gridcast.plans.weekly import passing_panel, receiving_panel, rushing_panel, scored_weekly
@@ -107,12 +107,10 @@ def total_weekly_points(spark: SparkSession, data_dir: str) -> DataFrame:
         exact_sum("points").alias("total_points"))
 
 
-def opponent_defense_rank(spark: SparkSession, data_dir: str, weeks: int = 17) -> DataFrame:
+def defense_ranks(scored: DataFrame, weeks: int = 17) -> DataFrame:
     """Defences ranked going into each week by points allowed in earlier
     weeks of the season (1 = most allowed)."""
-    s = scored_weekly(spark, data_dir)
-    team = F.upper(F.trim(strip_control("opp")))
-    s = s.withColumn("team", team).where(F.col("team").isNotNull() & (F.col("team") != ""))
+    s = scored.withColumn("team", team_code("opp")).where(F.col("team").isNotNull() & (F.col("team") != ""))
     weekly = s.groupBy("season", "team", "week").agg(
         F.sum(F.col("points").cast("decimal(28,10)")).alias("allowed"))
     teams = s.select("season", "team").distinct()
@@ -132,6 +130,11 @@ def opponent_defense_rank(spark: SparkSession, data_dir: str, weeks: int = 17) -
                          F.dense_rank().over(r).cast("int").alias("defense_rank"))
 
 
+def opponent_defense_rank(spark: SparkSession, data_dir: str, weeks: int = 17) -> DataFrame:
+    """Every defence's rank going into each week of a season."""
+    return defense_ranks(scored_weekly(spark, data_dir), weeks)
+
+
 def weekly_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` players per category, season and week by recent form (the
     trailing three-week points mean going into the week).

@@ -15,7 +15,7 @@ def _clean(c: str) -> str:
 # Rows tied on the stated order are told apart by their other columns in
 # table order, greatest first.
 _REST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
-    "name", "team", "opp", "yds", "td", "ints", "fum", "rate"))
+    "name", "team", "opp", "yds", "td", "ints", "fum", "rate", "att", "rec"))
 
 _RECAP_REST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "yds_per_game", "td", "ints", "fum", "rate"))
@@ -24,7 +24,8 @@ _URL_WEEK = ("CASE WHEN regexp_matches(regexp_extract(source_url, '[?&]week=([^&
              "'^[+-]?[0-9]+$') THEN TRY_CAST(regexp_extract(source_url, '[?&]week=([^&#]*)', 1)"
              " AS INTEGER) END")
 
-SCORED_WEEKLY_SQL = f"""
+# The current rows as CTE ``cur``, with all stat cells as text.
+CURRENT_ROWS_CTE = f"""
 WITH raw AS (
   SELECT 'passing' AS category, player_id, season, source_url, loaded_at, name, team, opp, score,
          comp, att, NULL AS rec, yds, NULL AS avg, td, ints, sck, fum, rate FROM passing_weekly
@@ -41,7 +42,9 @@ WITH raw AS (
     PARTITION BY category, player_id, season, week
     ORDER BY loaded_at DESC NULLS LAST, source_url DESC NULLS LAST, yds DESC NULLS LAST,
     {_REST_ORDER}) = 1
-), typed AS (
+)"""
+
+SCORED_WEEKLY_SQL = f"""{CURRENT_ROWS_CTE}, typed AS (
   SELECT category, player_id, season, week, {_clean('name')} AS name, {_clean('team')} AS team,
          {_clean('opp')} AS opp, {_num('yds')} AS yds, {_num('td')} AS td,
          {_num('ints')} AS ints, {_num('fum')} AS fum, {_num('rate')} AS rate

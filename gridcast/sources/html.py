@@ -194,7 +194,10 @@ def page_rows(pages: DataFrame, carry: list[str] | None = None, spread: bool = T
     schema = StructType(TR_SCHEMA.fields + [pages.schema[c] for c in carry])
     src = pages.select("page_id", "html", *carry)
     if spread:
-        src = src.repartition("page_id")
+        # With a number of its own this is no shuffle that Spark merges into few tasks.
+        spark = pages.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        src = src.repartition(tasks, "page_id")
     return src.mapInPandas(_parse_batches(carry), schema)
 
 

@@ -26,7 +26,8 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    # With its schema given, an empty table can be read as well.
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],

@@ -1,7 +1,10 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.plans import pages, pages_sql
+from gridcast.plans import page_priors, pages, pages_sql
+from gridcast.sources import parsed_pages
 from gridcast.sources.html import page_rows, parse_tr_rows
 from tests.oracle import assert_same, duck
 
@@ -78,7 +81,7 @@ def test_weekly_page_rows_map_headers_and_clean_text(spark):
     df = spark.createDataFrame(
         [(7, html, "https://s.example/weekly?week=3&season=2026&showCategory=Rushing&page=1")],
         "page_id long, html string, url string")
-    r = pages.weekly_page_rows(df).collect()[0]
+    r = pages.weekly_page_rows(page_rows(df, carry=["url"])).collect()[0]
     assert (r.category, r.season, r.week) == ("rushing", 2026, 3)
     assert r.name == "Jo 'Q'" and r.team == "ABC" and r.score == ""
     assert r.yds == "\n 40 \n" and r.rate is None and r.comp is None
@@ -137,3 +140,67 @@ def test_refetch_manifest_lists_failed_later_pages(spark, tmp_path):
     rows = refresh.refetch_manifest(spark, str(tmp_path), weeks=1).collect()
     assert sorted((r.category.lower(), r.url[-1], r.reason) for r in rows) == [
         ("passing", "2", "not fetched"), ("receiving", "1", "never requested"), ("rushing", "1", "never requested")]
+
+
+# Made-up pages of an older layout: a title row, the header, a repeated header and a
+# spacer column; and a newer one of the same season and category.
+OLDER = ("<table><tr><th colspan='4'>Rushing</th></tr><tr><th>Rk</th><th>Player</th><th></th><th>Team</th><th>Yds/G</th>"
+         "<th>TD</th><th>FUM</th></tr><tr><td>1</td><td>Al One</td><td></td><td>abc\n</td><td>80</td><td>8</td><td>2</td></tr>"
+         "<tr><th>Rk</th><th>Player</th><th></th><th>Team</th><th>Yds/G</th><th>TD</th><th>FUM</th></tr>"
+         "<tr><td>2</td><td>Bo Two</td><td></td><td>ABC</td><td>--</td><td>1</td><td>0</td></tr>"
+         "<tr><td>3</td><td>Cy Three</td><td></td><td>ABC</td><td>1</td><td>1</td><td>0</td></tr></table>")
+NEWER = ("<table><tr><th>Player</th><th>Team</th><th>Yds/G</th><th>TD</th><th>FUM</th></tr>"
+         "<tr><td>Al One</td><td>ABC</td><td>70</td><td>7</td><td>1</td></tr>"
+         "<tr><td>Di Four</td><td>ABC</td><td>16</td><td>16</td><td>16</td></tr></table>")
+
+
+@pytest.fixture
+def totals(spark, tmp_dir):
+    """A folder of tables with those pages, and weekly rows that name three players."""
+    url = "https://s.example/categorystats?season=2024&statisticCategory=RUSHING&page="
+    at = dt.datetime(2025, 1, 1)
+    rows = [(1, url + "2", at, 200, OLDER, None), (2, url + "10", at, 200, NEWER, None),
+            (3, url + "10", at - dt.timedelta(1), 200, OLDER, None), (4, url + "3", at, 503, None, "busy")]
+    spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp, status int, html string, error string"
+                          ).write.parquet(f"{tmp_dir}/stat_pages.parquet")
+    players = [(2024, "Al  One", "ABC", 11), (2024, "Bo Two", "abc", 12), (2024, "Cy Three", "ABC", 13),
+               (2024, "Cy Three", "ABC", 14), (2023, "Di Four", "ABC", 15)]
+    for category in ("passing", "rushing", "receiving"):
+        weekly = spark.createDataFrame(players if category == "rushing" else [], "season int, name string, team string, player_id long")
+        weekly.write.parquet(f"{tmp_dir}/{category}_weekly.parquet")
+    return tmp_dir
+
+
+def test_older_layout_pages(spark, totals):
+    got = {(r.page_id, r.row_idx): r.record for r in pages.html_table_offset_header(spark, totals).collect()}
+    assert sorted(got) == [(1, 0), (1, 1), (1, 2), (3, 0), (3, 1), (3, 2)]
+    assert got[1, 0] == {"Rk": "1", "Player": "Al One", "Team": "abc", "Yds/G": "80", "TD": "8", "FUM": "2"}
+    kept = [r.cells[0] for r in pages.drop_repeated_headers(spark, totals).where("page_id = 1").orderBy("row_idx").collect()]
+    assert [c for c in kept if c.isdigit()] == ["1", "2", "3"] and "Rk" not in kept
+
+
+def test_priors_of_fetched_pages(spark, totals):
+    got = {r.player_id: r for r in page_priors.recap_page_priors(spark, totals, out=f"{totals}/unclear").collect()}
+    # Page 2 comes before page 10; a cell that is no number leaves the points unknown.
+    assert set(got) == {11, 12}
+    assert tuple(got[11]) == ("RUSHING", 11, 2024, 2025, 80.0, 8.0, None, 2.0, None, 0.5, pytest.approx(8 + 46 / 16))
+    assert (got[12].yds_game, got[12].tds, got[12].ppg) == (None, 1.0, None)
+    unclear = spark.read.parquet(f"{totals}/unclear").collect()
+    assert sorted((r.player, r.found) for r in unclear) == [("Cy Three", "several"), ("Di Four", "none")]
+
+
+def test_each_fetch_is_parsed_once(spark, totals, monkeypatch):
+    parsed, parse = [], parsed_pages.page_rows
+
+    def counting(new, **options):
+        parsed.append(sorted(r.page_id for r in new.select("page_id").collect()))
+        return parse(new, **options)
+
+    monkeypatch.setattr(parsed_pages, "page_rows", counting)
+    store = lambda: parsed_pages.parsed_page_rows(spark, totals, out=f"{totals}/parsed")
+    first = store().count()
+    assert store().count() == first
+    spark.read.parquet(f"{totals}/stat_pages.parquet").where("page_id = 2").selectExpr(
+        "5L AS page_id", "url", "fetched_at", "status", "html", "error").write.mode("append").parquet(f"{totals}/stat_pages.parquet")
+    assert store().count() == first + 3
+    assert parsed == [[1, 2, 3], [5]]

@@ -2,6 +2,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast.plans import pages
@@ -71,8 +72,39 @@ def test_page_stream_equals_batch_ingest(spark, sf01, tmp_dir):
     _write(files["stat_pages"], 3)
     got = upserts.stream_page_ingest(spark, data, out=out, checkpoint=ckpt,
                                      max_files_per_trigger=1)
-    latest = pages.latest_ok_pages(read_table(spark, sf01, "stat_pages"), "/weekly")
-    want = pages.weekly_page_rows(latest).select(*upserts.PAGE_STREAM_COLUMNS)
-    a = sorted(tuple(r) for r in got.collect())
-    b = sorted(tuple(r) for r in want.collect())
-    assert a == b and len(a) > 0
+    a = sorted(map(tuple, got.collect()))
+    assert a == page_rows_at_once(spark, sf01) and len(a) > 0
+
+
+def page_rows_at_once(spark, data_dir):
+    return sorted(map(tuple, pages.ingest_weekly_pages(spark, data_dir).select(*upserts.PAGE_STREAM_COLUMNS).collect()))
+
+
+@pytest.mark.parametrize("broken_at", [1, 2])
+def test_compaction_keeps_each_current_row_once(spark, sf01, tmp_dir, monkeypatch, broken_at):
+    data, out = os.path.join(tmp_dir, "data"), os.path.join(tmp_dir, "out")
+    files = _split_copy(sf01, data, ["stat_pages"], 4)
+    want = page_rows_at_once(spark, sf01)
+    _write(files["stat_pages"], 2)
+    upserts.compact_page_stream(spark, data, out, max_files_per_trigger=1)
+    _write(files["stat_pages"], 3)
+    upserts.stream_page_ingest(spark, data, out, max_files_per_trigger=1, compact_every=1)
+    _write(files["stat_pages"], 4)
+    # The run stops before or after the new folder becomes part of the store.
+    calls, commit = [], upserts.commit_manifest
+
+    def stop(*args):
+        calls.append(args)
+        done = broken_at > 1 and commit(*args)
+        raise RuntimeError(f"stopped for the test, {done}")
+
+    monkeypatch.setattr(upserts, "commit_manifest", stop)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        upserts.compact_page_stream(spark, data, out)
+    monkeypatch.undo()
+    assert len(calls) == 1
+    assert sorted(map(tuple, upserts.stream_page_ingest(spark, data, out).collect())) == want
+    for _ in range(2):
+        assert sorted(map(tuple, upserts.compact_page_stream(spark, data, out).collect())) == want
+    left = [f for f in glob.glob(f"{out}/**/rows/**/*.parquet", recursive=True) if pq.read_metadata(f).num_rows]
+    assert sum(pq.read_metadata(f).num_rows for f in left) == len(want)

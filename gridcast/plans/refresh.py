@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.text import strip_space
 from gridcast.functions.urls import url_int_param, url_param, url_part
-from gridcast.operators import features as feat
 from gridcast.operators.linear import linear_predictor
 from gridcast.operators.priors import typed_priors
 from gridcast.operators.scoring import score_category
 from gridcast.plans import models
 from gridcast.plans.page_priors import priors_of, resolved_totals
 from gridcast.plans.pages import latest_ok_pages, request_checks, weekly_page_rows
-from gridcast.plans.weekly import build_panel
+from gridcast.plans.weekly import PANEL_SPECS, build_panel
 from gridcast.session import materialize, output_dir, run_concurrently
 from gridcast.sources import fetch
 from gridcast.sources.files import path_exists, source_tag
@@ -91,9 +90,6 @@ def weekly_refresh(spark: SparkSession, data_dir: str, out: str | None = None,
         for c in CATEGORIES})
     prior = materialize(known_priors(spark, data_dir).where(F.col("for_season").isin(touched)))
     coefs = current_models(spark, data_dir, f"{base}/models", retrain)
-    spec = {"passing": ("left", feat.PASSING_MEASURES, "passing_fantasy_pts"),
-            "rushing": ("inner", feat.RUSH_REC_MEASURES, "rush_fantasy_pts"),
-            "receiving": ("inner", feat.RUSH_REC_MEASURES, "rec_fantasy_pts")}
     newest, played = max((tuple(r) for r in (s.agg(F.max(F.struct("season", "week")).alias("m")).select("m.*").first()
                                             for s in scored.values()) if r[0] is not None), default=(0, 0))
 
@@ -105,7 +101,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str, out: str | None = None,
             F.max_by("name", "week").alias("name"), F.max_by("team", "week").alias("team"))
         nxt = last.where(F.lit(played < weeks)).withColumns({"category": F.lit(cat), "week": F.lit(played + 1)})
         rows = s.where(F.col("season") == newest).unionByName(nxt, allowMissingColumns=True)
-        how, measures, target = spec[cat]
+        how, measures, target = PANEL_SPECS[cat]
         panel = materialize(build_panel(rows, prior, cat, how, measures, target))
         overwrite_partitions(panel.withColumn("category", F.lit(cat)), f"{base}/panels/{cat}", ["season", "category"])
         open_rows = panel.where(F.col("week") == played + 1).withColumn(target, F.lit(0.0))

@@ -93,6 +93,12 @@ def build_panel(scored: DataFrame, prior: DataFrame, category: str, how: str, me
     return out.select(*cols, *feat.feature_names(measures))
 
 
+# How each category's panel joins its priors, its measures and its target's name.
+PANEL_SPECS = {"passing": ("left", feat.PASSING_MEASURES, "passing_fantasy_pts"),
+               "rushing": ("inner", feat.RUSH_REC_MEASURES, "rush_fantasy_pts"),
+               "receiving": ("inner", feat.RUSH_REC_MEASURES, "rec_fantasy_pts")}
+
+
 def passing_panel(spark: SparkSession, data_dir: str, as_written: bool = False) -> DataFrame:
     return build_panel(scored_category(spark, data_dir, "passing"), priors(spark, data_dir),
                        "passing", "left", feat.PASSING_MEASURES, "passing_fantasy_pts",

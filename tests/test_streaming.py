@@ -1,13 +1,14 @@
 import glob
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.plans import pages
+from gridcast.plans import pages, weekly
 from gridcast.sources.tables import read_table
-from gridcast.streaming import upserts, upserts_sql
+from gridcast.streaming import panels, upserts, upserts_sql
 from tests.oracle import assert_same, duck
 
 
@@ -108,3 +109,26 @@ def test_compaction_keeps_each_current_row_once(spark, sf01, tmp_dir, monkeypatc
         assert sorted(map(tuple, upserts.compact_page_stream(spark, data, out).collect())) == want
     left = [f for f in glob.glob(f"{out}/**/rows/**/*.parquet", recursive=True) if pq.read_metadata(f).num_rows]
     assert sum(pq.read_metadata(f).num_rows for f in left) == len(want)
+
+
+def test_streamed_panels_equal_a_full_rebuild(spark, odd, tmp_dir):
+    names = ["passing_weekly", "rushing_weekly", "receiving_weekly"]
+    data, out = os.path.join(tmp_dir, "data"), os.path.join(tmp_dir, "out")
+    files = _split_copy(odd, data, names, 3)
+    shutil.copy(os.path.join(odd, "season_recaps.parquet"), data)
+    for name in names:  # the last part first: earlier weeks are late rows
+        _write(files[name][::-1], 1)
+    panels.stream_feature_panels(spark, data, out)
+    for name in names:
+        _write(files[name], 3)
+    got = panels.stream_feature_panels(spark, data, out, max_files_per_trigger=1)
+    jobs = {"passing": weekly.passing_panel, "rushing": weekly.rushing_panel, "receiving": weekly.receiving_panel}
+    for category, job in jobs.items():
+        target = weekly.PANEL_SPECS[category][2]
+        want = job(spark, odd).withColumnRenamed(target, "points")
+        columns = [c for c in got.columns if c in want.columns]
+        rows = lambda df: sorted(map(str, df.select(*columns).collect()))
+        own = got.where(F.col("category") == category)
+        assert rows(own) == rows(want) and own.count() > 0
+        assert own.select(*[F.count(c) for c in got.columns if c not in columns and c != "category"]).first() == tuple(
+            0 for c in got.columns if c not in columns and c != "category")

@@ -20,14 +20,19 @@ def long_form(df: DataFrame, columns: list[str], name: str = "column",
         [], columns, name, value)
 
 
+def stored_long_form(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The numbers of ``columns`` in long form. What is stored is the wide form: a row
+    becomes one for each column only on its way into an aggregate."""
+    return long_form(materialize(df.select(*columns)), columns).where(F.col("value").isNotNull() & ~F.isnan("value"))
+
+
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column over non-null values: count, mean, sample deviation, min,
     exact interpolated quartiles and max.
 
-    The long form is stored once (the moments, the quantile sketch and the
-    quantile band each read it), so the input's lineage runs once."""
-    lf = materialize(long_form(df, columns).where(F.col("value").isNotNull()
-                                                  & ~F.isnan("value")))
+    The columns are stored once as they are (the moments, the quantile sketch and
+    the quantile band each read them), so the input's lineage runs once."""
+    lf = stored_long_form(df, columns)
     mom = lf.groupBy("column").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
@@ -42,10 +47,9 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
 def histograms(df: DataFrame, columns: list[str], bins: int = 20) -> DataFrame:
     """Equal-width histogram of each column between its min and max, one row
     per (column, bin 1..bins) including empty bins; the maximum falls in the
-    last bin and a constant column puts every value in bin 1. The long form
-    is stored once: the edges and the counts both read it."""
-    lf = materialize(long_form(df, columns).where(F.col("value").isNotNull()
-                                                  & ~F.isnan("value")))
+    last bin and a constant column puts every value in bin 1. The columns are
+    stored once: the edges and the counts both read them."""
+    lf = stored_long_form(df, columns)
     stats = lf.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     # One row per column: bounded by the number of columns profiled.

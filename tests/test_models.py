@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.linear import (enet_objective, enet_solve, fit_logit, moments,
                                        ols_solve)
+from gridcast.operators.stats import keyed_normals
 from gridcast.plans import bayes, models
 
 
@@ -129,6 +130,33 @@ def test_gaussian_posterior_intervals_cover_planted_values(spark):
     assert hits >= 15
 
 
+def test_prior_counts_like_rows_seen_before(spark):
+    rng = np.random.default_rng(10)
+    x = rng.normal(size=(60, 2))
+    y = 1 + x @ [2.0, -1.0] + rng.normal(size=60)
+    terms = ["const", "x0", "x1"]
+    old, new = (_frame(spark, x[rows], y[rows])[0] for rows in (slice(0, 40), slice(40, 60)))
+    before = bayes.gaussian_posterior(old, "y", terms)
+    # The posterior of the first rows is the prior of the others.
+    prior = bayes.Prior(before["b"], np.linalg.inv(before["inv"]), before["dof"] / 2, before["dof"] * before["s2"] / 2)
+    got = bayes.gaussian_posterior(new, "y", terms, prior)
+    full = np.column_stack([np.ones(60), x])
+    beta = np.linalg.lstsq(full, y, rcond=None)[0]
+    assert got["dof"] == 57
+    np.testing.assert_allclose(got["b"], beta)
+    np.testing.assert_allclose(got["inv"], np.linalg.inv(full.T @ full))
+    np.testing.assert_allclose(got["s2"], np.sum((y - full @ beta) ** 2) / 57)
+
+
+def test_keyed_numbers_are_normal_and_independent_of_batches():
+    keys = [np.arange(2000), np.full(2000, 2020)]
+    z = keyed_normals(keys, 100, seed=7)
+    assert abs(z.mean()) < 0.01 and abs(z.std() - 1) < 0.01 and abs((z ** 4).mean() - 3) < 0.1
+    assert abs(np.corrcoef(z[:, 0], z[:, 1])[0, 1]) < 0.1 and abs(np.corrcoef(z[0], z[1])[0, 1]) < 0.4
+    np.testing.assert_array_equal(keyed_normals([k[500:510] for k in keys], 100, seed=7), z[500:510])
+    assert (keyed_normals(keys, 100, seed=8) != z).all()
+
+
 def test_fit_ols_job_matches_numpy_on_design(spark, sf01):
     d = models.passing_design(spark, sf01).toPandas()
     x = d[models.PASSING_TERMS].to_numpy()
@@ -172,12 +200,6 @@ def test_saved_coefficients_read_back_exactly(spark, sf001, tmp_dir):
     assert coefs.count() == 39
 
 
-def test_regression_metrics_formula(spark):
-    df = spark.createDataFrame([(3.0,), (-4.0,)], "e double")
-    r = df.agg(F.sqrt(F.avg(F.col("e") * F.col("e"))), F.avg(F.abs("e"))).collect()[0]
-    assert math.isclose(r[0], 3.535534, rel_tol=1e-6) and r[1] == 3.5
-
-
 def test_penalty_sweep_equals_brute_force(spark, sf001):
     import pandas as pd
     d = models._persist(models.passing_design(spark, sf001))

@@ -204,3 +204,25 @@ def test_each_fetch_is_parsed_once(spark, totals, monkeypatch):
         "5L AS page_id", "url", "fetched_at", "status", "html", "error").write.mode("append").parquet(f"{totals}/stat_pages.parquet")
     assert store().count() == first + 3
     assert parsed == [[1, 2, 3], [5]]
+
+
+def test_parts_of_urls(spark):
+    urls = ["https://a.example/weekly?week=3&season=2020&showCategory=Passing#top", "http://a.example/x?statisticCategory=RUSHING",
+            "a.example/weekly?week=3", "https:///weekly"]
+    got = {r.url: tuple(r)[1:] for r in pages.url_components(spark.createDataFrame([(u,) for u in urls], "url string")).collect()}
+    assert got[urls[0]] == ("https", "a.example", "/weekly", "week=3&season=2020&showCategory=Passing", "top", "3", "2020", "Passing")
+    assert got[urls[1]] == ("http", "a.example", "/x", "statisticCategory=RUSHING", None, None, None, "RUSHING")
+    assert got[urls[2]] == (None,) * 8
+    assert got[urls[3]][:3] == ("https", None, "/weekly")
+
+
+def test_row_widths_and_blank_columns(spark, totals):
+    widths = {(r.page_id, r.width): (r.rows, r.header_width) for r in pages.row_width_profile(spark, totals).collect()}
+    assert widths[1, 1] == (1, 15) and widths[1, 7] == (5, 15) and widths[2, 5] == (3, 5)
+    # A made-up page whose second header is blank.
+    html = "<table><tr><th>A</th><th> \n</th></tr><tr><td>1</td><td>2</td></tr></table>"
+    spark.createDataFrame([(9, "https://s.example/weekly", dt.datetime(2025, 1, 1), 200, html, None)],
+                          "page_id long, url string, fetched_at timestamp, status int, html string, error string"
+                          ).write.mode("append").parquet(f"{totals}/stat_pages.parquet")
+    records = {r.page_id: r.record for r in pages.drop_blank_columns(spark, totals).where("page_id = 9").collect()}
+    assert records == {9: {"A": "1"}}

@@ -11,7 +11,7 @@ Everything is DataFrame expressions. Documents are joined to a table with a row
 for each source and never gathered by source.
 
 Defined cases: documents without a source form a source of their own; a source
-without a word is kept once; repeated rows share a place and are taken
+without a token is kept once; repeated rows share a place and are taken
 together; an empty table gives an empty mixture; columns named like an added one
 are replaced.
 """
@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 
 from gridcast.session import discard, materialize
 
+# Scripts that write words without spaces between them; their characters count one by one.
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+# Runs of letters, of digits and of other signs: the units that tokenizers cut text into first.
+PRE_TOKEN = (rf"[A-Za-z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]+|\p{{N}}+|[\p{{L}}\p{{M}}]|[^\s\p{{L}}\p{{M}}\p{{N}}]+")
+
 
 def bisect(holds, low: float = 0.0, high: float = 1.0, steps: int = 20) -> float:
     """The point between ``low``, where ``holds`` is true, and ``high``, where it
@@ -111,9 +116,9 @@ def mix_sources(docs: DataFrame, keys: list[str], source: str = "source", text:
     ``mix_copy`` (from 1), ``mix_weight`` (its source's) and ``mix_order``, which
     puts the blocks of each pass in a random order of its own.
 
-    ``budget`` is the mixture's size relative to the corpus, in words."""
-    words = F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = materialize(docs.select(group(source).alias("source"), place(keys, seed).alias("place"), words.alias("tokens")))
+    ``budget`` is the mixture's size relative to the corpus, in pre-tokens."""
+    tokens = F.coalesce(F.regexp_count(text, F.lit(PRE_TOKEN)), F.lit(0)).cast("long")
+    sized = materialize(docs.select(group(source).alias("source"), place(keys, seed).alias("place"), tokens.alias("tokens")))
     plan = plan_mixture(sized, evenness, max_copies, budget, block_tokens).select(
         F.col("source").alias("_mix_source"), F.col("weight").alias("mix_weight"),
         F.col("copies").alias("_mix_whole"), F.col("upto").alias("_mix_upto"))

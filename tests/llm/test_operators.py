@@ -79,6 +79,14 @@ def test_mixture_follows_its_weights(spark):
     assert mix_sources(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_scripts_without_spaces_get_a_fair_share(spark):
+    rows = [(k, "today we read a book" if k % 2 else "今天看書了", "spaced" if k % 2 else "unspaced") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mix_sources(docs, ["doc_id"], evenness=0.0, max_copies=100)
+    assert {(r.source, r.mix_weight, r.n) for r in taken.groupBy("source", "mix_weight").agg(F.count("*").alias("n")).collect()} == {
+        ("spaced", 0.5, 200), ("unspaced", 0.5, 200)}
+
+
 def test_contamination_in_one_and_several_parts(spark, docs, texts):
     w = texts[5].split()
     items = [(1, " ".join(w[10:30]).upper()), (2, "Two, words!"), (3, None), (4, "..."), (5, " ".join(w[60:73]))]

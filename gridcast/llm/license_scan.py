@@ -1,18 +1,24 @@
 """Licence statements in documents.
 
 A licence is stated by its name, its usual notice, an SPDX identifier or its whole
-terms. Each of these is a template that is confirmed only where a document has all
-its words in order; every confirmed place is a statement of its own. Terms that
-share passages with a licence's text but differ from it, and other sentences that
-mention a licence, are ``unknown``: they compress well when the compressor already
-knows the nearest licence's wording, so they are compressed alone and with every
-licence as a zstandard raw dictionary, and the one that shrinks them most is
-reported with the words that differ.
+terms. Text that knows a licence's wording compresses it well, so:
+
+1. Candidate blocks are stretches in licences' vocabulary, whichever licence it is,
+   and stretches that share passages with licences' terms.
+2. Each block is compressed alone and with every licence's templates as a zstandard
+   raw dictionary. The licences that shrink it most are its winners.
+3. A winner is confirmed where the block has all words of one of its templates in
+   order. What is left of the block is ranked again, so every licence of a passage
+   is a statement of its own.
+
+Altered terms, and other sentences that mention a licence, are ``unknown``; they are
+reported with the licence that shrinks them most and the words that differ.
 
 Defined cases: a NULL text has no statements; a title or notice just before altered
 terms of the same licence belongs to them and confirms nothing; ``-only``,
 ``-or-later``, ``+`` and exceptions of SPDX identifiers are left out of the
-licence's name; repeated rows are judged alike.
+licence's name; repeated rows are judged alike; an empty table gives an empty table;
+columns besides ``keys`` and the text are left out, whatever their names.
 """
 
 from __future__ import annotations
@@ -71,7 +77,7 @@ TEXTS = ("Apache-2.0", "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0",
 
 # A document without any of these has no statement; it is not looked at further.
 CUES = ("licen", "released under", "cc by", "cc-by", "ccby", "cc0", "cc 0", "cc-0", "all rights reserved", "gpl",
-        "creativecommons", "redistribut", "permission", "warrant")
+        "creativecommons", "creative commons", "redistribut", "permission", "warrant")
 MENTION = re.compile(r"(?i)licen[sc]e|released under|\bCC[ -]?(?:BY|0)\b|all rights reserved")
 WORD = re.compile(r"[A-Za-z0-9]+(?:\.[0-9]+)*")
 SAME = {"https": "http", "licence": "license", "licences": "licenses", "licenced": "licensed"}
@@ -81,6 +87,10 @@ AGAIN = re.compile(r" received a copy of the gnu (?:lesser |affero )?general pub
 SENTENCE = re.compile(r"\S.*?(?:[.;!?](?=\s)|$)")
 SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*((?:\(\s?)*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.I)
 SPDX_ID = re.compile(r"(?i)(?:\b(AND|OR|WITH)[ \t]+)?\(*([\w.+-]+)")
+CUE = re.compile("licens|gpl|^cc|^creative")  # in a word of every template
+# Licences of the greatest reduction, and those equal to the last of them. Four GNU licences differ
+# by a word or a digit only; a few bytes cannot always tell which is meant, the wording can.
+WINNERS = 4
 RUN = 5  # words in a row that mark a passage of a licence's terms
 LEAST_SHARE = 0.2  # of a licence's terms; less is a quotation or a notice
 HELD_CHARS = 32 << 20
@@ -105,6 +115,11 @@ def pattern(template: str) -> tuple[str, re.Pattern]:
     return next(w for p, w in zip(parts, plain) if w and p[:1] not in "[<"), re.compile(out + "(?= )")
 
 
+def spelled(template: str) -> str:
+    """A template's words, those that may be missing included."""
+    return " ".join(words(re.sub(r"<[^>]*>", " ", template)))
+
+
 def license_text(key: str) -> tuple[str, str]:
     """The terms of a licence, and its whole text."""
     text = pkgutil.get_data("gridcast.llm", f"license_texts/{key}.txt").decode()
@@ -145,14 +160,18 @@ class Matcher:
         self.alone = make()
         known = lambda text: make(dict_data=z.ZstdCompressionDict(text.encode(), dict_type=z.DICT_TYPE_RAWCONTENT))
         self.names = licenses
-        self.short = {k: known("\n".join(f.format(n) for n in names for f in FRAMES)) for k, names in licenses.items()}
         texts = {k: license_text(k) for k in TEXTS if k in licenses}
-        self.long = {k: known(terms) for k, (terms, _) in texts.items()}
+        notices = {k: [*names, *NOTICES.get(k, [])] for k, names in licenses.items()}
+        frames = {k: [f.format(n) for n in names for f in FRAMES] for k, names in licenses.items()}
+        self.known = {False: {k: known("\n".join(map(spelled, frames[k] + notices[k]))) for k in licenses},
+                      True: {k: known(spelled(terms)) for k, (terms, _) in texts.items()}}
+        self.templates = {False: {k: [pattern(n) for n in notices[k]] for k in licenses},
+                          True: {k: [pattern(terms)] for k, (terms, _) in texts.items()}}
+        self.vocabulary = {w for k in licenses for n in frames[k] + notices[k] for w in words(n)}
         self.terms = {k: words(terms) for k, (terms, _) in texts.items()}
         self.wording = {k: f" {' '.join(words(text))} " for k, (_, text) in texts.items()}
         self.runs = {" ".join(t[i:i + RUN]) for t in self.terms.values() for i in range(len(t) - RUN + 1)}
-        self.templates = [(k, False, *pattern(n)) for k, names in licenses.items() for n in [*names, *NOTICES.get(k, [])]]
-        self.templates += [(k, True, *pattern(terms)) for k, (terms, _) in texts.items()]
+        self.least = LEAST_SHARE * min(map(len, self.terms.values()), default=0)
         self.ids = {k.lower(): k for k in licenses}
         self.seen: dict[tuple, dict] = {}
         self.limit, self.held = limit, 0
@@ -175,11 +194,14 @@ class Matcher:
                     name = one[2].rstrip(".")
                     key = self.ids.get(re.sub(r"(?i)(?:-only|-or-later|\+)$", "", name).lower())
                     out.append(self.judge(name, key) | dict(begin=one.start(2), end=one.start(2) + len(name)))
-        confirmed = self.confirmed(plain, starts)
+        runs = [i for i in range(len(have) - RUN + 1) if " ".join(have[i:i + RUN]) in self.runs]
+        confirmed = self.confirmed(have, plain, starts, runs)
         if covered:
             confirmed = [c for c in confirmed if not any(places[c[0]][0] < e and b < places[c[1] - 1][1] for b, e in covered)]
 
-        for a, b, near in self.altered(have, [c[:2] for c in confirmed if c[3]]):
+        exact = [c[:2] for c in confirmed if c[3]]
+        for near in self.passages([i for i in runs if not any(a - RUN < i < b for a, b in exact)]):
+            a, b = near[0], near[-1] + RUN
             begin, end = places[a][0], places[b - 1][1]
             found = self.judge(text[begin:end], None, whole=True)
             if len(near) < LEAST_SHARE * len(self.terms[found["nearest"]]):
@@ -205,17 +227,29 @@ class Matcher:
             out.append(self.judge(text[begin:end], None) | dict(begin=begin, end=end))
         return sorted(out, key=lambda s: (s["begin"], s["end"]))
 
-    def confirmed(self, plain: str, starts: list[int]) -> list[tuple[int, int, str, bool]]:
-        """First and last word, licence and kind of every template that ``plain`` has
-        in full; of overlapping ones the first, then the longest."""
+    def confirmed(self, have: list[str], plain: str, starts: list[int], runs: list[int]) -> list[tuple[int, int, str, bool]]:
+        """First and last word, licence and kind of every template of a winner that its
+        block has in full; of overlapping ones the first, then the longest."""
+        blocks = [(a, b, False) for a, b in self.named(have)]
+        blocks += [(max(0, g[0] - GAP), min(len(have), g[-1] + RUN + GAP), True) for g in self.passages(runs)]
         found = []
-        for key, whole, first, full in self.templates:
-            if first in plain:
-                for m in full.finditer(plain):
-                    begin = m.start()
-                    lead = None if whole else LEAD.search(plain[max(0, begin - 60):begin])
-                    begin -= len(lead[0]) if lead else 0
-                    found.append((bisect_left(starts, begin + 1), bisect_left(starts, m.end()), key, whole))
+        while blocks:
+            a, b, whole = blocks.pop()
+            if b - a < self.least if whole else not any(map(CUE.search, have[a:b])):
+                continue
+            begin, end = starts[a] - 1, starts[b] if b < len(have) else len(plain)
+            best = None
+            for key in self.winners(" ".join(have[a:b]), whole):
+                for first, full in self.templates[whole][key]:
+                    m = plain.find(first, begin, end) >= 0 and full.search(plain, begin, end)
+                    if m:
+                        best = min(best or (m.start(), -m.end(), key), (m.start(), -m.end(), key))
+            if best:
+                at, to, key = best[0], -best[1], best[2]
+                lead = None if whole else LEAD.search(plain[max(0, at - 60):at])
+                first, last = (bisect_left(starts, k) for k in (at + 1, to))
+                found.append((bisect_left(starts, at + 1 - (len(lead[0]) if lead else 0)), last, key, whole))
+                blocks += [(a, first, whole), (last, b, whole)]
         kept, last = [], 0
         for one in sorted(found, key=lambda f: (f[0], -f[1])):
             if one[0] >= last:
@@ -223,39 +257,66 @@ class Matcher:
                 last = one[1]
         return kept
 
-    def altered(self, have: list[str], exact: list[tuple[int, int]]):
-        """Stretches outside ``exact`` that share many passages with licences' terms,
-        with the places of these passages."""
-        group, least = [], LEAST_SHARE * min(map(len, self.terms.values()), default=0)
-        for i in range(len(have) - RUN + 1):
-            if " ".join(have[i:i + RUN]) in self.runs and not any(a - RUN < i < b for a, b in exact):
-                if group and i - group[-1] > GAP + RUN:
-                    if len(group) >= least:
-                        yield group[0], group[-1] + RUN, group
-                    group = []
-                group.append(i)
-        if group and len(group) >= least:
-            yield group[0], group[-1] + RUN, group
-
-    def judge(self, block: str, key: str | None, whole: bool = False) -> dict:
-        """A statement of ``key``, or an unknown one with the nearest licence."""
-        asked = block, key, whole
+    def named(self, have: list[str]):
+        """Stretches of words that licences' names and notices consist of."""
+        begin = None
+        for i, w in enumerate([*have, ""]):
+            if w in self.vocabulary:
+                begin = i if begin is None else begin
+            elif begin is not None:
+                yield begin, i
+                begin = None
+
+    def passages(self, runs: list[int]):
+        """Groups of the places ``runs`` that lie close together, if they make up enough
+        of some licence's terms."""
+        group: list[int] = []
+        for i in runs:
+            if group and i - group[-1] > GAP + RUN:
+                if len(group) >= self.least:
+                    yield group
+                group = []
+            group.append(i)
+        if group and len(group) >= self.least:
+            yield group
+
+    def remember(self, asked: tuple, make, size) -> object:
         if asked not in self.seen:
-            found = self.measure(*asked)
-            self.held += len(block) + sum(map(len, found["differences"]))
+            found = make()
+            self.held += len(asked[0]) + size(found)
             if len(self.seen) >= self.limit or self.held > HELD_CHARS:
                 self.seen.clear()
                 self.held = 0
             self.seen[asked] = found
         return self.seen[asked]
 
+    def reductions(self, block: str, whole: bool) -> dict[str, float]:
+        """By how much each licence's dictionary shrinks a block, greatest first."""
+
+        def make():
+            data = block.encode()
+            size = len(self.alone.compress(data))
+            found = {k: 1 - len(c.compress(data)) / size for k, c in self.known[whole].items()}
+            return dict(sorted(found.items(), key=lambda f: (-f[1], f[0])))
+
+        return self.remember((block, whole), make, len)
+
+    def winners(self, block: str, whole: bool) -> list[str]:
+        found = self.reductions(block, whole)
+        least = list(found.values())[:WINNERS][-1] if found else 0
+        return [k for k, r in found.items() if r >= least]
+
+    def judge(self, block: str, key: str | None, whole: bool = False) -> dict:
+        """A statement of ``key``, or an unknown one with the nearest licence."""
+        return self.remember((block, key, whole), lambda: self.measure(block, key, whole),
+                             lambda found: sum(map(len, found["differences"])))
+
     def measure(self, block: str, key: str | None, whole: bool) -> dict:
-        data, known = block.encode("utf-8", "replace"), self.long if whole else self.short
-        size = len(self.alone.compress(data))
-        reduction = {k: 1 - len(c.compress(data)) / size for k, c in known.items() if key in (None, k)}
+        have = words(block)
+        reduction = self.reductions(" ".join(have), whole)
         if key:
             return dict(license=key, nearest=key, reduction=reduction[key], differences=[])
-        nearest, have = min(reduction, key=lambda k: (-reduction[k], k)), words(block)
+        nearest = next(iter(reduction))
         off = text_differences(self.terms[nearest], have) if whole else min(
             (differences(words(n), have) for n in self.names[nearest]), key=len)
         return dict(license="unknown", nearest=nearest, reduction=reduction[nearest], differences=off)

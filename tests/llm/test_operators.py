@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.components import connected_components
 from gridcast.llm.decontamination import find_contamination
 from gridcast.llm.language_id import UNKNOWN, predict_languages
-from gridcast.llm.license_scan import LICENSES, TEXTS, Matcher, license_text, scan_licenses
+from gridcast.llm.license_scan import LICENSES, NOTICES, TEXTS, Matcher, license_text, scan_licenses
 from gridcast.llm.quality_rules import score_quality
 from gridcast.llm.shingle_join import near_duplicates
 from gridcast.llm.source_mixing import mix_sources
@@ -185,6 +185,17 @@ def test_licences_are_known_by_notice_identifier_and_terms():
         assert {"-except", "-on", "-sundays"} <= set(match(altered)[0]["differences"])
 
 
+def test_compression_chooses_the_licence():
+    match = Matcher(LICENSES)
+    for key, names in LICENSES.items():
+        for name in [*names, *NOTICES.get(key, [])]:
+            text = f"Some text about a house. {re.sub(r'[][]', '', name)}, and more about a garden."
+            assert [s["license"] for s in match(text)] == [key], name
+    blind = Matcher(LICENSES)
+    blind.known[False]["MIT"] = blind.alone  # shrinks nothing, so it never wins
+    assert [[s["license"] for s in m("Licensed under the MIT License.")] for m in (match, blind)] == [["MIT"], ["unknown"]]
+
+
 def test_languages_of_held_out_documents(spark):
     samples = {"en": "the house and that which was there with thing", "de": "der und die nicht eine schule auch für zwischen",
                "fr": "les dans une être avec pour quelle où français"}

@@ -7,6 +7,7 @@ so the total number of open requests is tasks x threads."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 import urllib.error
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,9 @@ FetchResult = tuple
 Fetcher = Callable[[str], FetchResult]
 
 USER_AGENT = "Mozilla/5.0 (compatible; gridcast page fetcher)"
+# Statuses of servers that may answer later.
+BUSY = (429, 500, 502, 503, 504)
+BODIES_AT_ONCE = 64  # held by a task before it hands them on
 
 
 def http_fetcher(timeout: float = 10.0) -> Fetcher:
@@ -42,21 +46,38 @@ def http_fetcher(timeout: float = 10.0) -> Fetcher:
     return fetch
 
 
+def with_retries(fetcher: Fetcher, attempts: int = 3, pause: float = 1.0) -> Fetcher:
+    """A fetcher that asks busy servers up to ``attempts`` times, each time after
+    twice the ``pause`` (in seconds) before."""
+
+    def fetch(url: str) -> FetchResult:
+        for k in range(attempts):
+            if k:
+                time.sleep(pause * 2 ** (k - 1))
+            found = fetcher(url)
+            if found[0] not in BUSY:
+                break
+        return found
+
+    return fetch
+
+
 def fetch_pages(requests: DataFrame, fetcher: Fetcher | None = None, tasks: int = 8,
                 threads_per_task: int = 4) -> DataFrame:
     """Fetch the ``url`` of every request row: ``page_id`` (the request id),
     ``url``, ``fetched_at``, ``status``, ``html`` and ``error``. At most
     ``tasks`` x ``threads_per_task`` requests are in flight."""
-    fetcher = fetcher or http_fetcher()
+    fetcher = fetcher or with_retries(http_fetcher())
 
     def run(batches):
         with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
-            for pdf in batches:
-                urls = list(pdf["url"])
+            for at, pdf in ((k, pdf) for pdf in batches for k in range(0, len(pdf), BODIES_AT_ONCE)):
+                part = pdf.iloc[at:at + BODIES_AT_ONCE]
+                urls = list(part["url"])
                 results = list(pool.map(lambda u: _safe(fetcher, u), urls))
                 now = dt.datetime.now(dt.timezone.utc)
                 yield pd.DataFrame({
-                    "page_id": pdf["request_id"].astype("int64"), "url": urls,
+                    "page_id": part["request_id"].astype("int64").to_list(), "url": urls,
                     "fetched_at": [now] * len(urls),
                     "status": pd.array([r[0] for r in results], dtype="Int32"),
                     "html": [r[1] for r in results], "error": [r[2] for r in results]})

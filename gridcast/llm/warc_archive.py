@@ -10,7 +10,9 @@ record.
 
 Defined cases: NULL html is an empty payload; a NULL URL has an empty key; of
 repeated rows with the largest key all are responses; rows without a key are
-written and come back without one.
+written and come back without one; rows that share a URL and a key come back each
+with its own payload; an empty table gives an empty table; columns besides key, URL
+and html are left out, whatever their names.
 """
 
 from __future__ import annotations
@@ -39,12 +41,13 @@ BLOCK_LINES = 2000
 READ_AHEAD = 4 << 20
 
 
-def capture_key(url: Column, key: Column) -> Column:
-    """Sort key of a capture: reversed host, rest of the URL, and its row's key."""
+def capture_key(url: Column, key: Column, digest: Column) -> Column:
+    """Sort key of a capture: reversed host, rest of the URL, its row's key, and the
+    payload's digest, which tells captures with one URL and key apart."""
     host = F.lower(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1))
     rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)", 1)
     surt = F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)
-    return F.concat_ws("\n", F.coalesce(surt, F.lit("")), F.coalesce(key.cast("string"), F.lit("")))
+    return F.concat_ws("\n", F.coalesce(surt, F.lit("")), F.coalesce(key.cast("string"), F.lit("")), digest)
 
 
 def find_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -232,7 +235,8 @@ def archive_pages(pages: DataFrame, key: str, url: str = "url", html: str = "htm
     kind = pages.schema[key].dataType
     payload = F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8")
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), payload.alias("payload")).withColumns(
-        {"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("long"), "capture": capture_key(F.col("url"), F.col("key"))})
+        {"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("long")}).withColumn(
+        "capture", capture_key(F.col("url"), F.col("key"), F.col("digest")))
     chosen = rows.join(find_revisits(rows, min_bytes), ["key", "digest"], "left").withColumn(
         "payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
     text = {"key": F.coalesce(F.col("key").cast("string"), F.lit("")), "refers_to": F.col("refers_to").cast("string")}

@@ -123,6 +123,14 @@ def test_archive_reads_back_what_it_wrote(spark):
     assert archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), "page_id").count() == 0
 
 
+def test_captures_with_one_url_and_key_keep_their_payloads(spark):
+    pages = [(None, "http://a.example/", "one"), (None, "http://a.example/", "two"), (1, "http://a.example/", "x" * 1000),
+             (1, "http://a.example/", "y" * 2000), (1, "http://a.example/", "y" * 2000)]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("digest", F.lit("another column"))
+    got = Counter((r.page_id, r.payload_digest, r.record_type) for r in archive_pages(docs, "page_id").collect())
+    assert got == Counter((i, hashlib.sha1(html.encode()).hexdigest(), "response") for i, _, html in pages)
+
+
 def test_token_counts_and_files_equal_the_library(spark, docs, texts):
     from tokenizers import Tokenizer
 

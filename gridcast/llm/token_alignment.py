@@ -80,11 +80,12 @@ class PieceSide:
 
 def spaced_words(raw: np.ndarray) -> np.ndarray:
     """Starts of words at single spaces, over which neither side joins text: not after
-    another space or its SentencePiece sign, nor before white space or signs that may be."""
+    another space or its SentencePiece sign, nor before white space, signs that may be, or the end."""
     open_ended = byte_set(b" \t\n\v\f\r\xc2\xe1\xe2\xe3")
     start = raw == 0x20
     start[1:] &= (raw[:-1] != 0x20) & (raw[:-1] != SPACE_SIGN[-1])
     start[:-1] &= ~open_ended[raw[1:]]
+    start[-1:] = False
     return start
 
 

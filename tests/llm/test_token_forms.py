@@ -107,3 +107,11 @@ def test_alignment_equals_brute_force(docs):
         got = score_links(align_tokens(docs, ["doc_id"], *files), table_pairs).drop("n_overlaps").collect()
         assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
     assert score_links(align_tokens(docs.limit(0), ["doc_id"], *files)).count() == 0
+
+
+@pytest.mark.parametrize("after", [[], [None], [""], ["two"]])
+def test_alignment_keeps_a_text_that_ends_in_a_space(spark, after):
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(["one ", *after])], "doc_id long, text string").coalesce(1)
+    first = align_tokens(docs, ["doc_id"], *files).filter("doc_id = 0").first()
+    assert (first.n_a, first.n_b, first.n_groups) == (2, 2, 2)

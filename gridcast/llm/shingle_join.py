@@ -36,7 +36,7 @@ from gridcast.session import discard, materialize
 
 PARTS = 32  # equal ranges of hashes by which sets are compared before their texts
 FLUSH = 4_000_000
-SLICE = 2 << 20
+SLICE = 512 << 10
 ID_BITS = 1 << 23
 
 
@@ -51,8 +51,14 @@ def describe_sets(docs: DataFrame, size: int, often: int) -> DataFrame:
         shingler, kept, total = Shingler(size), [], 0
 
         def frequent():
-            values, counts = np.unique(np.concatenate(kept), return_counts=True)
-            values, counts = values[counts >= often], counts[counts >= often]
+            # Sorted in place: a worker holds these hashes once, not several times over.
+            values = np.concatenate(kept)
+            kept.clear()
+            values.sort()
+            last = values[often - 1:]
+            shared = np.unique(last[last == values[:len(last)]])
+            counts = np.searchsorted(values, shared, "right") - np.searchsorted(values, shared)
+            values = shared
             return pa.RecordBatch.from_arrays([
                 pa.nulls(len(values), key_type), pa.array(counts.astype(np.int64)), pa.array(values.view(np.int64)),
                 pa.nulls(len(values), pa.int64()), pa.nulls(len(values), pa.list_(pa.int32())),
@@ -72,7 +78,7 @@ def describe_sets(docs: DataFrame, size: int, often: int) -> DataFrame:
                 total += sum(map(len, sets))
                 if total > FLUSH:
                     yield frequent()
-                    kept, total = [], 0
+                    total = 0
         if kept:
             yield frequent()
 

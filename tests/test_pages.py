@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.plans import page_priors, pages, pages_sql
-from gridcast.sources import parsed_pages
+from gridcast.sources import html, parsed_pages
 from gridcast.sources.html import page_rows, parse_tr_rows
 from tests.oracle import assert_same, duck
 
@@ -226,3 +226,33 @@ def test_row_widths_and_blank_columns(spark, totals):
                           ).write.mode("append").parquet(f"{totals}/stat_pages.parquet")
     records = {r.page_id: r.record for r in pages.drop_blank_columns(spark, totals).where("page_id = 9").collect()}
     assert records == {9: {"A": "1"}}
+
+
+@pytest.mark.parametrize("page,plain", [
+    ("<!doctype html><!-- c --><title>T</title><table>\n<tr><th>A</th></tr><tr><TD class=\"n\">1 &amp; 2<br>3</td>"
+     "<td><a href=\"/players/7\">x</a></td></table>", True),
+    ("<table><tr><td class=x>1</td></tr></table>", False),
+    ("<script>if (a<b) {}</script><table><tr><td>1</td></tr></table>", False),
+    ("<table><tr><td>1 < 2</td></tr></table>", False),
+    ("<table><tr><td><a href=\"?a=1&amp;b=2\">1</a></td></tr></table>", False),
+])
+def test_well_formed_pages_are_read_the_short_way(page, plain):
+    slow = html._TableRows()
+    slow.feed(page)
+    slow.finish()
+    assert html._TableRows().feed_plain(page) == plain
+    assert parse_tr_rows(page) == (slow.rows, slow.headers)
+
+
+def test_only_wanted_pages_are_parsed(spark, tmp_dir):
+    # made-up pages at made-up URLs
+    page = "<table><tr><th>A</th></tr><tr><td>1</td></tr></table>"
+    rows = [(k, f"https://x.example/{k}", dt.datetime(2020, 1, 1), 200, page) for k in range(3)]
+    spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp, status int, html string").write.parquet(
+        f"{tmp_dir}/stat_pages.parquet")
+    store, ids = f"{tmp_dir}/store", lambda df: sorted(r.page_id for r in df.select("page_id").distinct().collect())
+    wanted = spark.createDataFrame([(1,)], "page_id long")
+    assert ids(parsed_pages.parsed_page_rows(spark, tmp_dir, store, wanted)) == [1]
+    assert ids(spark.read.parquet(f"{store}/*/rows")) == [1]
+    assert parsed_pages.parsed_page_rows(spark, tmp_dir, store).count() == 6
+    assert ids(parsed_pages.parsed_page_rows(spark, tmp_dir, store, wanted)) == [1]

@@ -71,21 +71,38 @@ def panels_of(facts: DataFrame, prior: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, map(panel, CATEGORIES))
 
 
+def replace_partitions(df: DataFrame, path: str, schema: str) -> DataFrame:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows for, and return
+    the rows of ``df`` as stored."""
+    if not path_exists(df.sparkSession, path):
+        overwrite_partitions(df, path, PARTITION)
+        return df.sparkSession.read.schema(schema).parquet(path).select(*columns_of(schema))
+    # Stored first: a partition can't be replaced by a plan that still reads it.
+    rows = materialize(df)
+    overwrite_partitions(rows, path, PARTITION)
+    return rows
+
+
 def apply_rows(batch: DataFrame, prior: DataFrame, base: str) -> None:
     """Merge a batch of staged rows into the facts and panels at ``base``. Applying a batch
     again changes nothing, so a replay after a crash is harmless."""
     spark = batch.sparkSession
+    version = [[*PLAYER_SEASON, "week"], ["loaded_at", "source_url", "yds"]]
+    if not path_exists(spark, f"{base}/panels"):
+        # All player-seasons are new, or were left without panels by a run that failed.
+        before = spark.read.schema(FACTS).parquet(f"{base}/facts") if path_exists(spark, f"{base}/facts") else None
+        rows = batch if before is None else before.select(*columns_of(FACTS)).unionByName(batch)
+        facts = replace_partitions(latest_by(rows, *version).select(*columns_of(FACTS)), f"{base}/facts", FACTS)
+        replace_partitions(panels_of(facts, prior), f"{base}/panels", PANEL)
+        discard(facts)
+        return
     new = materialize(batch)
     touched = materialize(new.select(*PLAYER_SEASON).distinct())
-    facts = materialize(latest_by(stored(spark, f"{base}/facts", FACTS, touched).unionByName(new), [*PLAYER_SEASON, "week"],
-                                  ["loaded_at", "source_url", "yds"]).select(*columns_of(FACTS)))
+    facts = replace_partitions(latest_by(stored(spark, f"{base}/facts", FACTS, touched).unionByName(new), *version)
+                               .select(*columns_of(FACTS)), f"{base}/facts", FACTS)
     again = panels_of(facts.join(touched, PLAYER_SEASON, "left_semi"), prior)
     others = stored(spark, f"{base}/panels", PANEL, touched).join(touched, PLAYER_SEASON, "left_anti")
-    # Stored first: a partition can't be replaced by a plan that still reads it.
-    panels = materialize(others.unionByName(again))
-    overwrite_partitions(panels, f"{base}/panels", PARTITION)
-    overwrite_partitions(facts, f"{base}/facts", PARTITION)
-    discard(new, touched, facts, panels)
+    discard(new, touched, facts, replace_partitions(others.unionByName(again), f"{base}/panels", PANEL))
 
 
 def stream_feature_panels(spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None,

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.plans import pages, weekly
+from gridcast.session import materialize
 from gridcast.sources.tables import read_table
 from gridcast.streaming import panels, upserts, upserts_sql
 from tests.oracle import assert_same, duck
@@ -132,3 +133,10 @@ def test_streamed_panels_equal_a_full_rebuild(spark, odd, tmp_dir):
         assert rows(own) == rows(want) and own.count() > 0
         assert own.select(*[F.count(c) for c in got.columns if c not in columns and c != "category"]).first() == tuple(
             0 for c in got.columns if c not in columns and c != "category")
+
+
+def test_a_first_batch_is_not_stored_twice(spark, odd, tmp_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(panels, "materialize", lambda df: kept.append(df.columns) or materialize(df))
+    first = panels.stream_feature_panels(spark, odd, os.path.join(tmp_dir, "out"))
+    assert first.count() > 0 and len(kept) == 1  # the priors

@@ -8,6 +8,9 @@ rows under each bracket and keeps only the rows inside it (about
 2·margin·n rows, plus ties). Those are counted per distinct value and
 ranked, and the order statistics are read off with the exact offsets, then
 linearly interpolated. Nothing is collected to the driver.
+
+The brackets are stored, so that Spark knows how few they are and sends them to the
+rows; joined in any other way, all rows of a group would be sorted in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.session import materialize
+
 
 def value_ranks(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Distinct non-null values per group with their count ``c``, first and
@@ -68,9 +73,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[str
             lo = F.when(F.lit(d) >= need, lo_d).otherwise(lo)
             hi = F.when(F.lit(d) >= need, hi_d).otherwise(hi)
         bounds[k] = (lo, hi)
-    stats = stats.select(*keys, "n", *[e.alias(f"__{side}_{k}") for k, (lo, hi) in bounds.items()
-                                       for side, e in (("lo", lo), ("hi", hi))])
-    # One row per group: a broadcast once adaptive execution has measured it.
+    stats = materialize(stats.select(*keys, "n", *[e.alias(f"__{side}_{k}") for k, (lo, hi) in bounds.items()
+                                                   for side, e in (("lo", lo), ("hi", hi))]))
     joined = v.join(stats, keys)
     below = joined.groupBy(*keys).agg(*[
         F.count(F.when(F.col("__v") < F.col(f"__lo_{k}"), 1)).alias(f"__below_{k}")
@@ -81,14 +85,9 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[str
                F.lit(k)) for k in names]))
     band = joined.select(*keys, "__v", F.explode(in_band).alias("__level"))
     ranks = value_ranks(band, keys + ["__level"], "__v")
-    levels_df = stats.select(*keys, "n").join(below, keys)
-    per_level = [levels_df.select(*keys, "n", F.lit(k).alias("__level"),
-                                  F.col(f"__below_{k}").alias("__below"),
-                                  F.lit(float(q)).alias("__q"))
-                 for k, q in levels.items()]
-    targets = per_level[0]
-    for t in per_level[1:]:
-        targets = targets.unionByName(t)
+    per_level = F.array(*[F.struct(F.lit(k).alias("__level"), F.col(f"__below_{k}").alias("__below"),
+                                   F.lit(float(q)).alias("__q")) for k, q in levels.items()])
+    targets = stats.select(*keys, "n").join(below, keys).select(*keys, "n", F.inline(per_level))
     pos = F.col("__q") * (F.col("n") - 1)
     targets = targets.select(*keys, "n", "__level", (F.floor(pos) - F.col("__below")).alias("__i0"),
                              (F.ceil(pos) - F.col("__below")).alias("__i1"),

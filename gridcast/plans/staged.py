@@ -13,7 +13,7 @@ from gridcast.functions.text import (INTEGER_PATTERN, NUMBER_PATTERN, normalise_
 from gridcast.functions.urls import url_week
 from gridcast.session import output_dir, run_concurrently
 from gridcast.sources import text_tables
-from gridcast.sources.storage import overwrite_partitions, store
+from gridcast.sources.storage import equal_rows_together, overwrite_partitions, store
 from gridcast.sources.tables import (CATEGORIES, RAW_TABLES, TEXT_COLUMNS, all_weekly,
                                      read_table, weekly_table)
 
@@ -137,12 +137,11 @@ def distinct_weekly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: rows before and after removing whole-row duplicates, and
     (player, season, URL week) keys that still have several rows.
 
-    One chain of aggregates: rows are counted per distinct row (map-side
-    combined), then per key; the totals come from the per-key counts."""
+    One chain of aggregates: rows are counted per distinct row, then per key; the totals come from the per-key counts."""
     frames = []
     for cat in CATEGORIES:
         raw = weekly_table(spark, data_dir, cat)
-        per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+        per_row = equal_rows_together(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
         per_key = per_row.groupBy("player_id", "season", url_week("source_url").alias("w")).agg(
             F.count(F.lit(1)).alias("distinct_rows"), F.sum("copies").alias("rows"))
         frames.append(per_key.agg(
@@ -243,7 +242,7 @@ def load_staged_tables(spark: SparkSession, data_dir: str, out: str | None = Non
     base = out or output_dir(spark, "staged")
     # The tables are independent: they are stored as concurrent jobs.
     stored = run_concurrently({
-        name: (lambda n=name: store(read_table(spark, data_dir, n).dropDuplicates(),
+        name: (lambda n=name: store(equal_rows_together(read_table(spark, data_dir, n)).dropDuplicates(),
                                     f"{base}/{n}"))
         for name in STAGED_TABLES})
     frames = []

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from gridcast.operators.quantiles import exact_quantiles
+from gridcast.sources.storage import equal_rows_together
 
 
 def plan_of(df) -> str:
@@ -15,3 +16,11 @@ def test_quantiles_never_sort_whole_groups(spark):
     # Only the few ranks inside the brackets may be sorted for a join.
     assert plan_of(found).count("SortMergeJoin") <= 1
     assert sorted(map(tuple, found.collect())) == [(0, 1_000_000, 499_999.5, 1_499_998.5), (1, 1_000_000, 500_000.5, 1_499_999.5)]
+
+
+def test_equal_rows_meet_in_tasks_of_bounded_size(spark):
+    rows = spark.range(3000).select((F.col("id") % 1000).alias("a"), F.when(F.col("id") % 2 == 0, "even").alias("b"))
+    dealt = equal_rows_together(rows, at_once=100)
+    assert dealt.rdd.getNumPartitions() == 31
+    assert dealt.withColumn("task", F.spark_partition_id()).distinct().count() == 1000
+    assert plan_of(dealt.dropDuplicates()).count("Exchange") == 1

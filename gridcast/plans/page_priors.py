@@ -33,12 +33,15 @@ def totals_lines(rows: DataFrame) -> DataFrame:
 def resolve_lines(lines: DataFrame, weekly: DataFrame) -> DataFrame:
     """``lines`` with the ``player_id`` that ``weekly`` rows of the same category, season,
     name and team carry, and how it was found: ``one``, ``none`` or ``several``."""
-    known = (weekly.where(F.col("player_id").isNotNull())
-             .select(F.upper("category").alias("category"), "season", normalise_name("name").alias("_name"),
-                     team_code("team").alias("_team"), "player_id")
-             # The least and the greatest id tell one player from several without a list.
+    # The least and the greatest id tell one player from several without a list. Names as they
+    # are written in a season are stored first, else Spark would normalise them for every week.
+    written = materialize(weekly.where(F.col("player_id").isNotNull())
+                          .groupBy(F.upper("category").alias("category"), "season", "name", "team")
+                          .agg(F.min("player_id").alias("_least"), F.max("player_id").alias("_greatest")))
+    known = (written.select("category", "season", normalise_name("name").alias("_name"), team_code("team").alias("_team"),
+                            "_least", "_greatest")
              .groupBy("category", "season", "_name", "_team")
-             .agg(F.min("player_id").alias("_least"), F.max("player_id").alias("_greatest")))
+             .agg(F.min("_least").alias("_least"), F.max("_greatest").alias("_greatest")))
     found = (F.when(F.col("_least").isNull(), "none").when(F.col("_least") < F.col("_greatest"), "several")
              .otherwise("one"))
     keyed = lines.withColumns({"_name": normalise_name("player"), "_team": team_code("team")})

@@ -1,8 +1,11 @@
 """Steps whose memory or time must not follow the size of a group, a file or a season."""
 
+import unicodedata
+
 from pyspark.sql import functions as F
 
 from gridcast.operators.quantiles import exact_quantiles
+from gridcast.plans.page_priors import resolve_lines
 from gridcast.sources.storage import equal_rows_together
 
 
@@ -24,3 +27,18 @@ def test_equal_rows_meet_in_tasks_of_bounded_size(spark):
     assert dealt.rdd.getNumPartitions() == 31
     assert dealt.withColumn("task", F.spark_partition_id()).distinct().count() == 1000
     assert plan_of(dealt.dropDuplicates()).count("Exchange") == 1
+
+
+def test_players_are_found_without_normalising_every_week(spark, tmp_dir):
+    # Made-up players; one name is written in two Unicode forms.
+    name = "Émile Test"
+    spark.createDataFrame(
+        [("passing", 2020, unicodedata.normalize(form, name), "abc", player) for form, player in (("NFC", 1), ("NFD", 2))]
+        + [("passing", 2020, "Ann Test", "abc\t", 3)] * 5,
+        "category string, season int, name string, team string, player_id long").write.parquet(f"{tmp_dir}/weeks")
+    lines = spark.createDataFrame([("PASSING", 2020, name, "ABC"), ("PASSING", 2020, "Ann  Test", "ABC"), ("PASSING", 2020, "No One", "ABC")],
+                                  "category string, season int, player string, team string")
+    found = resolve_lines(lines, spark.read.parquet(f"{tmp_dir}/weeks"))
+    assert f"{tmp_dir}/weeks" not in plan_of(found)
+    assert {r.player: (r.found, r.player_id) for r in found.collect()} == {
+        name: ("several", None), "Ann  Test": ("one", 3), "No One": ("none", None)}

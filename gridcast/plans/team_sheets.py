@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.plans import models, weekly
-from gridcast.session import output_dir, run_concurrently, scratch_path
+from gridcast.session import discard, materialize, output_dir, run_concurrently, scratch_path
 from gridcast.sources.tables import CATEGORIES
 
 STORED_PANELS = {"passing": weekly.passing_features, "rushing": weekly.rushing_features,
@@ -24,17 +24,25 @@ def publish_feature_tables(spark: SparkSession, data_dir: str, out: str | None =
     """Scored facts, priors and panel of every category as catalog tables
     (``passing_processed_step1``, ``passing_recap``, ``passing_model_data``, ...),
     each replaced whole. Returns rows, players and seasons of each table, read
-    back by name. Their files lie in ``out``, so a new session can publish again."""
+    back by name. Their files lie in ``out``, so a new session can publish again.
+
+    Rows are scored and priors typed once: panels are built from the published facts."""
     base = out or output_dir(spark, "tables")
-    priors = weekly.priors(spark, data_dir)
-    tables = {}
-    for cat in CATEGORIES:
-        tables[f"{cat}_processed_step1"] = weekly.scored_category(spark, data_dir, cat)
-        tables[f"{cat}_recap"] = priors.where(F.col("category") == cat.upper())
-        tables[f"{cat}_model_data"] = models.PANELS[cat](spark, data_dir)
-    run_concurrently({name: (lambda n=name, t=table: t.write.mode("overwrite").format("parquet")
-                             .option("path", f"{base}/{n}").saveAsTable(n))
-                      for name, table in tables.items()})
+    tables = [f"{cat}_{step}" for cat in CATEGORIES for step in ("processed_step1", "recap", "model_data")]
+    priors = materialize(weekly.priors(spark, data_dir))
+
+    def save(name: str, table: DataFrame) -> None:
+        table.write.mode("overwrite").format("parquet").option("path", f"{base}/{name}").saveAsTable(name)
+
+    def publish(cat: str) -> None:
+        save(f"{cat}_recap", priors.where(F.col("category") == cat.upper()))
+        save(f"{cat}_processed_step1", weekly.scored_category(spark, data_dir, cat))
+        how, measures, target = weekly.PANEL_SPECS[cat]
+        save(f"{cat}_model_data", weekly.build_panel(spark.table(f"{cat}_processed_step1"), priors, cat, how, measures, target,
+                                                     keep_rate=cat == "passing"))
+
+    run_concurrently({cat: (lambda c=cat: publish(c)) for cat in CATEGORIES})
+    discard(priors)
     return reduce(DataFrame.unionByName, [
         spark.table(name).agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("player_id").alias("players"),
                               F.min("season").alias("first_season"), F.max("season").alias("last_season"))

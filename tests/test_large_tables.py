@@ -5,6 +5,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from gridcast.operators.quantiles import exact_quantiles
+from gridcast.plans import team_sheets, weekly
 from gridcast.plans.page_priors import resolve_lines
 from gridcast.sources.storage import equal_rows_together
 
@@ -42,3 +43,10 @@ def test_players_are_found_without_normalising_every_week(spark, tmp_dir):
     assert f"{tmp_dir}/weeks" not in plan_of(found)
     assert {r.player: (r.found, r.player_id) for r in found.collect()} == {
         name: ("several", None), "Ann  Test": ("one", 3), "No One": ("none", None)}
+
+
+def test_published_facts_are_scored_once(spark, sf001, tmp_dir, monkeypatch):
+    scored, score = [], weekly.scored_category
+    monkeypatch.setattr(weekly, "scored_category", lambda s, d, c: scored.append(c) or score(s, d, c))
+    team_sheets.publish_feature_tables(spark, sf001, tmp_dir)
+    assert sorted(scored) == ["passing", "receiving", "rushing"]

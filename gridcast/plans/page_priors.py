@@ -67,7 +67,9 @@ def resolved_totals(spark: SparkSession, data_dir: str, weekly: DataFrame | None
     """The lines of the latest fetch of every season-totals page, with their players."""
     latest = latest_ok_pages(read_table(spark, data_dir, "stat_pages"), "/categorystats")
     weekly = weekly or all_weekly(spark, data_dir, ["season", "name", "team", "player_id"])
-    return resolve_lines(totals_lines(latest_page_rows(spark, data_dir, latest)), weekly)
+    # Stored, else Spark would build the records again for each condition on their fields.
+    lines = materialize(totals_lines(latest_page_rows(spark, data_dir, latest)))
+    return resolve_lines(lines, weekly)
 
 
 def recap_page_priors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

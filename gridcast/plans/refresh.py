@@ -42,7 +42,8 @@ def page_facts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Newest weekly pages as staged rows per category (the shape of the
     weekly tables), loaded at their fetch time."""
     latest = latest_ok_pages(read_table(spark, data_dir, "stat_pages"), "/weekly")
-    rows = weekly_page_rows(latest_page_rows(spark, data_dir, latest), extra=["player_id", "url", "fetched_at"])
+    # Every category reads the rows, and more than once.
+    rows = materialize(weekly_page_rows(latest_page_rows(spark, data_dir, latest), extra=["player_id", "url", "fetched_at"]))
     out = {}
     for cat in CATEGORIES:
         r = rows.where(F.col("category") == cat)

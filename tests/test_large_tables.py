@@ -5,8 +5,10 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from gridcast.operators.quantiles import exact_quantiles
-from gridcast.plans import team_sheets, weekly
+from gridcast.plans import refresh, team_sheets, weekly
 from gridcast.plans.page_priors import resolve_lines
+from gridcast.plans.pages import records_of
+from gridcast.sources.html import page_rows
 from gridcast.sources.storage import equal_rows_together
 
 
@@ -50,3 +52,16 @@ def test_published_facts_are_scored_once(spark, sf001, tmp_dir, monkeypatch):
     monkeypatch.setattr(weekly, "scored_category", lambda s, d, c: scored.append(c) or score(s, d, c))
     team_sheets.publish_feature_tables(spark, sf001, tmp_dir)
     assert sorted(scored) == ["passing", "receiving", "rushing"]
+
+
+def test_header_names_are_cleaned_once_a_row(spark):
+    # A made-up page whose header names a column twice.
+    page = "<table><tr><th>\nA</th><th>B</th><th>A\t</th></tr><tr><td>1</td><td>2</td><td>3</td></tr></table>"
+    records = records_of(page_rows(spark.createDataFrame([(1, page)], "page_id long, html string")))
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert [r.record for r in records.collect()] == [{"B": "2", "A": "3"}]
+
+
+def test_page_facts_are_read_from_stored_rows(spark, sf001):
+    for facts in refresh.page_facts(spark, sf001).values():
+        assert "page_headers" not in facts._jdf.queryExecution().optimizedPlan().toString()

@@ -58,7 +58,8 @@ def forecast_intervals(spark: SparkSession, data_dir: str, cover: float = 0.9, b
     edges = materialize(seen.groupBy(*group).agg(F.array(*[centre + z * spread for z in places]).alias("edges")))
 
     def binned(rows: DataFrame) -> DataFrame:
-        below: Column = F.size(F.filter("edges", lambda e: e < F.col("pred_points")))
+        # Written out: Spark compiles comparisons, but steps through a function over an array.
+        below: Column = reduce(Column.__add__, [(F.get("edges", F.lit(i)) < F.col("pred_points")).cast("int") for i in range(len(places))], F.lit(0))
         return rows.join(F.broadcast(edges), group).withColumn("bin", below)
 
     errors = binned(seen).withColumn("error", F.col("points") - F.col("pred_points"))

@@ -5,6 +5,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from gridcast.operators.quantiles import exact_quantiles
+from gridcast.operators.linear import moments, product_parts
 from gridcast.plans import refresh, team_sheets, weekly
 from gridcast.plans.page_priors import resolve_lines
 from gridcast.plans.pages import records_of
@@ -65,3 +66,11 @@ def test_header_names_are_cleaned_once_a_row(spark):
 def test_page_facts_are_read_from_stored_rows(spark, sf001):
     for facts in refresh.page_facts(spark, sf001).values():
         assert "page_headers" not in facts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_moments_leave_few_rows_to_add_up(spark):
+    rows = spark.range(10_000, numPartitions=4).selectExpr("IF(id % 3 = 0, NULL, id % 3) AS g", "double(id) AS y", "double(id % 7) AS x")
+    assert product_parts(rows, [F.col("x"), F.col("y")], ["g"]).count() == 4 * 3
+    found = moments(rows, "y", ["const", "x"], by=["g"])
+    assert {g: m.n for (g,), m in found.items()} == {None: 3334, 1: 3333, 2: 3333}
+    assert found[1,].xty.tolist() == [sum(range(1, 10_000, 3)), sum(i * (i % 7) for i in range(1, 10_000, 3))]
